@@ -219,7 +219,8 @@ def last_n_values(
     drop_copies: bool = False,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """The values of the last ``n`` rows of the key up to and including each row, oldest first.
+    """The values of the last ``n`` rows of the key up to and including each row, oldest first
+    (null values are left out of the list).
 
     Earlier splits contribute their last ``n - 1`` values at most, so the carry stays
     bounded however long the key's history is.
@@ -229,18 +230,24 @@ def last_n_values(
     scan = OrderedScan(df, keys, order, order_num, rows_per_split, drop_copies)
     frame = scan.local.rowsBetween(-(n - 1), Window.currentRow)
     desc = Window.partitionBy(*scan.keys, "_split").orderBy(*[F.col(c).desc() for c in order])
+    # Lists hold one struct per row (kept even when the value is null), so slicing
+    # counts rows; null values are dropped only at the end.
+    entry = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(column).alias("_v"))
     local = scan.df.select(
         "*",
-        F.collect_list(column).over(frame).alias("_l_list"),
+        F.collect_list(entry).over(frame).alias("_l_list"),
         F.row_number().over(desc).alias("_l_from_end"),
     )
-    entry = F.struct(*[F.col(c) for c in order], F.col(column).alias("_v"))
     tail = F.when(F.col("_l_from_end") < n, entry)
-    summary = {"_s_tail": F.transform(F.array_sort(F.collect_list(tail)), lambda e: e["_v"])}
+    summary = {"_s_tail": F.array_sort(F.collect_list(tail))}
     carry = {"_c_tail": lambda w: F.flatten(F.collect_list("_s_tail").over(w.rowsBetween(-(n - 1), -1)))}
-    joined = scan.with_carry(local, summary, carry) if n > 1 else local.withColumn("_c_tail", F.lit(None))
+    if n > 1:
+        joined = scan.with_carry(local, summary, carry)
+    else:
+        joined = local.withColumn("_c_tail", F.lit(None).cast(local.schema["_l_list"].dataType))
     empty = F.array().cast(joined.schema["_l_list"].dataType)
     both = F.concat(F.coalesce(F.col("_c_tail"), empty), F.col("_l_list"))
     last = F.slice(both, F.greatest(F.size(both) - F.lit(n - 1), F.lit(1)), n)
-    result = joined.select(*[c for c in local.columns if c not in ("_l_list", "_l_from_end")], last.alias(out))
+    values = F.transform(F.filter(last, lambda e: e["_v"].isNotNull()), lambda e: e["_v"])
+    result = joined.select(*[c for c in local.columns if c not in ("_l_list", "_l_from_end")], values.alias(out))
     return scan.finish(result)
