@@ -39,8 +39,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a fresh folder of its own, which is then recorded in the session.
+    It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without either gets a fresh folder of its own, which is
+    then set as the context's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -49,10 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="streamtables-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamtables-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
@@ -63,3 +62,16 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's classes and functions to Python workers by value.
+
+    Stateful processors and pandas functions defined in the library then run on
+    executors even where the package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -20,12 +20,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream with the schema of its stored files.
 
-    The schema is declared up front (taken from the files once), so the stream never
-    infers types; files added later to the table are picked up by later micro-batches.
+    The table is every ``name*.parquet`` file or folder under ``base``, so files landed
+    later (``name-<n>.parquet``) join it.  The schema is declared up front (taken from
+    the files present once), so the stream never infers types; files added later are
+    picked up by later micro-batches.
     """
     session.prepare(spark)
-    schema = spark.read.parquet(table_path(base, name)).schema
+    pattern = f"{base.rstrip('/')}/{name}*.parquet"
+    schema = spark.read.option("basePath", base).parquet(pattern).schema
     reader = spark.readStream.schema(schema).option("basePath", base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{base.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(pattern)
