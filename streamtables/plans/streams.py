@@ -58,3 +58,23 @@ def minute_revenue_live(spark: SparkSession, base: str, work: str | None = None)
     feed = read_table_stream(spark, base, "order_feed")
     revenue.run_live_revenue(spark, feed, f"{work}/checkpoint", f"{work}/windows")
     return revenue.live_revenue_table(spark, f"{work}/checkpoint", f"{work}/windows")
+
+
+def order_review_detail_stream(spark: SparkSession, base: str, work: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Join the order and review change feeds as streams and publish the detail changelog.
+
+    Returns the published changelog netted by row: each live joined row once, with
+    ``copies`` = the number of (order, review) pairs that give it.
+    """
+    from streamtables.sources import catalog
+    from streamtables.streaming import detail_join
+
+    work = work or _stable_dir(spark, "order_review_detail_stream", base)
+    catalog.ensure_database(spark, "shop", session.job_dir(spark, "catalog/shop.db", fresh=False))
+    table = f"shop.order_review_detail_{hashlib.sha1(work.encode()).hexdigest()[:8]}"
+    detail_join.declare_detail_table(spark, table, f"{work}/detail_table")
+    orders = read_table_stream(spark, base, "order_feed", max_files_per_trigger)
+    reviews = read_table_stream(spark, base, "review_feed", max_files_per_trigger)
+    job = detail_join.run_detail_join(spark, orders, reviews, work, table=table)
+    return detail_join.published_detail(spark, job.topic)
