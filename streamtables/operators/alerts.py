@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtables.operators.ordered import DEFAULT_ROWS_PER_SPLIT, previous_values, running_aggregates
+from streamtables.operators.ordered import DEFAULT_ROWS_PER_SPLIT, OrderedScan, add_previous, add_running
 
 
 def rising_alerts(
@@ -38,15 +38,15 @@ def rising_alerts(
     keys = list(keys)
     base = readings.select(*keys, *dict.fromkeys([ts, *order]), value)
     order_num = F.unix_micros(F.col(ts))
-    with_prev = previous_values(base, keys, order, {"_prev": value}, order_num=order_num,
-                                drop_copies=drop_copies, rows_per_split=rows_per_split)
+    # One split-scan serves both steps, so the readings are shuffled once.
+    scan = OrderedScan(base, keys, order, order_num, rows_per_split, drop_copies)
+    with_prev = add_previous(scan, scan.df, {"_prev": value})
     last = F.coalesce(F.col("_prev"), F.lit(0))
     flagged = with_prev.select(
-        *keys, *dict.fromkeys([ts, *order]),
+        *keys, *dict.fromkeys([ts, *order]), "_ord", "_split", "_hot",
         (F.col(value) > last).alias("_rise"), (F.col(value) < last).alias("_drop"),
     )
-    runs = running_aggregates(flagged, keys, order, {"_run": ("count", F.when(F.col("_drop"), F.lit(1)))},
-                              order_num=order_num, rows_per_split=rows_per_split)
+    runs = scan.finish(add_running(scan, flagged, {"_run": ("count", F.when(F.col("_drop"), F.lit(1)))}))
     us = F.unix_micros(F.col(ts))
     per_run = runs.groupBy(*keys, "_run").agg(
         F.min(us).alias("_start"),

@@ -42,6 +42,10 @@ class OrderedScan:
     ``order`` lists the sort columns (unique within a key once copies are dropped);
     ``order_num`` is a numeric expression increasing with the first of them, used to
     cut splits.  With ``drop_copies`` set, rows equal in all order columns count once.
+
+    Without keys, ``split_width`` cuts splits at fixed ranges of ``order_num`` instead
+    of measuring the input first; use it when a range provably holds few rows (for
+    example a day of one-minute windows), which saves a pass over the input.
     """
 
     def __init__(
@@ -52,12 +56,16 @@ class OrderedScan:
         order_num: Column | None = None,
         rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
         drop_copies: bool = False,
+        split_width: float | None = None,
     ) -> None:
         self.keys = list(keys)
         self.order = list(order)
         num = order_num if order_num is not None else F.col(self.order[0])
         df = df.withColumn("_ord", num.cast("double"))
-        if not self.keys:
+        if not self.keys and split_width:
+            split = F.coalesce(F.floor(F.col("_ord") / F.lit(float(split_width))).cast("long"), F.lit(0).cast("long"))
+            df = df.withColumn("_split", split).withColumn("_hot", F.lit(True))
+        elif not self.keys:
             df = self._global_splits(df, rows_per_split)
         else:
             df = self._keyed_splits(df, rows_per_split)
@@ -145,6 +153,7 @@ def running_aggregates(
     drop_copies: bool = False,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     exclusive: bool = False,
+    split_width: float | None = None,
 ) -> DataFrame:
     """Running ``sum``/``count``/``max``/``min`` per key in order, one output column each.
 
@@ -152,21 +161,43 @@ def running_aggregates(
     values (use ``F.lit(1)`` to count rows); ``sum`` of only nulls so far is null.
     With ``exclusive`` the row itself is left out (values over strictly earlier rows).
     """
-    scan = OrderedScan(df, keys, order, order_num, rows_per_split, drop_copies)
+    scan = OrderedScan(df, keys, order, order_num, rows_per_split, drop_copies, split_width)
+    out = add_running(scan, scan.df, aggs, exclusive)
+    return scan.finish(out)
+
+
+def add_running(scan: OrderedScan, df: DataFrame, aggs: Mapping[str, tuple[str, str | Column]],
+                exclusive: bool = False) -> DataFrame:
+    """Running aggregates over an existing scan's splits (no new shuffle)."""
     cols = {name: (kind, F.col(c) if isinstance(c, str) else c) for name, (kind, c) in aggs.items()}
     frame = scan.local.rowsBetween(_UNBOUNDED, -1) if exclusive else scan.running
-    local = scan.df.select("*", *[_COMBINE[kind][0](c).over(frame).alias(f"_l_{n}") for n, (kind, c) in cols.items()])
+    local = df.select("*", *[_COMBINE[kind][0](c).over(frame).alias(f"_l_{n}") for n, (kind, c) in cols.items()])
     summary = {f"_s_{n}": _COMBINE[kind][0](c) for n, (kind, c) in cols.items()}
     carry = {
         f"_c_{n}": (lambda w, n=n, kind=kind: _COMBINE[kind][1](f"_s_{n}").over(w.rowsBetween(_UNBOUNDED, -1)))
         for n, (kind, _) in cols.items()
     }
     joined = scan.with_carry(local, summary, carry)
-    out = joined.select(
+    return joined.select(
         *[c for c in local.columns if not c.startswith("_l_")],
         *[_combine_total(kind, n) for n, (kind, _) in cols.items()],
     )
-    return scan.finish(out)
+
+
+def add_previous(scan: OrderedScan, df: DataFrame, columns: Mapping[str, str], flag: str | None = None) -> DataFrame:
+    """Values of the preceding row over an existing scan's splits (no new shuffle)."""
+    packed = F.struct(*[F.col(c).alias(o) for o, c in columns.items()])
+    local = df.select("*", F.lag(packed).over(scan.local).alias("_l_prev"),
+                      (F.row_number().over(scan.local) == 1).alias("_l_first"))
+    summary = {"_s_last": F.max_by(packed, F.struct(*scan.order))}
+    carry = {"_c_prev": lambda w: F.lag("_s_last").over(w)}
+    joined = scan.with_carry(local, summary, carry)
+    prev = F.when(F.col("_l_first"), F.col("_c_prev")).otherwise(F.col("_l_prev"))
+    return joined.select(
+        *[c for c in local.columns if c not in ("_l_prev", "_l_first")],
+        *[prev[o].alias(o) for o in columns],
+        *([prev.isNotNull().alias(flag)] if flag else []),
+    )
 
 
 def _combine_total(kind: str, n: str) -> Column:
@@ -193,18 +224,7 @@ def previous_values(
     With ``flag`` set, a boolean column of that name tells whether a preceding row exists.
     """
     scan = OrderedScan(df, keys, order, order_num, rows_per_split, drop_copies)
-    packed = F.struct(*[F.col(c).alias(o) for o, c in columns.items()])
-    local = scan.df.select("*", F.lag(packed).over(scan.local).alias("_l_prev"),
-                           (F.row_number().over(scan.local) == 1).alias("_l_first"))
-    summary = {"_s_last": F.max_by(packed, F.struct(*order))}
-    carry = {"_c_prev": lambda w: F.lag("_s_last").over(w)}
-    joined = scan.with_carry(local, summary, carry)
-    prev = F.when(F.col("_l_first"), F.col("_c_prev")).otherwise(F.col("_l_prev"))
-    out = joined.select(
-        *[c for c in local.columns if c not in ("_l_prev", "_l_first")],
-        *[prev[o].alias(o) for o in columns],
-        *([prev.isNotNull().alias(flag)] if flag else []),
-    )
+    out = add_previous(scan, scan.df, columns, flag)
     return scan.finish(out)
 
 

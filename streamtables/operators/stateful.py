@@ -31,6 +31,52 @@ from streamtables.operators.windows import window_start_ms
 session.ship_with_tasks(__name__)
 
 
+def map_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: T.StructType,
+) -> DataFrame:
+    """Apply ``fn`` to each group's rows (sorted by ``order``), streaming through partitions.
+
+    Rows are hash-partitioned by ``group`` and sorted; each task then walks its Arrow
+    batches once, holding only the current group, so many small groups cost one
+    Python call each without per-group serialisation.
+    """
+    group, order = list(group), list(order)
+    names = schema.fieldNames()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces: list[pd.DataFrame] = []
+        current = None
+        out: list[pd.DataFrame] = []
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            keys = pdf[group].astype(object).where(pdf[group].notna(), None)
+            ident = pd.Series(list(map(tuple, keys.to_numpy())), index=pdf.index, dtype=object)
+            segment = (ident != ident.shift()).cumsum()
+            for _, rows in pdf.groupby(segment, sort=False):
+                key = ident[rows.index[0]]
+                if pieces and key == current:
+                    pieces.append(rows)
+                    continue
+                if pieces:
+                    out.append(fn(pd.concat(pieces, ignore_index=True)))
+                pieces, current = [rows], key
+            if len(out) >= 64:
+                yield pd.concat(out, ignore_index=True)[names]
+                out = []
+        if pieces:
+            out.append(fn(pd.concat(pieces, ignore_index=True)))
+        if out:
+            yield pd.concat(out, ignore_index=True)[names]
+
+    parts = df.repartition(*[F.col(g) for g in group]).sortWithinPartitions(*group, *order)
+    return parts.mapInPandas(run, schema)
+
+
 def keyed_process(
     df: DataFrame,
     keys: Sequence[str],
@@ -86,7 +132,7 @@ def running_aggregate(
 
     key_fields = [f for f in rows.schema.fields if f.name in group]
     summary_schema = T.StructType(key_fields + [T.StructField("_acc", T.BinaryType())])
-    summaries = rows.where(F.col("_hot")).groupBy(*group).applyInPandas(summarize, summary_schema)
+    summaries = map_groups(rows.where(F.col("_hot")), group, order, summarize, summary_schema)
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_split")
@@ -120,7 +166,7 @@ def running_aggregate(
         return pdf[cols].assign(**{out: results})
 
     out_schema = T.StructType(df.schema.fields + [T.StructField(out, out_type)])
-    return joined.groupBy(*group).applyInPandas(finish, out_schema)
+    return map_groups(joined, group, order, finish, out_schema)
 
 
 def window_apply(
@@ -138,7 +184,7 @@ def window_apply(
         start = int(pdf["_window_ms"].iloc[0])
         return fn(start, pdf.drop(columns=["_window_ms"]))
 
-    return tagged.groupBy(*keys, "_window_ms").applyInPandas(apply, output_schema)
+    return map_groups(tagged, [*keys, "_window_ms"], [time_ms], apply, output_schema)
 
 
 def sql_over(spark, query: str, **views: DataFrame) -> DataFrame:

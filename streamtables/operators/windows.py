@@ -59,17 +59,19 @@ def cumulative_window_total(
     amount: str | Column,
     size_ms: int = MINUTE_MS,
     weight_col: str = "_w",
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    windows_per_split: int = 1440,
 ) -> DataFrame:
     """One row per non-empty window: ``timeline`` (window end, minute text) and ``t_money``,
     the signed total of all changes in windows ending at or before it, never reset.
 
     The running total runs over the per-window table (one row per window, not per
-    change) as a two-level scan, so even a long history is not held by one task.
+    change) as a two-level scan with ``windows_per_split`` windows per split (a day of
+    minutes by default), so even a long history is not held by one task.
     """
     per_window = tumbling_totals(changes, time_ms, size_ms, amount, weight_col=weight_col)
+    # A split is a fixed range of windows, so no pass is needed to size it.
     total = running_aggregates(per_window, [], ["window_ms"], {"t_money": ("sum", "net")},
-                               rows_per_split=rows_per_split)
+                               split_width=float(size_ms) * windows_per_split)
     return total.select(
         minute_label(F.col("window_ms") + F.lit(size_ms)).alias("timeline"),
         F.col("t_money").cast("decimal(30,2)").alias("t_money"),
@@ -81,7 +83,7 @@ def hop_counts(
     ts_seconds: str | Column,
     size_s: int,
     slide_s: int,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    panes_per_split: int = 1 << 20,
 ) -> DataFrame:
     """Row counts of hopping windows ``[s, s + size)`` for every ``s`` multiple of ``slide``.
 
@@ -101,22 +103,23 @@ def hop_counts(
         F.struct((F.col("pane") - F.lit(per - 1)).alias("pos"), F.col("n").alias("d")),
         F.struct((F.col("pane") + F.lit(1)).alias("pos"), (-F.col("n")).alias("d")),
     ))).groupBy("pos").agg(F.sum("d").alias("d"))
-    level = running_aggregates(deltas, [], ["pos"], {"level": ("sum", "d")}, rows_per_split=rows_per_split)
-    nxt = previous_next(level)
+    level = running_aggregates(deltas, [], ["pos"], {"level": ("sum", "d")}, split_width=panes_per_split)
+    nxt = previous_next(level, panes_per_split)
     stretches = nxt.where(F.col("level") > 0)
     return stretches.select(
         F.explode(F.sequence(F.col("pos"), F.col("next_pos") - F.lit(1))).alias("w"), F.col("level").alias("cnt")
     ).select((F.col("w") * F.lit(slide_s)).alias("start_s"), "cnt")
 
 
-def previous_next(level: DataFrame) -> DataFrame:
+def previous_next(level: DataFrame, panes_per_split: int) -> DataFrame:
     """Attach ``next_pos``: the position of the following delta in ``pos`` order.
 
     A stretch with a positive level always ends at a later delta, so only stretches
     whose end lies in a later split need the carried value; it is found from the
-    first position of each split with a reverse two-level scan.
+    first position of each split with a reverse two-level scan.  Positions are
+    distinct integers, so a split of ``panes_per_split`` positions is bounded.
     """
-    scan = OrderedScan(level, [], ["pos"])
+    scan = OrderedScan(level, [], ["pos"], split_width=panes_per_split)
     local = scan.df.withColumn("_l_next", F.lead("pos").over(scan.local))
     summary = {"_s_first": F.min("pos")}
     carry = {"_c_next": lambda w: F.lead("_s_first").over(w)}

@@ -2,11 +2,11 @@
 
 Readings of a device are buffered in list state until the watermark passes them,
 then folded in ``(ts, reading_no)`` order with the state ``last`` (value state) and
-the armed deadline (value state); alerts fire at their deadline.  A map state keeps
-the reading numbers still buffered, so a redelivered reading is buffered once.  An
-event-time timer at each buffered reading's time (and at the deadline) wakes the
-processor when the watermark passes it, which makes the stream's alerts equal to
-the batch computation for every deadline up to the watermark.
+the armed deadline (value state); alerts fire at their deadline.  A redelivered
+reading is buffered once.  One event-time timer per device, at the earlier of the
+oldest buffered reading and the deadline, wakes the processor when the watermark
+passes it, which makes the stream's alerts equal to the batch computation for every
+deadline up to the watermark.  A map state counts each device's alerts per day.
 """
 
 from __future__ import annotations
@@ -43,30 +43,52 @@ class RisingAlertProcessor(StatefulProcessor):
         self.handle = handle
         self.last = handle.getValueState("last", "value int")
         self.armed = handle.getValueState("armed", _ARMED)
+        self.wake = handle.getValueState("wake", "ms long")
         self.pending = handle.getListState("pending", _PENDING)
-        self.buffered = handle.getMapState("buffered", "reading_no long", "ts_us long")
+        self.per_day = handle.getMapState("alerts_per_day", "day string", "alerts long")
+
+    def _pending(self) -> list[tuple]:
+        return [tuple(r) for r in self.pending.get()] if self.pending.exists() else []
+
+    def _set_wake(self, ms: int | None) -> None:
+        current = self.wake.get()[0] if self.wake.exists() else None
+        if current == ms:
+            return
+        if current is not None:
+            self.handle.deleteTimer(current)
+        if ms is None:
+            self.wake.clear()
+        else:
+            self.handle.registerTimer(ms)
+            self.wake.update((ms,))
 
     def handleInputRows(self, key, rows, timerValues):
-        for pdf in rows:
-            for ts, no, value in zip(pdf["ts"], pdf["reading_no"], pdf["value"]):
-                no = int(no)
-                if self.buffered.containsKey((no,)):
-                    continue
-                ts_us = int(pd.Timestamp(ts).value // 1000)
-                self.buffered.updateValue((no,), (ts_us,))
-                self.pending.appendValue((ts_us, no, int(value)))
-                self.handle.registerTimer(_ceil_ms(ts_us))
+        parts = [pdf for pdf in rows if len(pdf)]
+        if not parts:
+            return iter([])
+        new = pd.concat(parts, ignore_index=True).drop_duplicates("reading_no")
+        ts_us = pd.to_datetime(new["ts"]).astype("datetime64[us]").astype("int64")
+        buffered = {r[1] for r in self._pending()}
+        fresh = [(int(t), int(n), int(v)) for t, n, v in zip(ts_us, new["reading_no"], new["value"])
+                 if int(n) not in buffered]
+        if fresh:
+            self.pending.appendList(fresh)
+            earliest = _ceil_ms(min(r[0] for r in fresh))
+            current = self.wake.get()[0] if self.wake.exists() else None
+            if current is None or earliest < current:
+                self._set_wake(earliest)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.wake.clear()
         watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        pending = sorted(tuple(r) for r in self.pending.get()) if self.pending.exists() else []
+        pending = sorted(self._pending())
         ready = [r for r in pending if r[0] <= watermark_us]
         later = [r for r in pending if r[0] > watermark_us]
         last = self.last.get()[0] if self.last.exists() else 0
         armed = tuple(self.armed.get()) if self.armed.exists() else None
         alerts = []
-        for ts_us, no, value in ready:
+        for ts_us, _, value in ready:
             if armed is not None and armed[1] <= ts_us:
                 alerts.append(armed)
                 armed = None
@@ -75,7 +97,6 @@ class RisingAlertProcessor(StatefulProcessor):
             elif value < last:
                 armed = None
             last = value
-            self.buffered.removeKey((no,))
         if armed is not None and armed[1] <= watermark_us:
             alerts.append(armed)
             armed = None
@@ -84,11 +105,20 @@ class RisingAlertProcessor(StatefulProcessor):
             self.armed.clear()
         else:
             self.armed.update(armed)
-            self.handle.registerTimer(_ceil_ms(armed[1]))
         self.pending.clear()
         if later:
             self.pending.put(later)
+        wake = [_ceil_ms(later[0][0])] if later else []
+        if armed is not None:
+            wake.append(_ceil_ms(armed[1]))
+        if wake:
+            self.handle.registerTimer(min(wake))
+            self.wake.update((min(wake),))
         if alerts:
+            days = pd.Series([pd.Timestamp(a[1], unit="us").strftime("%Y-%m-%d") for a in alerts]).value_counts()
+            for day, n in days.items():
+                before = self.per_day.getValue((day,))[0] if self.per_day.containsKey((day,)) else 0
+                self.per_day.updateValue((day,), (before + int(n),))
             yield pd.DataFrame({
                 "device": [key[0]] * len(alerts),
                 "armed_at": [pd.Timestamp(a[0], unit="us") for a in alerts],

@@ -22,6 +22,8 @@ from streamtables.operators.windows import minute_label
 from streamtables.streaming.runner import run_available
 
 NET_TYPE = T.DecimalType(30, 2)
+#: Splits of the per-window running total: a day of one-minute windows.
+DAY_MS = 86_400_000
 SINK_SCHEMA = T.StructType([
     T.StructField("window_end_ms", T.LongType()), T.StructField("timeline", T.StringType()),
     T.StructField("net", NET_TYPE), T.StructField("t_money", NET_TYPE),
@@ -50,8 +52,7 @@ def _sink(target: str):
         except Exception:
             base = None
         rows = batch.select(F.unix_millis("window.end").alias("window_end_ms"), F.col("net").cast(NET_TYPE))
-        # One row per window closed in this micro-batch: a small table, ordered on one task.
-        totals = running_aggregates(rows, [], ["window_end_ms"], {"_run": ("sum", "net")})
+        totals = running_aggregates(rows, [], ["window_end_ms"], {"_run": ("sum", "net")}, split_width=DAY_MS)
         out = totals.select(
             "window_end_ms", minute_label("window_end_ms").alias("timeline"), "net",
             (F.coalesce(F.col("_run"), F.lit(0)) + F.lit(base or 0)).cast(NET_TYPE).alias("t_money"))
@@ -86,5 +87,5 @@ def live_revenue_table(spark: SparkSession, checkpoint: str, target: str) -> Dat
         emitted = spark.createDataFrame([], "window_end_ms long, net decimal(30,2)")
     pending = open_windows(spark, checkpoint).join(emitted.select("window_end_ms"), "window_end_ms", "left_anti")
     every = emitted.unionByName(pending)
-    total = running_aggregates(every, [], ["window_end_ms"], {"t_money": ("sum", "net")})
+    total = running_aggregates(every, [], ["window_end_ms"], {"t_money": ("sum", "net")}, split_width=DAY_MS)
     return total.select(minute_label("window_end_ms").alias("timeline"), F.col("t_money").cast(NET_TYPE))

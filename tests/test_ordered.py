@@ -82,13 +82,20 @@ def test_last_n_values(df, keys, n, rows_per_split):
     assert collect(got, ["k", "o", "lst"]) == collect(want, ["k", "o", "lst"])
 
 
-@pytest.mark.parametrize("rows_per_split", [3, 10_000])
-def test_hop_counts_equal_native_windows(spark, rows_per_split):
+@pytest.mark.parametrize("panes_per_split", [3, 10_000])
+def test_hop_counts_equal_native_windows(spark, panes_per_split):
     rng = random.Random(3)
     ts = [rng.randint(0, 400) for _ in range(60)] + [1000, 1000, 5000]
     df = spark.createDataFrame([(t,) for t in ts], "t long")
-    got = hop_counts(df, "t", 40, 4, rows_per_split=rows_per_split)
+    got = hop_counts(df, "t", 40, 4, panes_per_split=panes_per_split)
     native = df.select(F.timestamp_seconds("t").alias("ts")).groupBy(
         F.window("ts", "40 seconds", "4 seconds")).count().select(
         F.unix_seconds("window.start").alias("start_s"), F.col("count").alias("cnt"))
     assert collect(got, ["start_s", "cnt"]) == collect(native, ["start_s", "cnt"])
+
+
+@pytest.mark.parametrize("split_width", [5, 1_000_000])
+def test_fixed_width_splits(df, split_width):
+    got = running_aggregates(df, [], ["o"], {"s": ("sum", "v")}, drop_copies=True, split_width=split_width)
+    want = plain(df, [], lambda w: [F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s")])
+    assert collect(got, ["o", "s"]) == collect(want, ["o", "s"])
