@@ -63,10 +63,26 @@ def weight(op_col: str | Column = "_op") -> Column:
 def drop_redeliveries(feed: DataFrame, offset_col: str = "msg_offset") -> DataFrame:
     """Keep one copy of each message; copies share the offset and are identical.
 
-    This is one hash shuffle on the offset, which is uniformly spread, so it stays
-    balanced however skewed the business keys are.
+    Because copies are whole-row equal, this is a hash ``distinct`` (combined
+    map-side, then one shuffle spread by the offset), not a sort.  Project the
+    columns a job needs first, so only those are read and shuffled.
     """
-    return feed.dropDuplicates([offset_col])
+    if offset_col not in feed.columns:
+        raise ValueError(f"{offset_col} must be kept to tell messages apart")
+    return feed.distinct()
+
+
+def narrow_feed(feed: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The message columns a changelog needs, with ``before``/``after`` cut to ``fields``.
+
+    Nested-field pruning then reads only those fields from Parquet.
+    """
+    def image(side: str) -> Column:
+        return F.when(F.col(side).isNotNull(), F.struct(*[F.col(f"{side}.{f}").alias(f) for f in fields]))
+
+    base = ["msg_offset", "op", "source_pos"]
+    return feed.select(*base, *[c for c in keep if c not in base], image("before").alias("before"),
+                       image("after").alias("after"))
 
 
 def change_key(op: str = "op", before: str = "before", after: str = "after", field: str = "id") -> Column:
@@ -108,11 +124,12 @@ def expand_envelope(
 
 
 def signed_changes(feed: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Deduplicated feed expanded into changes with ``_op``, ``_seq`` and ``_w`` (the weight)."""
-    return (
-        expand_envelope(drop_redeliveries(feed), fields, seq=F.col("source_pos") * 2, keep=keep)
-        .withColumn("_w", weight())
-    )
+    """Deduplicated feed expanded into changes with ``_op``, ``_seq`` and ``_w`` (the weight).
+
+    Only ``fields`` of the images (and ``keep``) are read, deduplicated and expanded.
+    """
+    narrow = drop_redeliveries(narrow_feed(feed, fields, keep))
+    return expand_envelope(narrow, fields, seq=F.col("source_pos") * 2, keep=keep).withColumn("_w", weight())
 
 
 def latest_images(feed: DataFrame, key_field: str = "id") -> DataFrame:

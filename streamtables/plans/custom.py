@@ -60,8 +60,8 @@ def _mean_fold() -> Fold:
 
 def running_aggregate_custom(spark: SparkSession, base: str, rows_per_split: int | None = None) -> DataFrame:
     """Each person event with the mean of that person's ages so far, from a user fold."""
-    events = read_table(spark, base, "person_events").dropDuplicates(["arrival_no"]).select(
-        "arrival_no", "id", "age")
+    events = read_table(spark, base, "person_events").select(
+        "arrival_no", "id", "age").distinct()
     kwargs = {"rows_per_split": rows_per_split} if rows_per_split else {}
     return running_aggregate(events, ["id"], ["arrival_no"], _mean_fold(), "mean_age", T.DoubleType(), **kwargs)
 

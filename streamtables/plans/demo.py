@@ -61,7 +61,7 @@ def demo_line_reason(line: Column) -> Column:
 def parse_demo_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, rejects)``: good lines as typed rows with ``ts`` (createTime truncated to the
     second), rejects as ``(line_no, line, reason)``."""
-    good, bad = quarantine(lines.dropDuplicates(["line_no"]), demo_line_reason(F.col("line")))
+    good, bad = quarantine(lines.select("line_no", "line").distinct(), demo_line_reason(F.col("line")))
     v = F.try_parse_json(F.col("line"))
     typed = good.select(
         "line_no",

@@ -88,7 +88,7 @@ def person_json(df: DataFrame) -> DataFrame:
 
 def person_json_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Export person events as JSON lines (text files under ``out``), returning ``(arrival_no, json)``."""
-    lines = person_json(_events(spark, base).dropDuplicates(["arrival_no"]))
+    lines = person_json(_events(spark, base).distinct())
     target = out or session.job_dir(spark, "person_json_lines")
     write_lines(lines, target, "json")
     return lines
@@ -96,5 +96,5 @@ def person_json_lines(spark: SparkSession, base: str, out: str | None = None) ->
 
 def pack_person_records(spark: SparkSession, base: str) -> DataFrame:
     """Each event packed as ``(name, age, arrival_no)`` in the binary record layout."""
-    df = _events(spark, base).dropDuplicates(["arrival_no"])
+    df = _events(spark, base).select("arrival_no", "name", "age").distinct()
     return df.select("arrival_no", binary.pack_record(F.col("name"), F.col("age"), F.col("arrival_no")).alias("packed"))

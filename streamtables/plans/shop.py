@@ -24,9 +24,11 @@ def _reviews_feed(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "review_feed")
 
 
-def order_changes(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Signed order changes (redeliveries dropped) with ``_op``, ``_seq`` and weight ``_w``."""
-    return cl.signed_changes(feed, cl.ORDER_FIELDS, keep=keep)
+def order_changes(feed: DataFrame, fields: tuple[str, ...] = cl.ORDER_FIELDS,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Signed order changes (redeliveries dropped) with ``_op``, ``_seq`` and weight ``_w``;
+    only ``fields`` of the row images are read."""
+    return cl.signed_changes(feed, fields, keep=keep)
 
 
 def current_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -42,10 +44,9 @@ def current_reviews(spark: SparkSession, base: str) -> DataFrame:
 def expand_order_feed(spark: SparkSession, base: str) -> DataFrame:
     """The order feed as a clean signed changelog: one row per change, redeliveries removed,
     ``_seq`` = 2 * log position (+1 for the after half of an update), ``commit_ms``."""
-    changes = cl.expand_envelope(
-        cl.drop_redeliveries(_orders_feed(spark, base)), cl.ORDER_FIELDS,
-        seq=F.col("source_pos") * 2, keep=("source_ts_ms",),
-    )
+    feed = cl.narrow_feed(_orders_feed(spark, base), cl.ORDER_FIELDS, keep=("source_ts_ms",))
+    changes = cl.expand_envelope(cl.drop_redeliveries(feed), cl.ORDER_FIELDS,
+                                 seq=F.col("source_pos") * 2, keep=("source_ts_ms",))
     return changes.select(*cl.ORDER_FIELDS, "_op", "_seq", F.col("source_ts_ms").alias("commit_ms"))
 
 
@@ -61,10 +62,10 @@ def materialize_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 def order_change_audit(spark: SparkSession, base: str) -> DataFrame:
     """One row per order id summarising its change history."""
-    msgs = cl.drop_redeliveries(_orders_feed(spark, base)).where(F.col("op").isNotNull())
+    msgs = cl.drop_redeliveries(_orders_feed(spark, base).where(F.col("op").isNotNull()).select(
+        "msg_offset", cl.change_key().alias("id"), "op", "source_ts_ms", "source_pos"))
     return (
-        msgs.select(cl.change_key().alias("id"), "op", "source_ts_ms", "source_pos")
-        .groupBy("id")
+        msgs.groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.min("source_ts_ms").alias("first_commit_ms"),
@@ -101,13 +102,13 @@ def feed_consistency_check(spark: SparkSession, base: str) -> DataFrame:
 def minute_revenue_total(spark: SparkSession, base: str) -> DataFrame:
     """Running total of signed order spend per one-minute window of order creation time,
     labelled by the window's end minute; the total is never reset."""
-    changes = order_changes(_orders_feed(spark, base))
+    changes = order_changes(_orders_feed(spark, base), ("timestamps", "priceSum"))
     return windows.cumulative_window_total(changes, "timestamps", "priceSum", windows.MINUTE_MS)
 
 
 def revenue_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """Net signed spend and change count per one-minute window of order creation time."""
-    changes = order_changes(_orders_feed(spark, base))
+    changes = order_changes(_orders_feed(spark, base), ("timestamps", "priceSum"))
     per = windows.tumbling_totals(changes, "timestamps", windows.MINUTE_MS, "priceSum")
     return per.select(
         F.timestamp_millis("window_ms").alias("window_start"),
@@ -119,7 +120,7 @@ def revenue_per_minute(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_category_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Net signed spend per product category and UTC hour of order creation time."""
-    changes = order_changes(_orders_feed(spark, base))
+    changes = order_changes(_orders_feed(spark, base), ("timestamps", "priceSum", "categoryId"))
     per = windows.tumbling_totals(changes, "timestamps", windows.HOUR_MS, "priceSum", keys=["categoryId"])
     return per.select("categoryId", F.timestamp_millis("window_ms").alias("hour_start"),
                       F.col("net").cast("decimal(30,2)").alias("net_spend"))
@@ -127,7 +128,7 @@ def hourly_category_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def net_spend_by_user(spark: SparkSession, base: str) -> DataFrame:
     """Signed spend and number of signed changes per user over the whole feed."""
-    changes = order_changes(_orders_feed(spark, base))
+    changes = order_changes(_orders_feed(spark, base), ("userId", "priceSum"))
     return changes.groupBy("userId").agg(
         F.sum(F.col("priceSum") * F.col("_w")).cast("decimal(30,2)").alias("net_spend"),
         F.count(F.lit(1)).alias("changes"),
@@ -141,7 +142,8 @@ def late_change_audit(spark: SparkSession, base: str, size_ms: int = windows.MIN
     Messages are taken in offset order; the watermark before a message is the
     greatest event time among all earlier messages' changes minus the delay.
     """
-    msgs = cl.drop_redeliveries(_orders_feed(spark, base)).where(F.col("op").isNotNull())
+    msgs = cl.drop_redeliveries(cl.narrow_feed(_orders_feed(spark, base), ("timestamps",))).where(
+        F.col("op").isNotNull())
 
     def ch(kind: str, image: str):
         return F.struct(F.lit(kind).alias("_op"), F.col(f"{image}.timestamps").alias("t"))
@@ -243,5 +245,6 @@ def top_categories_by_education(spark: SparkSession, base: str, n: int = 3) -> D
 
 def order_changelog_messages(feed: DataFrame) -> DataFrame:
     """Changelog-json messages for the order feed: ``_seq`` (2 * offset, +1 for ``+U``), key, value."""
-    changes = cl.expand_envelope(cl.drop_redeliveries(feed), cl.ORDER_FIELDS, seq=F.col("msg_offset") * 2)
+    narrow = cl.drop_redeliveries(cl.narrow_feed(feed, cl.ORDER_FIELDS))
+    changes = cl.expand_envelope(narrow, cl.ORDER_FIELDS, seq=F.col("msg_offset") * 2)
     return cl.encode_changelog(changes, cl.ORDER_FIELDS)
