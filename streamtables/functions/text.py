@@ -40,3 +40,14 @@ def delimited_field(value: Column, sep: str) -> Column:
 
 def delimited_line(cols: list[Column], sep: str) -> Column:
     return F.concat_ws(sep, *[delimited_field(c, sep) for c in cols])
+
+
+def format_label(pattern: str, *cols: Column) -> Column:
+    """``printf``-style text from columns, e.g. ``format_label("%08d", id)`` or ``("name%d", i)``."""
+    return F.format_string(pattern, *cols)
+
+
+def money_from_cents(cents: Column, base: str = "0") -> Column:
+    """``base + cents / 100`` as a decimal rounded half up to two places."""
+    return F.round(F.lit(base).cast("decimal(20,2)") + cents.cast("decimal(20,0)") / F.lit(100), 2).cast(
+        "decimal(20,2)")

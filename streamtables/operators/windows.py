@@ -18,6 +18,11 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 
 
+def with_event_time(df: DataFrame, ms_col: str, delay: str, out: str = "event_time") -> DataFrame:
+    """Add ``out`` (a timestamp from epoch milliseconds) and a watermark ``delay`` behind it."""
+    return df.withColumn(out, F.timestamp_millis(F.col(ms_col))).withWatermark(out, delay)
+
+
 def window_start_ms(ms: str | Column, size_ms: int) -> Column:
     """Start of the tumbling window ``[m, m + size)`` (aligned to the epoch) holding ``ms``."""
     c = F.col(ms) if isinstance(ms, str) else ms

@@ -248,3 +248,12 @@ def order_changelog_messages(feed: DataFrame) -> DataFrame:
     narrow = cl.drop_redeliveries(cl.narrow_feed(feed, cl.ORDER_FIELDS))
     changes = cl.expand_envelope(narrow, cl.ORDER_FIELDS, seq=F.col("msg_offset") * 2)
     return cl.encode_changelog(changes, cl.ORDER_FIELDS)
+
+
+def index_minute_revenue(spark: SparkSession, base: str, folder: str, index: str = "minute_revenue") -> DataFrame:
+    """Index the running total per minute as search documents (id derived from ``timeline``)."""
+    from streamtables.sinks.topics import search_documents, write_search_documents
+
+    docs = search_documents(minute_revenue_total(spark, base), index, ["timeline"], ["timeline", "t_money"])
+    write_search_documents(docs, folder)
+    return docs

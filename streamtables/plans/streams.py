@@ -56,7 +56,7 @@ def minute_revenue_live(spark: SparkSession, base: str, work: str | None = None)
     """Streaming running total of signed spend per one-minute window of commit time."""
     work = work or _stable_dir(spark, "minute_revenue_live", base)
     feed = read_table_stream(spark, base, "order_feed")
-    revenue.run_live_revenue(spark, feed, f"{work}/checkpoint", f"{work}/windows")
+    revenue.run_live_revenue(spark, feed, f"{work}/checkpoint", f"{work}/windows", index=f"{work}/search_index")
     return revenue.live_revenue_table(spark, f"{work}/checkpoint", f"{work}/windows")
 
 

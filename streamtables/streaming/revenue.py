@@ -19,6 +19,7 @@ from streamtables import session
 from streamtables.operators import changelog as cl
 from streamtables.operators.ordered import running_aggregates
 from streamtables.operators.windows import minute_label
+from streamtables.sinks.topics import search_documents, write_search_documents
 from streamtables.streaming.runner import run_available
 
 NET_TYPE = T.DecimalType(30, 2)
@@ -43,7 +44,7 @@ def windowed_net(feed: DataFrame, size: str = "1 minute", delay: str = "1 second
         F.sum(F.col("priceSum") * F.col("_w")).alias("net"))
 
 
-def _sink(target: str):
+def _sink(target: str, index: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         try:
@@ -57,15 +58,24 @@ def _sink(target: str):
             "window_end_ms", minute_label("window_end_ms").alias("timeline"), "net",
             (F.coalesce(F.col("_run"), F.lit(0)) + F.lit(base or 0)).cast(NET_TYPE).alias("t_money"))
         out.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        if index:
+            written = spark.read.parquet(f"{target}/batch={batch_id}")
+            docs = search_documents(written, "minute_revenue", ["timeline"], ["timeline", "t_money"])
+            write_search_documents(docs, f"{index}/batch={batch_id}")
     return write
 
 
-def run_live_revenue(spark: SparkSession, feed: DataFrame, checkpoint: str, target: str) -> None:
-    """Process all available feed input, writing each window once when the watermark closes it."""
+def run_live_revenue(spark: SparkSession, feed: DataFrame, checkpoint: str, target: str,
+                     index: str | None = None) -> None:
+    """Process all available feed input, writing each window once when the watermark closes it.
+
+    With ``index``, every written window is also indexed as a search document whose
+    id is derived from its timeline, so a replayed batch replaces its documents.
+    """
     session.prepare(spark)
     session.use_rocksdb_state(spark)
     net = windowed_net(feed)
-    run_available(net.writeStream.outputMode("append").foreachBatch(_sink(target)), checkpoint)
+    run_available(net.writeStream.outputMode("append").foreachBatch(_sink(target, index)), checkpoint)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
