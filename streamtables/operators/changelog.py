@@ -132,15 +132,18 @@ def signed_changes(feed: DataFrame, fields: Sequence[str], keep: Sequence[str] =
     return expand_envelope(narrow, fields, seq=F.col("source_pos") * 2, keep=keep).withColumn("_w", weight())
 
 
-def latest_images(feed: DataFrame, key_field: str = "id") -> DataFrame:
+def latest_images(feed: DataFrame, key_field: str = "id", fields: Sequence[str] | None = None) -> DataFrame:
     """Per key, the message with the highest ``source_pos``: ``(key, op, after, source_pos)``.
 
     Tombstones are ignored.  ``max_by`` is idempotent, so redelivered copies need no
     separate dedupe; it also combines map-side, so a hot key is pre-aggregated
-    before the shuffle.
+    before the shuffle.  With ``fields``, ``after`` keeps only those fields, so only
+    they are read and shuffled.
     """
+    after = F.col("after") if fields is None else F.when(
+        F.col("after").isNotNull(), F.struct(*[F.col(f"after.{f}").alias(f) for f in fields]))
     msgs = feed.where(F.col("op").isNotNull()).select(
-        change_key(field=key_field).alias("_key"), "op", "after", "source_pos")
+        change_key(field=key_field).alias("_key"), "op", after.alias("after"), "source_pos")
     return (
         msgs.groupBy("_key")
         .agg(F.max_by(F.struct("op", "after"), "source_pos").alias("_last"), F.max("source_pos").alias("source_pos"))
@@ -149,8 +152,10 @@ def latest_images(feed: DataFrame, key_field: str = "id") -> DataFrame:
 
 
 def materialize(feed: DataFrame, fields: Sequence[str], key_field: str = "id") -> DataFrame:
-    """The current table a keyed change feed describes: latest image per key, deletes removed."""
-    last = latest_images(feed, key_field)
+    """The current table a keyed change feed describes: latest image per key, deletes removed.
+
+    Only ``fields`` of the images are read."""
+    last = latest_images(feed, key_field, fields)
     return last.where(F.col("op") != "d").select(*[F.col(f"after.{f}").alias(f) for f in fields])
 
 

@@ -31,8 +31,9 @@ def order_changes(feed: DataFrame, fields: tuple[str, ...] = cl.ORDER_FIELDS,
     return cl.signed_changes(feed, fields, keep=keep)
 
 
-def current_orders(spark: SparkSession, base: str) -> DataFrame:
-    return cl.materialize(_orders_feed(spark, base), cl.ORDER_FIELDS)
+def current_orders(spark: SparkSession, base: str, fields: tuple[str, ...] = cl.ORDER_FIELDS) -> DataFrame:
+    """The current order lines (only ``fields`` are read)."""
+    return cl.materialize(_orders_feed(spark, base), fields)
 
 
 def current_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -165,7 +166,8 @@ def late_change_audit(spark: SparkSession, base: str, size_ms: int = windows.MIN
 
 def checkout_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per checkout: live order lines, units, spend and distinct users."""
-    return current_orders(spark, base).groupBy("orderInformationId").agg(
+    cur = current_orders(spark, base, ("orderInformationId", "productCount", "priceSum", "userId"))
+    return cur.groupBy("orderInformationId").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("productCount").cast("long").alias("units"),
         F.sum("priceSum").cast("decimal(30,2)").alias("spend"),
@@ -209,7 +211,7 @@ def review_scores_by_product(spark: SparkSession, base: str) -> DataFrame:
 
 def top_regions_by_spend(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` receiver addresses with the highest spend over current orders."""
-    spend = current_orders(spark, base).groupBy("receiverAddress").agg(
+    spend = current_orders(spark, base, ("receiverAddress", "priceSum")).groupBy("receiverAddress").agg(
         F.sum("priceSum").cast("decimal(30,2)").alias("spend"))
     ranked = topk.top_n(spend, n, [F.col("spend").desc(), F.col("receiverAddress").asc_nulls_last()])
     return ranked.select("rank", "receiverAddress", "spend")
@@ -217,7 +219,7 @@ def top_regions_by_spend(spark: SparkSession, base: str, n: int = 10) -> DataFra
 
 def top_products_by_count(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` products with the most units in current orders."""
-    per = current_orders(spark, base).groupBy("productId").agg(
+    per = current_orders(spark, base, ("productId", "productCount")).groupBy("productId").agg(
         F.sum("productCount").cast("long").alias("units"), F.count(F.lit(1)).alias("line_count"))
     ranked = topk.top_n(per, n, [F.col("units").desc(), F.col("productId").asc_nulls_last()])
     return ranked.select("rank", "productId", "units", "line_count")
@@ -231,7 +233,7 @@ def education_level(col: str = "education"):
 
 def top_categories_by_education(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """Per education level of the buyer, the ``n`` categories with the most units."""
-    orders = current_orders(spark, base).select("userId", "categoryId", "productCount")
+    orders = current_orders(spark, base, ("userId", "categoryId", "productCount"))
     users = read_table(spark, base, "shop_users").select(F.col("userId").alias("_uid"), "education")
     joined = orders.join(users, orders["userId"] == users["_uid"], "left")
     per = joined.select(education_level().alias("education"), "categoryId", "productCount").groupBy(

@@ -60,3 +60,28 @@ def run_expand(spark: SparkSession, feed: DataFrame, work: str, fields: tuple[st
 
 def changelog_table(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/changelog").drop("batch")
+
+
+def run_ranking(spark: SparkSession, feed: DataFrame, work: str, schema: T.StructType, rank_fn,
+                buckets: int = 64) -> None:
+    """Merge each micro-batch into the current table, then recompute the ranking over it.
+
+    ``rank_fn(current_rows)`` returns the ranking; each batch's ranking is written to
+    ``work/rankings/batch=<id>`` (replaced on replay), the latest being current.
+    """
+    session.prepare(spark)
+    merge = _merge_sink(f"{work}/table", f"{work}/staging", schema, buckets)
+
+    def merge_and_rank(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id)
+        current = km.current_rows(batch.sparkSession, f"{work}/table", schema)
+        rank_fn(current).write.mode("overwrite").parquet(f"{work}/rankings/batch={batch_id}")
+
+    run_available(feed.writeStream.foreachBatch(merge_and_rank), f"{work}/checkpoint")
+
+
+def latest_ranking(spark: SparkSession, work: str) -> DataFrame:
+    """The ranking written after the last micro-batch."""
+    rankings = spark.read.parquet(f"{work}/rankings")
+    last = rankings.agg(F.max("batch")).first()[0]
+    return rankings.where(F.col("batch") == last).drop("batch")
