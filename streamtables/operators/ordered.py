@@ -62,6 +62,7 @@ class OrderedScan:
         self.order = list(order)
         num = order_num if order_num is not None else F.col(self.order[0])
         df = df.withColumn("_ord", num.cast("double"))
+        self.has_hot = True
         if not self.keys and split_width:
             split = F.coalesce(F.floor(F.col("_ord") / F.lit(float(split_width))).cast("long"), F.lit(0).cast("long"))
             df = df.withColumn("_split", split).withColumn("_hot", F.lit(True))
@@ -81,7 +82,9 @@ class OrderedScan:
         stats = df.agg(F.count(F.lit(1)).alias("n"), F.min("_ord").alias("lo"), F.max("_ord").alias("hi")).first()
         n, lo, hi = stats["n"], stats["lo"], stats["hi"]
         if not n or n <= rows_per_split or lo is None or hi == lo:
+            self.has_hot = False
             return df.withColumn("_split", F.lit(0).cast("long")).withColumn("_hot", F.lit(False))
+        self.has_hot = True
         parts = math.ceil(n / rows_per_split)
         width = (hi - lo) / parts * (1 + 1e-9) + 1e-9
         split = F.floor((F.col("_ord") - F.lit(lo)) / F.lit(width)).cast("long")
@@ -100,8 +103,15 @@ class OrderedScan:
                  + F.lit(1e-9)).alias("_width"),
             )
         )
-        # At most one row per rows_per_split input rows, so the broadcast is bounded.
-        joined = df.join(F.broadcast(stats), _null_safe_on(df, stats, renamed), "left")
+        # Hot keys have more than rows_per_split rows, so there are at most
+        # (input rows / rows_per_split) of them: a bounded table, read on the driver.
+        hot_rows = stats.collect()
+        if not hot_rows:
+            self.has_hot = False
+            return df.withColumn("_hot", F.lit(False)).withColumn("_split", F.lit(0).cast("long"))
+        self.has_hot = True
+        hot = df.sparkSession.createDataFrame(hot_rows, stats.schema)
+        joined = df.join(F.broadcast(hot), _null_safe_on(df, hot, renamed), "left")
         split = F.floor((F.col("_ord") - F.col("_lo")) / F.col("_width")).cast("long")
         return (
             joined.withColumn("_hot", F.col("_width").isNotNull())
@@ -121,6 +131,8 @@ class OrderedScan:
         from a window over the per-key summary table ordered by split.  Rows of keys
         with a single split get nulls.
         """
+        if not self.has_hot:
+            return df.select("*", *[F.lit(None).alias(n) for n in carry])
         hot = df.where(F.col("_hot"))
         table = hot.groupBy(*self.keys, "_split").agg(*[c.alias(n) for n, c in summary.items()])
         w = Window.partitionBy(*self.keys).orderBy("_split")

@@ -35,46 +35,56 @@ def map_groups(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame], Any],
     schema: T.StructType,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Apply ``fn`` to each group's rows (sorted by ``order``), streaming through partitions.
 
-    Rows are hash-partitioned by ``group`` and sorted; each task then walks its Arrow
-    batches once, holding only the current group, so many small groups cost one
-    Python call each without per-group serialisation.
+    Rows are hash-partitioned by ``group`` (skipped when ``partitioned`` says the input
+    already is) and sorted; each task then walks its Arrow batches once, holding only
+    the current group, so many small groups cost one Python call each without
+    per-group serialisation.  ``fn`` returns a DataFrame, one row as a dict, or a
+    list of such dicts.
     """
     group, order = list(group), list(order)
     names = schema.fieldNames()
 
+    def flush(out: list) -> pd.DataFrame:
+        frames = [o for o in out if isinstance(o, pd.DataFrame)]
+        records = [r for o in out if not isinstance(o, pd.DataFrame) for r in ([o] if isinstance(o, dict) else o)]
+        if records:
+            frames.append(pd.DataFrame.from_records(records, columns=names))
+        return pd.concat(frames, ignore_index=True)[names] if len(frames) > 1 else frames[0][names]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces: list[pd.DataFrame] = []
         current = None
-        out: list[pd.DataFrame] = []
+        out: list = []
         for pdf in batches:
             if not len(pdf):
                 continue
             keys = pdf[group].astype(object).where(pdf[group].notna(), None)
-            ident = pd.Series(list(map(tuple, keys.to_numpy())), index=pdf.index, dtype=object)
-            segment = (ident != ident.shift()).cumsum()
-            for _, rows in pdf.groupby(segment, sort=False):
-                key = ident[rows.index[0]]
+            ident = list(map(tuple, keys.to_numpy()))
+            bounds = [0] + [i for i in range(1, len(ident)) if ident[i] != ident[i - 1]] + [len(ident)]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                rows, key = pdf.iloc[a:b], ident[a]
                 if pieces and key == current:
                     pieces.append(rows)
                     continue
                 if pieces:
-                    out.append(fn(pd.concat(pieces, ignore_index=True)))
+                    out.append(fn(pieces[0] if len(pieces) == 1 else pd.concat(pieces, ignore_index=True)))
                 pieces, current = [rows], key
-            if len(out) >= 64:
-                yield pd.concat(out, ignore_index=True)[names]
+            if len(out) >= 256:
+                yield flush(out)
                 out = []
         if pieces:
-            out.append(fn(pd.concat(pieces, ignore_index=True)))
+            out.append(fn(pieces[0] if len(pieces) == 1 else pd.concat(pieces, ignore_index=True)))
         if out:
-            yield pd.concat(out, ignore_index=True)[names]
+            yield flush(out)
 
-    parts = df.repartition(*[F.col(g) for g in group]).sortWithinPartitions(*group, *order)
-    return parts.mapInPandas(run, schema)
+    parts = df if partitioned else df.repartition(*[F.col(g) for g in group])
+    return parts.sortWithinPartitions(*group, *order).mapInPandas(run, schema)
 
 
 def keyed_process(
@@ -122,17 +132,36 @@ def running_aggregate(
     cols = [c for c in df.columns]
     group = [*keys, "_split"]
 
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
+    def records(pdf: pd.DataFrame) -> Iterator[dict]:
+        arrays = [pdf[c].tolist() for c in cols]
+        for values in zip(*arrays):
+            yield dict(zip(cols, values))
+
+    def summarize(pdf: pd.DataFrame) -> dict:
         acc = fold.zero()
-        for rec in pdf[cols].to_dict("records"):
+        for rec in records(pdf):
             acc = fold.add(acc, rec)
         first = pdf.iloc[0]
-        return pd.DataFrame({**{k: [first[k]] for k in group}, "_acc": [pickle.dumps(acc)]})
+        return {**{k: first[k] for k in group}, "_acc": pickle.dumps(acc)}
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        blob = pdf["_carry"].iloc[0]
+        acc = pickle.loads(blob) if blob is not None else fold.zero()
+        results = []
+        for rec in records(pdf):
+            acc = fold.add(acc, rec)
+            results.append(fold.result(acc))
+        return pdf[cols].assign(**{out: results})
+
+    out_schema = T.StructType(df.schema.fields + [T.StructField(out, out_type)])
+    if not scan.has_hot:
+        # No key needs splitting: one pass per key, in order, from the fold's zero.
+        return map_groups(rows.withColumn("_carry", F.lit(None).cast("binary")), group, order, finish, out_schema,
+                          partitioned=True)
 
     key_fields = [f for f in rows.schema.fields if f.name in group]
     summary_schema = T.StructType(key_fields + [T.StructField("_acc", T.BinaryType())])
-    summaries = map_groups(rows.where(F.col("_hot")), group, order, summarize, summary_schema)
+    summaries = map_groups(rows.where(F.col("_hot")), group, order, summarize, summary_schema, partitioned=True)
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_split")
@@ -155,18 +184,8 @@ def running_aggregate(
     # One row per split of a hot key: bounded by the input size over rows_per_split.
     joined = rows.join(F.broadcast(table), cond, "left").drop(*[r for _, r in renamed])
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        blob = pdf["_carry"].iloc[0]
-        acc = pickle.loads(blob) if blob is not None else fold.zero()
-        results = []
-        for rec in pdf[cols].to_dict("records"):
-            acc = fold.add(acc, rec)
-            results.append(fold.result(acc))
-        return pdf[cols].assign(**{out: results})
-
-    out_schema = T.StructType(df.schema.fields + [T.StructField(out, out_type)])
-    return map_groups(joined, group, order, finish, out_schema)
+    # The broadcast join keeps the scan's partitioning by (keys, split).
+    return map_groups(joined, group, order, finish, out_schema, partitioned=True)
 
 
 def window_apply(
@@ -177,12 +196,12 @@ def window_apply(
     output_schema: T.StructType,
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """``fn(window_start_ms, rows)`` over all rows of each (key, tumbling window); its rows are the output."""
+    """``fn(window_start_ms, rows)`` over all rows of each (key, tumbling window); what it
+    returns (a DataFrame, a dict for one row, or a list of dicts) is the output."""
     tagged = df.where(F.col(time_ms).isNotNull()).withColumn("_window_ms", window_start_ms(time_ms, size_ms))
 
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = int(pdf["_window_ms"].iloc[0])
-        return fn(start, pdf.drop(columns=["_window_ms"]))
+    def apply(pdf: pd.DataFrame):
+        return fn(int(pdf["_window_ms"].iat[0]), pdf)
 
     return map_groups(tagged, [*keys, "_window_ms"], [time_ms], apply, output_schema)
 

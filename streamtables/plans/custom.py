@@ -4,6 +4,7 @@ user SQL over registered views."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,17 +73,22 @@ WINDOW_SUMMARY = T.StructType([
 ])
 
 
-def _summarize_window(start_ms: int, rows: pd.DataFrame) -> pd.DataFrame:
+def _summarize_window(start_ms: int, rows: pd.DataFrame) -> dict:
     """Changes, net units and the product with the most net units (lowest id on ties)."""
-    units = (rows["productCount"].fillna(0).astype("int64") * rows["_w"]).groupby(rows["productId"]).sum()
+    units = rows["productCount"].to_numpy(dtype="float64", na_value=0.0) * rows["_w"].to_numpy(dtype="float64")
+    products = rows["productId"].to_numpy(dtype="float64", na_value=np.nan)
+    known = ~np.isnan(products)
     top = None
-    if len(units):
-        best = units.max()
-        top = int(min(pid for pid, u in units.items() if u == best and pd.notna(pid))) \
-            if any(pd.notna(pid) for pid, u in units.items() if u == best) else None
-    net = int((rows["productCount"].fillna(0).astype("int64") * rows["_w"]).sum())
-    return pd.DataFrame({"window_start": [pd.Timestamp(start_ms, unit="ms")], "changes": [len(rows)],
-                         "net_units": [net], "top_product": [top]})
+    if known.any():
+        ids, inverse = np.unique(products[known], return_inverse=True)
+        per_product = np.zeros(len(ids))
+        np.add.at(per_product, inverse, units[known])
+        best = per_product.max()
+        nulls_total = units[~known].sum() if (~known).any() else None
+        if nulls_total is None or nulls_total <= best:
+            top = int(ids[per_product == best].min())
+    return {"window_start": pd.Timestamp(start_ms, unit="ms"), "changes": len(rows),
+            "net_units": int(units.sum()), "top_product": top}
 
 
 def window_apply_custom(spark: SparkSession, base: str, size_ms: int = 60_000) -> DataFrame:
