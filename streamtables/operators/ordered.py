@@ -283,3 +283,42 @@ def last_n_values(
     values = F.transform(F.filter(last, lambda e: e["_v"].isNotNull()), lambda e: e["_v"])
     result = joined.select(*[c for c in local.columns if c not in ("_l_list", "_l_from_end")], values.alias(out))
     return scan.finish(result)
+
+
+def running_map_entry(
+    df: DataFrame,
+    keys: Sequence[str],
+    map_key: str,
+    order: Sequence[str],
+    column: str,
+    out: str,
+    count_out: str | None = None,
+    **scan_options,
+) -> DataFrame:
+    """Per (key, map_key), the running sum of ``column`` emitted with each row: the
+    changed entry of a per-key map of totals (null values add nothing; 0 before any)."""
+    aggs = {out: ("sum", column)}
+    if count_out:
+        aggs[count_out] = ("count", F.lit(1))
+    result = running_aggregates(df, [*keys, map_key], order, aggs, **scan_options)
+    return result.withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+
+
+def pairwise_winner(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    by: str,
+    columns: Sequence[str],
+    prefix: str = "winner_",
+    **scan_options,
+) -> DataFrame:
+    """For each row, the greater of it and the row just before it by ``by`` (not a running
+    maximum).  Ties and nulls go to the earlier row; the first row wins by itself."""
+    prev = previous_values(df, keys, order, {f"_p_{c}": c for c in columns}, flag="_has_prev", **scan_options)
+    self_wins = ~F.col("_has_prev") | (
+        F.col(by).isNotNull() & (F.col(f"_p_{by}").isNull() | (F.col(by) > F.col(f"_p_{by}"))))
+    return prev.select(
+        *[c for c in prev.columns if not c.startswith("_p_") and c != "_has_prev"],
+        *[F.when(self_wins, F.col(c)).otherwise(F.col(f"_p_{c}")).alias(prefix + c) for c in columns],
+    )

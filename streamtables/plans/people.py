@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from streamtables import session
 from streamtables.functions import binary, text
-from streamtables.operators.ordered import last_n_values, previous_values, running_aggregates
+from streamtables.operators.ordered import (
+    last_n_values, pairwise_winner, previous_values, running_aggregates, running_map_entry,
+)
 from streamtables.sinks.files import write_lines
 from streamtables.sources.tables import read_table
 
@@ -33,10 +35,8 @@ def recent_person_ids(spark: SparkSession, base: str, last_n: int = 5) -> DataFr
 def person_age_totals(spark: SparkSession, base: str) -> DataFrame:
     """Each event with the running total of ages of its person id and the person's event count."""
     df = _events(spark, base).select("arrival_no", "id", "age")
-    out = running_aggregates(df, ["id"], ORDER, {"_total": ("sum", "age"), "events": ("count", F.lit(1))},
-                             drop_copies=True)
-    return out.select("arrival_no", "id", "age", F.coalesce(F.col("_total"), F.lit(0)).cast("long").alias("id_age_total"),
-                      F.col("events").cast("long"))
+    out = running_map_entry(df, [], "id", ORDER, "age", "id_age_total", count_out="events", drop_copies=True)
+    return out.select("arrival_no", "id", "age", F.col("id_age_total").cast("long"), F.col("events").cast("long"))
 
 
 def person_previous_age(spark: SparkSession, base: str) -> DataFrame:
@@ -49,16 +49,8 @@ def person_previous_age(spark: SparkSession, base: str) -> DataFrame:
 def older_of_pair(spark: SparkSession, base: str) -> DataFrame:
     """For each event, the older of it and the event just before it (ties and nulls favour the earlier)."""
     df = _events(spark, base).select("arrival_no", "id", "age")
-    out = previous_values(df, [], ORDER, {"_p_no": "arrival_no", "_p_id": "id", "_p_age": "age"},
-                          drop_copies=True, flag="_has_prev")
-    self_wins = ~F.col("_has_prev") | (
-        F.col("age").isNotNull() & (F.col("_p_age").isNull() | (F.col("age") > F.col("_p_age"))))
-    return out.select(
-        "arrival_no",
-        F.when(self_wins, F.col("arrival_no")).otherwise(F.col("_p_no")).alias("older_arrival_no"),
-        F.when(self_wins, F.col("id")).otherwise(F.col("_p_id")).alias("older_id"),
-        F.when(self_wins, F.col("age")).otherwise(F.col("_p_age")).alias("older_age"),
-    )
+    out = pairwise_winner(df, [], ORDER, "age", ["arrival_no", "id", "age"], prefix="older_", drop_copies=True)
+    return out.select("arrival_no", F.col("older_arrival_no"), F.col("older_id"), F.col("older_age"))
 
 
 def running_age_max(spark: SparkSession, base: str) -> DataFrame:

@@ -81,3 +81,19 @@ def test_insert_into_is_positional(spark, tmp_path):
 def test_with_event_time(spark):
     df = with_event_time(spark.createDataFrame([(1605628800000,)], "ms long"), "ms", "3 seconds")
     assert str(df.first()["event_time"]) == "2020-11-17 16:00:00"
+
+
+def test_snapshot_then_changes_nets_to_current_table(spark, data_root):
+    from streamtables.operators import changelog as cl
+    from streamtables.sources.jdbc import read_table_changes
+    from streamtables.sources.tables import read_table
+    from tests.oracle import assert_same
+    from streamtables.plans import shop_sql
+
+    base = f"{data_root}/sf0.01"
+    feed = read_table(spark, base, "order_feed")
+    cut = 6000
+    snapshot = cl.materialize(feed.where(F.col("source_pos") <= cut), cl.ORDER_FIELDS)
+    changes = read_table_changes(snapshot, feed, cl.ORDER_FIELDS, cut).withColumn("_w", cl.weight())
+    netted = cl.net_rows(changes, cl.ORDER_FIELDS).where(F.col("net") == 1).drop("net")
+    assert_same(netted, base, shop_sql.MATERIALIZE_ORDERS_SQL)
