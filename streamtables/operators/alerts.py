@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtables.operators.ordered import DEFAULT_ROWS_PER_SPLIT, OrderedScan, add_previous, add_running
+from streamtables.operators.ordered import OrderedScan, add_previous, add_running
 
 
 def rising_alerts(
@@ -32,7 +32,7 @@ def rising_alerts(
     value: str,
     interval_us: int,
     drop_copies: bool = True,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    rows_per_split: int | None = None,
 ) -> DataFrame:
     """One row per alert: ``keys``, ``armed_at`` and ``fired_at`` (timestamps)."""
     keys = list(keys)

@@ -26,6 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+#: Rows per split when a caller gives none (read when a scan is built).
 DEFAULT_ROWS_PER_SPLIT = 2_000_000
 
 _UNBOUNDED = Window.unboundedPreceding
@@ -54,12 +55,13 @@ class OrderedScan:
         keys: Sequence[str],
         order: Sequence[str],
         order_num: Column | None = None,
-        rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+        rows_per_split: int | None = None,
         drop_copies: bool = False,
         split_width: float | None = None,
     ) -> None:
         self.keys = list(keys)
         self.order = list(order)
+        rows_per_split = rows_per_split or DEFAULT_ROWS_PER_SPLIT
         num = order_num if order_num is not None else F.col(self.order[0])
         df = df.withColumn("_ord", num.cast("double"))
         self.has_hot = True
@@ -163,7 +165,7 @@ def running_aggregates(
     aggs: Mapping[str, tuple[str, str | Column]],
     order_num: Column | None = None,
     drop_copies: bool = False,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    rows_per_split: int | None = None,
     exclusive: bool = False,
     split_width: float | None = None,
 ) -> DataFrame:
@@ -228,7 +230,7 @@ def previous_values(
     columns: Mapping[str, str],
     order_num: Column | None = None,
     drop_copies: bool = False,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    rows_per_split: int | None = None,
     flag: str | None = None,
 ) -> DataFrame:
     """Values of the preceding row of the same key: ``columns`` maps output name -> source column.
@@ -249,7 +251,7 @@ def last_n_values(
     out: str,
     order_num: Column | None = None,
     drop_copies: bool = False,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    rows_per_split: int | None = None,
 ) -> DataFrame:
     """The values of the last ``n`` rows of the key up to and including each row, oldest first
     (null values are left out of the list).

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from streamtables import session
-from streamtables.operators.ordered import DEFAULT_ROWS_PER_SPLIT, OrderedScan
+from streamtables.operators.ordered import OrderedScan
 from streamtables.operators.windows import window_start_ms
 
 session.ship_with_tasks(__name__)
@@ -123,7 +123,7 @@ def running_aggregate(
     out: str,
     out_type: T.DataType,
     order_num=None,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    rows_per_split: int | None = None,
 ) -> DataFrame:
     """Every row with ``out`` = ``fold.result`` of the fold over the key's rows up to it."""
     keys, order = list(keys), list(order)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtables.operators.ordered import DEFAULT_ROWS_PER_SPLIT, OrderedScan, running_aggregates
+from streamtables.operators.ordered import OrderedScan, running_aggregates
 
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
@@ -138,7 +138,7 @@ def with_watermark_before(
     offset_col: str,
     change_times: Column,
     delay_ms: int,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    rows_per_split: int | None = None,
 ) -> DataFrame:
     """Attach ``watermark``: the greatest event time among all earlier messages minus ``delay``.
 
