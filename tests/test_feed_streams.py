@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtables.operators import changelog as cl
-from streamtables.plans import shop, shop_sql, streams
+from streamtables.plans import shop_sql, streams
 from streamtables.sources.tables import read_table, read_table_stream
 from streamtables.streaming import feeds
 from tests.oracle import assert_same
