@@ -78,3 +78,32 @@ def order_review_detail_stream(spark: SparkSession, base: str, work: str | None
     reviews = read_table_stream(spark, base, "review_feed", max_files_per_trigger)
     job = detail_join.run_detail_join(spark, orders, reviews, work, table=table)
     return detail_join.published_detail(spark, job.topic)
+
+
+def device_running_index_stream(spark: SparkSession, base: str, cutoff: str = "2026-03-16 00:00:00",
+                                work: str | None = None) -> DataFrame:
+    """Number each device's readings with a streaming job, then change its topology.
+
+    Version 1 numbers readings before ``cutoff`` and stops; its keyed state is exported
+    as a table and seeds version 2, which numbers the rest and also keeps the running
+    sum of the numbers.  Rows written by version 1 get that sum from their number.
+    """
+    from streamtables.streaming import keyed_index
+
+    work = work or session.job_dir(spark, "device_running_index_stream")
+    cut = F.lit(cutoff).cast("timestamp")
+    readings = read_table_stream(spark, base, "device_readings").select("reading_no", "device", "ts")
+    keyed_index.run_version1(spark, readings.where(F.col("ts") < cut), f"{work}/v1/checkpoint", f"{work}/v1/rows")
+    seed = keyed_index.export_counts(spark, f"{work}/v1/checkpoint")
+    seed.write.mode("overwrite").parquet(f"{work}/savepoint")
+    readings = read_table_stream(spark, base, "device_readings").select("reading_no", "device", "ts")
+    keyed_index.run_version2(spark, readings.where(F.col("ts") >= cut), spark.read.parquet(f"{work}/savepoint"),
+                             f"{work}/v2/checkpoint", f"{work}/v2/rows")
+    v1 = spark.read.schema(keyed_index.V1_SCHEMA).parquet(f"{work}/v1/rows").withColumn(
+        "index_sum", (F.col("running_index") * (F.col("running_index") + 1) / 2).cast("long"))
+    columns = keyed_index.V2_SCHEMA.fieldNames()
+    try:
+        v2 = spark.read.schema(keyed_index.V2_SCHEMA).parquet(f"{work}/v2/rows").select(*columns)
+        return v1.select(*columns).unionByName(v2)
+    except Exception:
+        return v1.select(*columns)

@@ -43,3 +43,12 @@ def test_incremental_runs_equal_one_run(spark, data_root, tmp_path):
     assert_same(got, base, streams_sql.INCREMENTAL_DEVICE_TOTALS_SQL)
     again = streams.incremental_device_totals(spark, str(landing), work=work)
     assert_same(again, base, streams_sql.INCREMENTAL_DEVICE_TOTALS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_running_index_across_topology_change(spark, data_root, tmp_path, scale):
+    from streamtables.plans import devices_sql
+
+    base = f"{data_root}/{scale}"
+    got = streams.device_running_index_stream(spark, base, work=str(tmp_path / "idx"))
+    assert_same(got, base, devices_sql.DEVICE_RUNNING_INDEX_SQL)
