@@ -11,16 +11,16 @@ from streamtables.operators.ordered import (
     last_n_values, pairwise_winner, previous_values, running_aggregates, running_map_entry,
 )
 
-T0 = dt.datetime(2026, 3, 1)
+START = dt.datetime(2026, 3, 1)
 
 
 def _alerts(spark, readings):
     # Readings are (second, value) on key "k"; another key's reading at second 60 advances time.
-    rows = [("k", T0 + dt.timedelta(seconds=s), i, v) for i, (s, v) in enumerate(readings)]
-    rows.append(("other", T0 + dt.timedelta(seconds=60), 999, 0))
+    rows = [("k", START + dt.timedelta(seconds=s), i, v) for i, (s, v) in enumerate(readings)]
+    rows.append(("other", START + dt.timedelta(seconds=60), 999, 0))
     df = spark.createDataFrame(rows, "device string, ts timestamp, reading_no long, value int")
     out = alerts.rising_alerts(df, ["device"], "ts", ["ts", "reading_no"], "value", 10_000_000)
-    return sorted(int((r["fired_at"] - T0).total_seconds()) for r in out.where(F.col("device") == "k").collect())
+    return sorted(int((r["fired_at"] - START).total_seconds()) for r in out.where(F.col("device") == "k").collect())
 
 
 @pytest.mark.parametrize("readings,fired", [
