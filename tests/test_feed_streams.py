@@ -103,3 +103,27 @@ def test_detail_stream_matches_fixed_example(spark, tmp_path):
     rows = detail_join.published_detail(spark, job.topic).select("orderInformationId", "price", "described",
                                                                  "copies").collect()
     assert sorted((a, float(p), d, c) for a, p, d, c in rows) == [("A", 15.0, 2, 1), ("A", 15.0, 3, 1)]
+
+
+def test_replayed_create_after_delete_stays_deleted(spark, tmp_path):
+    # A tiny made-up feed: id 1 is created and deleted, then its create is replayed.
+    schema = ("msg_offset long, op string, source_pos long, before struct<id:long,timestamps:long>, "
+              "after struct<id:long,timestamps:long>")
+    batches = [
+        [(0, "c", 1, None, (1, 10)), (1, "c", 2, None, (2, 20)), (2, "d", 5, (1, 10), None)],
+        [(0, "c", 1, None, (1, 10)), (3, "u", 6, (2, 20), (2, 21)), (4, None, 7, None, None)],
+    ]
+    landing = tmp_path / "feed"
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        full = df.select(
+            "msg_offset", "op", "source_pos",
+            *[F.when(F.col(side).isNotNull(), F.struct(*[
+                (F.col(f"{side}.{f.name}") if f.name in ("id", "timestamps") else F.lit(None)).cast(f.dataType)
+                .alias(f.name) for f in cl.ORDER_SCHEMA.fields])).alias(side) for side in ("before", "after")])
+        full.write.parquet(str(landing / f"order_feed-{i}.parquet"))
+    work = str(tmp_path / "work")
+    feeds.run_materialize(spark, read_table_stream(spark, str(landing), "order_feed", 1), work, cl.ORDER_SCHEMA,
+                          buckets=2)
+    rows = feeds.materialized_table(spark, work, cl.ORDER_SCHEMA).select("id", "timestamps").collect()
+    assert sorted(map(tuple, rows)) == [(2, 21)]
