@@ -127,3 +127,15 @@ def test_replayed_create_after_delete_stays_deleted(spark, tmp_path):
                           buckets=2)
     rows = feeds.materialized_table(spark, work, cl.ORDER_SCHEMA).select("id", "timestamps").collect()
     assert sorted(map(tuple, rows)) == [(2, 21)]
+
+
+def test_detail_join_batch_replay_is_harmless(spark, data_root, tmp_path):
+    from streamtables.streaming import detail_join
+
+    base = f"{data_root}/sf0.01"
+    batch = detail_join.tagged_union(read_table(spark, base, "order_feed"), read_table(spark, base, "review_feed"))
+    job = detail_join.DetailJoinJob(spark, str(tmp_path / "work"), buckets=4)
+    job.process(batch, 0)
+    # The same micro-batch again, as after a failure before the batch was committed.
+    job.process(batch, 0)
+    assert_same(detail_join.published_detail(spark, job.topic), base, shop_sql.ORDER_REVIEW_DETAIL_NET_SQL)
