@@ -11,8 +11,11 @@ Here each such group is cut into *splits*, ranges of the order column holding ab
    combined with the local values.
 
 Keys with at most ``rows_per_split`` rows keep a single split, so for them the plan
-is the plain window.  The summary table has at most two rows per ``rows_per_split``
-input rows of hot keys, which bounds what is broadcast.  Copies of a row (equal in
+is the plain window.  Hot keys are found with one exact count per key when the scan
+is built; their table (at most one row per ``rows_per_split`` input rows) is read on
+the driver, and when it is empty the plan has no carry step at all.  The summary
+table has at most two rows per ``rows_per_split`` input rows of hot keys, which
+bounds what is broadcast.  Copies of a row (equal in
 every order column) are dropped inside the same partitioning, without a shuffle of
 their own.
 """
