@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import chat, hosts, mixing, sharding, tables
+from streamtables.llm import (
+    chat, decontamination, fuzzy_lines, hosts, language, licenses, mixing, repeats, sharding, simhash, tables,
+)
 from streamtables.sources.tables import read_table
 
 
@@ -76,3 +78,54 @@ def host_quality(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~F.col("host_failed")).alias("kept"), "host_failed",
     )
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Remove passages of 20 words or more that stand earlier in the corpus, from all documents."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    kept = repeats.remove_repeats(docs, length=20)
+    return kept.select("doc_id", "n_words", "n_removed", _hex_digest(F.col("kept_text")).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark passages of 10 words found in all documents, with the items they come from."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, base, "benchmark"), length=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
+        _hex_digest(F.array_join("hit_items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def license_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Licence statements and licence texts in all documents."""
+    found = licenses.find_licenses(read_table(spark, base, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of all documents, learned from the labels of two thirds of them.
+
+    The other third, chosen by a checksum of the id, is held out to measure accuracy.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    learned = language.learn_dictionaries(docs.filter(~held_out))
+    found = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), learned)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_equal_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of all documents that repeat an earlier line exactly or nearly."""
+    return fuzzy_lines.drop_near_lines(read_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def near_copy_components(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash of all documents over three-word shingles, and the component of near copies."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    marked = tables.store(simhash.add_fingerprint(docs, shingle=3).select("doc_id", "simhash"), "document-fingerprints")
+    found = simhash.near_copies(marked, max_bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")

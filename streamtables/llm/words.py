@@ -72,6 +72,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def byte_sums(part: np.ndarray, kind: WordKind) -> np.ndarray:
+    """Running sums over the bytes of a block, from which ``run_codes`` takes the code of any run."""
+    sums = np.zeros(len(part) + 1, np.uint64)
+    np.multiply(_byte_codes()[kind.byte][part], powers(_BASE, len(part)), out=sums[1:])
+    return np.cumsum(sums, out=sums)
+
+
+def run_codes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Codes of the bytes ``starts .. ends - 1``; equal bytes have equal codes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+
+
 @dataclass
 class Block:
     """The words of rows ``first_row .. first_row + n_rows - 1`` of a batch.
@@ -113,17 +125,20 @@ class Block:
 
 def window_codes(codes: np.ndarray, length: int) -> np.ndarray:
     """Codes of all runs of ``length`` consecutive word codes."""
-    out = codes[: len(codes) - length + 1].copy()
-    for k in range(1, length):
-        out *= np.uint64(_WINDOW)
-        out += codes[k : len(codes) - length + 1 + k]
-    return mix(out)
-
-
-def code_of(words: list[bytes]) -> np.ndarray:
-    """Codes of single words, equal to those of the same words in a block."""
-    text = b" ".join(words)
-    return next(blocks(pa.array([text], pa.binary()), SPACED)).codes if words else np.empty(0, np.uint64)
+    n = len(codes) - length + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    out, done, run, size = None, 0, codes, 1
+    # Runs of 1, 2, 4, ... words, of which those in the binary form of ``length`` are joined.
+    while True:
+        if length & size:
+            part = run[done : done + n]
+            out = part.copy() if out is None else out * np.uint64(pow(_WINDOW, size, 1 << 64)) + part
+            done += size
+        if done == length:
+            return mix(out)
+        run = run[:-size] * np.uint64(pow(_WINDOW, size, 1 << 64)) + run[size:]
+        size *= 2
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,8 +179,5 @@ def blocks(column: pa.Array | pa.ChunkedArray, kind: WordKind) -> Iterator[Block
         after[-1:] = False
         after[edges[edges > 0] - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.multiply(_byte_codes()[kind.byte][part], powers(_BASE, len(part)), out=sums[1:])
-        np.cumsum(sums, out=sums)
-        codes = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(part) + 1)[starts])
+        codes = run_codes(byte_sums(part, kind), starts, ends)
         yield Block(first, part, starts, ends, codes, np.searchsorted(starts, at))
