@@ -14,12 +14,17 @@ from streamtables.llm.arrow import add_columns
 UNKNOWN = "und"
 
 
-def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = 64, dictionary_bytes: int = 48 << 10) -> dict[str, bytes]:
+def _plain(text: str) -> bytes:
+    return text.lower().encode()
+
+
+def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = 64, dictionary_bytes: int = 64 << 10) -> dict[str, bytes]:
     """A raw-content dictionary for each language, from a bounded sample of labelled texts.
 
     The sample is about ``texts_per_language`` whole texts of each language, chosen by a hash
     of the text, of which the first ``dictionary_bytes`` bytes are kept.  Rows without text
-    or label teach nothing; a language with fewer texts gives all of them.
+    or label teach nothing; a language with fewer texts gives all of them.  The languages stand
+    in the order of their number of texts, so that the most frequent one wins a tie.
     """
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -32,8 +37,8 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     for r in sample:
         held = out.get(r["lang"], b"")
         if len(held) < dictionary_bytes:
-            out[r["lang"]] = held + r["text"].encode()[: dictionary_bytes - len(held)] + b"\n"
-    return dict(sorted(out.items()))
+            out[r["lang"]] = held + _plain(r["text"])[: dictionary_bytes - len(held)] + b"\n"
+    return {name: out[name] for name in sorted(out, key=lambda name: (-counts[name], name))}
 
 
 @cache
@@ -46,14 +51,15 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...], level: int) -> lis
     return out
 
 
-def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...], level: int = 1) -> tuple[str, float]:
+def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...], level: int = 6) -> tuple[str, float]:
     """The language whose dictionary gives the smallest output, and by what part it beats the next."""
     if not dictionaries or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
-    body = text.encode()
-    sizes = sorted((len(c.compress(body)), name) for name, c in _compressors(dictionaries, level))
+    # A text that hardly shrinks is stored as it is, whatever the dictionary; the blanks prevent that.
+    body = b" " * 32 + _plain(text)
+    sizes = sorted((len(c.compress(body)), place, name) for place, (name, c) in enumerate(_compressors(dictionaries, level)))
     margin = 1.0 if len(sizes) == 1 else (sizes[1][0] - sizes[0][0]) / sizes[1][0]
-    return sizes[0][1], margin
+    return sizes[0][2], margin
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text") -> DataFrame:
@@ -61,7 +67,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
 
     The score is the part by which the best language's output is smaller than the second
     best's.  Null texts, texts without a letter, and all texts if no language was learned get
-    ``und`` and 0.  Equal sizes go to the first language by name.  The new columns replace
+    ``und`` and 0.  Equal sizes go to the language learned first.  Case doesn't count.  The new columns replace
     columns of the same name.
     """
     at = docs.columns.index(text)
