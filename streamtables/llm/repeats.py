@@ -20,6 +20,8 @@ from streamtables.llm.arrow import Batches, add_columns, map_batches
 
 #: A bucket gets the windows of about this many bytes of text.
 _BUCKET_BYTES = 8 << 20
+#: Windows are packed for this many bytes of text at a time, which takes some 15 times the memory.
+_PACK_BYTES = 12 << 20
 #: Bytes kept of a window's code; its bucket adds further bits.
 _CODE_BYTES = 7
 _RUN = np.dtype([("key", "<i8"), ("start", "<i4"), ("count", "<i4")])
@@ -157,7 +159,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            yield _pack(batch, length, buckets)
+            for first, last in words.row_blocks(words.text_bytes(batch.column(1))[1], _PACK_BYTES):
+                yield _pack(batch.slice(first, last - first), length, buckets)
 
     later = map_batches(narrow, pack, "bucket int, runs binary, codes binary").groupBy("bucket").applyInArrow(_later, "key long, first int, last int")
     spans = later.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))

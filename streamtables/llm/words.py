@@ -151,11 +151,11 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)), offsets
 
 
-def row_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``BLOCK_BYTES`` together."""
+def row_blocks(offsets: np.ndarray, n_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``n_bytes`` together; a longer row is a range of its own."""
     first = 0
     while first < len(offsets) - 1:
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + n_bytes, "right")) - 1
         last = min(max(last, first + 1), len(offsets) - 1)
         yield first, last
         first = last
