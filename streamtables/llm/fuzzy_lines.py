@@ -88,10 +88,26 @@ def _links(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)[a != b]), pa.array(np.minimum(a, b)[a != b])], names=["a", "b"])
 
 
-def jaccard(a: str, b: str, shingle: int) -> float:
-    """Exact similarity of two lines as sets of character shingles."""
-    x, y = ({s[k : k + shingle] for k in range(max(1, len(s) - shingle + 1))} for s in (a, b))
-    return len(x & y) / len(x | y)
+def _shingle_sets(text: pa.Array, shingle: int) -> np.ndarray:
+    """Distinct shingles of all texts, sorted: 14 bits for the row, then 50 of the code."""
+    data, offsets = words.text_bytes(text)
+    part, at = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    codes, begin = _shingle_codes(part, at[:-1], at[1:], shingle)
+    row = np.repeat(np.arange(len(text), dtype=np.uint64), np.diff(np.append(begin, len(codes))))
+    return np.unique((codes >> np.uint64(14)) | (row << np.uint64(50)))
+
+
+def similarities(a: pa.Array, b: pa.Array, shingle: int) -> np.ndarray:
+    """Jaccard similarity of the shingle sets of each pair of lines."""
+    out = [np.empty(0)]
+    for lo in range(0, len(a), 1024):
+        n = min(1024, len(a) - lo)
+        x, y = (_shingle_sets(side.slice(lo, n), shingle) for side in (a, b))
+        both = np.sort(np.concatenate([x, y]))
+        shared = both[1:][both[1:] == both[:-1]]
+        count = lambda found, n=n: np.bincount((found >> np.uint64(50)).astype(np.int64), minlength=n)
+        out.append(count(shared) / (count(x) + count(y) - count(shared)))
+    return np.concatenate(out)
 
 
 def near_lines(docs: DataFrame, text: str, shingle: int, min_similarity: float, bands: int, rows: int) -> DataFrame:
@@ -117,8 +133,7 @@ def near_lines(docs: DataFrame, text: str, shingle: int, min_similarity: float,
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            same = [jaccard(x, y, shingle) >= min_similarity for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(similarities(batch.column(2), batch.column(3), shingle) >= min_similarity))
 
     body = docs.select(F.col(text).alias("text"))
     # Order within a key differs by band, so each band compares other pairs.
