@@ -94,14 +94,15 @@ def _shingle_sets(text: pa.Array, shingle: int) -> np.ndarray:
     part, at = data[offsets[0] : offsets[-1]], offsets - offsets[0]
     codes, begin = _shingle_codes(part, at[:-1], at[1:], shingle)
     row = np.repeat(np.arange(len(text), dtype=np.uint64), np.diff(np.append(begin, len(codes))))
-    return np.unique((codes >> np.uint64(14)) | (row << np.uint64(50)))
+    found = np.sort((codes >> np.uint64(14)) | (row << np.uint64(50)))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
 
 
 def similarities(a: pa.Array, b: pa.Array, shingle: int) -> np.ndarray:
     """Jaccard similarity of the shingle sets of each pair of lines."""
     out = [np.empty(0)]
-    for lo in range(0, len(a), 1024):
-        n = min(1024, len(a) - lo)
+    for lo in range(0, len(a), 256):
+        n = min(256, len(a) - lo)
         x, y = (_shingle_sets(side.slice(lo, n), shingle) for side in (a, b))
         both = np.sort(np.concatenate([x, y]))
         shared = both[1:][both[1:] == both[:-1]]
