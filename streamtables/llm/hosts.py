@@ -72,14 +72,17 @@ def host_rates(measured: DataFrame, host: str, rules: Mapping[str, Column]) -> D
     hosts = tables.store(measured.filter(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("host_rows"), *failed), "host-failures")
     moments = []
     for name in rules:
-        rate = F.col(f"failed_{name}") / F.col("host_rows")
-        moments += [(F.sum(f"failed_{name}") / F.sum("host_rows")).alias(f"mean_{name}"), F.var_pop(rate).alias(f"var_{name}")]
+        failures, n = F.col(f"failed_{name}"), F.sum("host_rows")
+        mean = F.sum(failures) / n
+        # Between hosts, weighted by their documents, less what chance alone would give.
+        spread = F.sum(failures * failures / F.col("host_rows")) / n - mean * mean - mean * (1 - mean) * (F.count(F.lit(1)) - 1) / n
+        moments += [mean.alias(f"mean_{name}"), spread.alias(f"var_{name}")]
     prior = hosts.agg(*moments)
     rates = []
     for name in rules:
         mean, var = F.col(f"mean_{name}"), F.col(f"var_{name}")
-        # Documents that the prior counts for: few if hosts differ much, many if they are alike.
-        strength = F.when(var > 0, F.greatest(mean * (1 - mean) / var - 1, F.lit(1.0))).otherwise(F.lit(1e6))
+        # Documents that the prior counts for: two, as an even prior has, if hosts differ much, and many if they are alike.
+        strength = F.when(var > 0, F.greatest(mean * (1 - mean) / var - 1, F.lit(2.0))).otherwise(F.lit(1e6))
         rates.append(((F.col(f"failed_{name}") + strength * mean) / (F.col("host_rows") + strength)).alias(f"rate_{name}"))
     return hosts.join(F.broadcast(prior)).select("host", "host_rows", *rates)
 

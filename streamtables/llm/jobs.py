@@ -61,10 +61,10 @@ def metadata_shards(spark: SparkSession, base: str, shards: int = 24) -> DataFra
 
 #: A document fails when a measure passes these limits.
 HOST_RULES = {
-    "short": F.expr("n_words < 50"),
-    "repetitive": F.expr("100 * n_repeat_words > 50 * n_words"),
-    "symbols": F.expr("10 * n_symbols > word_chars"),
-    "copied_lines": F.expr("n_dup_lines > 20"),
+    "short": "n_words < 50",
+    "repetitive": "100 * n_repeat_words > 50 * n_words",
+    "symbols": "10 * n_symbols > word_chars",
+    "copied_lines": "n_dup_lines > 20",
 }
 
 
@@ -72,8 +72,9 @@ def host_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality measures of every document, and whether it and its source pass the rules."""
     docs = read_table(spark, base, "documents").select("doc_id", "source", "text")
     measured = tables.store(docs.select("doc_id", "source", hosts.text_measures(F.col("text")).alias("m")).select("doc_id", "source", "m.*"), "document-measures")
-    judged = hosts.judge_hosts(measured, "source", HOST_RULES)
-    failed = HOST_RULES["short"] | HOST_RULES["repetitive"]
+    rules = {name: F.expr(rule) for name, rule in HOST_RULES.items()}
+    judged = hosts.judge_hosts(measured, "source", rules)
+    failed = rules["short"] | rules["repetitive"]
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~F.col("host_failed")).alias("kept"), "host_failed",
