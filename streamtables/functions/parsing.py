@@ -1,4 +1,4 @@
-"""Strict integer parsing of text readings, with a reason for every rejected value."""
+"""Strict parsing of text: integers with a reason for every rejected value, and whole JSON values."""
 
 from __future__ import annotations
 
@@ -13,18 +13,18 @@ MISSING, EMPTY, NOT_INTEGER, OUT_OF_RANGE = "missing", "empty", "not_integer", "
 
 def trim_blanks(raw: Column) -> Column:
     """Remove leading and trailing spaces and tabs (nothing else)."""
-    return F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(raw, r"\A[ \t]+|[ \t]+\z", "")
 
 
 def int32_reason(raw: Column) -> Column:
     """Why ``raw`` is not a base-10 32-bit integer (optional minus, ASCII digits), or null."""
     s = trim_blanks(raw)
-    digits = F.regexp_extract(s, r"^-?0*([0-9]*)$", 1)
+    digits = F.regexp_extract(s, r"\A-?0*([0-9]*)\z", 1)
     as_long = F.when(F.length(digits) <= 10, s.try_cast("long"))
     return (
         F.when(raw.isNull(), F.lit(MISSING))
         .when(s == "", F.lit(EMPTY))
-        .when(~s.rlike(r"^-?[0-9]+$"), F.lit(NOT_INTEGER))
+        .when(~s.rlike(r"\A-?[0-9]+\z"), F.lit(NOT_INTEGER))
         .when(as_long.isNull() | (as_long < INT_MIN) | (as_long > INT_MAX), F.lit(OUT_OF_RANGE))
     )
 
@@ -32,3 +32,13 @@ def int32_reason(raw: Column) -> Column:
 def int32_value(raw: Column) -> Column:
     """The parsed 32-bit integer, or null when ``int32_reason`` is set."""
     return F.when(int32_reason(raw).isNull(), trim_blanks(raw).try_cast("int"))
+
+
+def whole_json(text: Column) -> Column:
+    """``text`` as a variant if it is one JSON value and nothing else, or null.
+
+    Spark's parser stops after the first value.  Text after it can be valid inside a list or
+    inside an object, but not inside both.
+    """
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))).isNotNull()
+    return F.when(inside("[", "]") & inside('{"v":', "}"), F.try_parse_json(text))

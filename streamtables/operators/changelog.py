@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtables.functions.parsing import whole_json
+
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = "+I", "-U", "+U", "-D"
 ROW_KINDS = (INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE)
 
@@ -188,7 +190,7 @@ def decode_changelog(messages: DataFrame, value_col: str, seq_col: str, schema:
     type become null, decimals round half up to the declared scale.  Rejects carry
     the sequence number and a reason.
     """
-    v = F.try_parse_json(F.col(value_col))
+    v = whole_json(F.col(value_col))
     parsed = messages.select(F.col(seq_col).alias("_seq"), F.col(value_col).alias("_raw"), v.alias("_v"))
     data_kind = F.schema_of_variant(F.variant_get("_v", "$.data", "variant"))
     op = F.try_variant_get("_v", "$.op", "string")

@@ -14,7 +14,7 @@ from streamtables.operators import changelog as cl
 from streamtables.operators.stateful import Fold, keyed_process, running_aggregate, sql_over, window_apply
 from streamtables.plans.devices import valid_readings
 from streamtables.plans.shop import current_orders, order_changes
-from streamtables.sources.tables import read_table, read_table_stream
+from streamtables.sources.tables import if_written, read_table, read_table_stream
 from streamtables.streaming.alerts import ALERT_SCHEMA, RisingAlertProcessor
 from streamtables.streaming.runner import run_available
 
@@ -39,10 +39,8 @@ def keyed_process_custom(spark: SparkSession, base: str, delay: str = "10 minute
         batch.write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}")
 
     run_available(alerts.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint")
-    try:
-        return spark.read.parquet(f"{work}/alerts").select(*ALERT_SCHEMA.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    alerts = if_written(lambda: spark.read.parquet(f"{work}/alerts").select(*ALERT_SCHEMA.fieldNames()))
+    return spark.createDataFrame([], ALERT_SCHEMA) if alerts is None else alerts
 
 
 def _mean_fold() -> Fold:

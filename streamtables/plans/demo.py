@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables import session
-from streamtables.functions.text import epoch_ms_to_second
+from streamtables.functions.parsing import whole_json
+from streamtables.functions.text import delimited_line, epoch_ms_to_second
 from streamtables.operators.quality import quarantine
 from streamtables.operators.tables import declare_table, rename_positional
 from streamtables.operators.windows import hop_counts
@@ -43,7 +44,7 @@ def _kind(v: Column, field: str) -> Column:
 
 def demo_line_reason(line: Column) -> Column:
     """Why a line is not a good demo person, or null."""
-    v = F.try_parse_json(line)
+    v = whole_json(line)
     optional_text = [(_kind(v, f).isNull() | _kind(v, f).isin("STRING", "VOID")) for f in ("name", "gender", "address")]
     age_kind = _kind(v, "age")
     age_ok = age_kind.isNull() | (age_kind == "VOID") | (
@@ -98,14 +99,21 @@ def _export(spark: SparkSession, base: str, out: str | None, name: str, writer)
     return read_lines(spark, target)
 
 
+def _export_delimited(spark: SparkSession, base: str, out: str | None, name: str, sep: str) -> DataFrame:
+    """Write good rows as delimited lines and return those lines, whole even if a field holds a line break."""
+    good = good_demo_rows(spark, base)
+    write_delimited(good, out or session.job_dir(spark, name), DELIMITED_FIELDS, sep)
+    return good.select(delimited_line([F.col(c) for c in DELIMITED_FIELDS], sep).alias("line"))
+
+
 def demo_export_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Demo people as comma-separated lines without header (no ``age``), read back from the files."""
-    return _export(spark, base, out, "demo_csv", lambda df, p: write_delimited(df, p, DELIMITED_FIELDS, ","))
+    """Demo people as comma-separated lines without header (no ``age``)."""
+    return _export_delimited(spark, base, out, "demo_csv", ",")
 
 
 def demo_export_tsv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Demo people as tab-separated lines without header (no ``age``), read back from the files."""
-    return _export(spark, base, out, "demo_tsv", lambda df, p: write_delimited(df, p, DELIMITED_FIELDS, "\t"))
+    """Demo people as tab-separated lines without header (no ``age``)."""
+    return _export_delimited(spark, base, out, "demo_tsv", "\t")
 
 
 def demo_export_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables import session
-from streamtables.sources.tables import read_table_stream
+from streamtables.sources.tables import if_written, read_table_stream
 from streamtables.streaming import keyed_totals, revenue
 
 
@@ -57,7 +57,7 @@ def minute_revenue_live(spark: SparkSession, base: str, work: str | None = None)
     work = work or _stable_dir(spark, "minute_revenue_live", base)
     feed = read_table_stream(spark, base, "order_feed")
     revenue.run_live_revenue(spark, feed, f"{work}/checkpoint", f"{work}/windows", index=f"{work}/search_index")
-    return revenue.live_revenue_table(spark, f"{work}/checkpoint", f"{work}/windows")
+    return revenue.live_revenue_table(spark, f"{work}/windows")
 
 
 def order_review_detail_stream(spark: SparkSession, base: str, work: str | None = None,
@@ -102,8 +102,5 @@ def device_running_index_stream(spark: SparkSession, base: str, cutoff: str = "2
     v1 = spark.read.schema(keyed_index.V1_SCHEMA).parquet(f"{work}/v1/rows").withColumn(
         "index_sum", (F.col("running_index") * (F.col("running_index") + 1) / 2).cast("long"))
     columns = keyed_index.V2_SCHEMA.fieldNames()
-    try:
-        v2 = spark.read.schema(keyed_index.V2_SCHEMA).parquet(f"{work}/v2/rows").select(*columns)
-        return v1.select(*columns).unionByName(v2)
-    except Exception:
-        return v1.select(*columns)
+    v2 = if_written(lambda: spark.read.schema(keyed_index.V2_SCHEMA).parquet(f"{work}/v2/rows").select(*columns))
+    return v1.select(*columns) if v2 is None else v1.select(*columns).unionByName(v2)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtables import session
@@ -20,15 +23,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream with the schema of its stored files.
 
-    The table is every ``name*.parquet`` file or folder under ``base``, so files landed
-    later (``name-<n>.parquet``) join it.  The schema is declared up front (taken from
+    The table is ``name.parquet`` and every ``name-<n>.parquet`` under ``base``, so files
+    landed later join it.  The schema is declared up front (taken from
     the files present once), so the stream never infers types; files added later are
     picked up by later micro-batches.
     """
     session.prepare(spark)
-    pattern = f"{base.rstrip('/')}/{name}*.parquet"
+    pattern = f"{base.rstrip('/')}/{{{name},{name}-*}}.parquet"
     schema = spark.read.option("basePath", base).parquet(pattern).schema
     reader = spark.readStream.schema(schema).option("basePath", base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(pattern)
+
+
+def if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None if its folder is missing or has no files yet.
+
+    Any other failure is raised: a table that can't be opened is not an empty table.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

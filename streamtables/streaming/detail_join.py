@@ -28,6 +28,7 @@ from streamtables.operators import changelog as cl
 from streamtables.operators.joins import DETAIL_FIELDS, changelog_join
 from streamtables.streaming import keyed_merge as km
 from streamtables.streaming.runner import run_available
+from streamtables.sources.tables import if_written
 
 MAX_WRITE_TASKS = 1024
 SIDES = {"orders": cl.ORDER_SCHEMA, "reviews": cl.REVIEW_SCHEMA}
@@ -96,10 +97,8 @@ class DetailJoinJob:
         return f"{self.stage_path(batch_id)}/complete"
 
     def _staged(self, spark: SparkSession, batch_id: int) -> bool:
-        try:
-            return spark.read.parquet(self._marker(batch_id)).count() == 1
-        except Exception:
-            return False
+        marker = if_written(lambda: spark.read.parquet(self._marker(batch_id)))
+        return marker is not None and marker.count() == 1
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -176,9 +175,8 @@ def run_detail_join(spark: SparkSession, orders: DataFrame, reviews: DataFrame,
 
 def published_detail(spark: SparkSession, topic: str) -> DataFrame:
     """The published detail changelog read back and netted: distinct rows with ``copies``."""
-    try:
-        msgs = spark.read.schema("_seq long, key string, value string").json(topic)
-    except Exception:
+    msgs = if_written(lambda: spark.read.schema("_seq long, key string, value string").json(topic))
+    if msgs is None:
         return spark.createDataFrame([], T.StructType(DETAIL_SCHEMA.fields + [T.StructField("copies", T.LongType())]))
     changes, _ = cl.decode_changelog(msgs, "value", "_seq", DETAIL_SCHEMA)
     return cl.net_rows(changes.withColumn("_w", cl.weight()), list(DETAIL_FIELDS), out="copies")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables.operators import changelog as cl
+from streamtables.sources.tables import if_written
 
 BUCKET = "_bucket"
 
@@ -50,10 +51,8 @@ def table_schema(row_schema: T.StructType) -> T.StructType:
 
 def read_state(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
     """All stored rows (tombstones included) of a merged table; empty before the first merge."""
-    try:
-        return spark.read.schema(table_schema(row_schema)).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], table_schema(row_schema))
+    stored = if_written(lambda: spark.read.schema(table_schema(row_schema)).parquet(path))
+    return spark.createDataFrame([], table_schema(row_schema)) if stored is None else stored
 
 
 def current_rows(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:

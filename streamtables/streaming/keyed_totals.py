@@ -24,6 +24,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from streamtables import session
 from streamtables.functions.parsing import int32_reason, int32_value
 from streamtables.streaming.runner import run_available
+from streamtables.sources.tables import if_written
 
 session.ship_with_tasks(__name__)
 
@@ -125,11 +126,9 @@ def latest_per_key(spark: SparkSession, target: str, key: str, schema: T.StructT
     paths = [target, *runs]
     frames = []
     for i, p in enumerate(paths):
-        try:
-            df = spark.read.parquet(p)
-        except Exception:
-            continue
-        frames.append(df.withColumn("_run", F.lit(i)))
+        df = if_written(lambda p=p: spark.read.parquet(p))
+        if df is not None:
+            frames.append(df.withColumn("_run", F.lit(i)))
     if not frames:
         return spark.createDataFrame([], schema)
     union = frames[0]

@@ -1,12 +1,11 @@
 """Live revenue: signed order spend in one-minute windows of commit time, closed by a
 watermark, with a running total that is never reset.
 
-The stream keeps one row per open window in its state.  A window's net amount is
-written once, when the watermark (greatest commit time seen minus the delay) passes
-its end; the sink also records the running total at that window.  When the input
-ends, the windows still open are read from the checkpointed state, so the final
-table covers every window without ever writing a window twice: if the stream later
-resumes, those windows are emitted by the stream itself and no longer read from state.
+Every micro-batch adds its net amount per window to a table, whether the window is new,
+open or long closed, so no change is lost however late its file lands.  The watermark
+(greatest commit time seen minus the delay) only decides when a window is published.  If a
+late change corrects a published window, that window and all later ones, whose totals it
+changes, are published again.
 """
 
 from __future__ import annotations
@@ -20,82 +19,80 @@ from streamtables.operators import changelog as cl
 from streamtables.operators.ordered import running_aggregates
 from streamtables.operators.windows import minute_label
 from streamtables.sinks.topics import search_documents, write_search_documents
+from streamtables.sources.tables import if_written
 from streamtables.streaming.runner import run_available
 
 NET_TYPE = T.DecimalType(30, 2)
 #: Splits of the per-window running total: a day of one-minute windows.
 DAY_MS = 86_400_000
-SINK_SCHEMA = T.StructType([
-    T.StructField("window_end_ms", T.LongType()), T.StructField("timeline", T.StringType()),
-    T.StructField("net", NET_TYPE), T.StructField("t_money", NET_TYPE),
-])
+#: Net amount that one micro-batch adds to a window, and the greatest commit time of the batch.
+NET_SCHEMA = "window_end_ms long, net decimal(30,2), seen_ms long, batch long"
+WINDOW_MS = 60_000
 
 
-def windowed_net(feed: DataFrame, size: str = "1 minute", delay: str = "1 second") -> DataFrame:
-    """Streaming per-window net of signed ``priceSum`` keyed on commit time.
+def _nets(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
+    """Net amounts of all micro-batches, or of those up to ``upto``."""
+    nets = if_written(lambda: spark.read.schema(NET_SCHEMA).parquet(f"{target}/nets"))
+    if nets is None:
+        return spark.createDataFrame([], NET_SCHEMA)
+    return nets if upto is None else nets.where(F.col("batch") <= upto)
 
-    Redelivered messages are dropped with state bounded by the watermark (a copy
-    carries the same commit time as its original).
-    """
-    stamped = feed.withColumn("commit_ts", F.timestamp_millis("source_ts_ms")).withWatermark("commit_ts", delay)
-    unique = stamped.dropDuplicates(["msg_offset", "commit_ts"])
-    changes = cl.expand_envelope(unique, ("priceSum",), keep=("commit_ts",)).withColumn("_w", cl.weight())
-    return changes.groupBy(F.window("commit_ts", size).alias("window")).agg(
-        F.sum(F.col("priceSum") * F.col("_w")).alias("net"))
+
+def _totals(nets: DataFrame) -> DataFrame:
+    """Every window with its net amount and the running total up to it."""
+    windows = nets.groupBy("window_end_ms").agg(F.sum("net").cast(NET_TYPE).alias("net"))
+    total = running_aggregates(windows, [], ["window_end_ms"], {"_run": ("sum", "net")}, split_width=DAY_MS)
+    return total.select("window_end_ms", minute_label("window_end_ms").alias("timeline"), "net", F.col("_run").cast(NET_TYPE).alias("t_money"))
+
+
+def _index(rows: DataFrame, path: str) -> None:
+    write_search_documents(search_documents(rows, "minute_revenue", ["timeline"], ["timeline", "t_money"]), path)
 
 
-def _sink(target: str, index: str | None = None):
+def _sink(target: str, index: str | None, delay_ms: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            earlier = spark.read.parquet(target).where(F.col("batch") < batch_id)
-            base = earlier.agg(F.sum("net")).first()[0]
-        except Exception:
-            base = None
-        rows = batch.select(F.unix_millis("window.end").alias("window_end_ms"), F.col("net").cast(NET_TYPE))
-        totals = running_aggregates(rows, [], ["window_end_ms"], {"_run": ("sum", "net")}, split_width=DAY_MS)
-        out = totals.select(
-            "window_end_ms", minute_label("window_end_ms").alias("timeline"), "net",
-            (F.coalesce(F.col("_run"), F.lit(0)) + F.lit(base or 0)).cast(NET_TYPE).alias("t_money"))
-        out.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        changes = cl.expand_envelope(batch, ("priceSum",), keep=("source_ts_ms",)).withColumn("_w", cl.weight())
+        end = (F.floor(F.col("source_ts_ms") / WINDOW_MS) + 1) * WINDOW_MS
+        added = changes.groupBy(end.cast("long").alias("window_end_ms")).agg(
+            F.sum(F.col("priceSum") * F.col("_w")).cast(NET_TYPE).alias("net"), F.max("source_ts_ms").alias("seen_ms"))
+        added.write.mode("overwrite").parquet(f"{target}/nets/batch={batch_id}")
+        nets = _nets(spark, target, batch_id)
+        marks = nets.agg(F.max("seen_ms"), F.max(F.when(F.col("batch") < batch_id, F.col("seen_ms")))).first()
+        if marks[0] is None:
+            return
+        closed, before = marks[0] - delay_ms, (marks[1] - delay_ms if marks[1] is not None else -1)
+        # The first window that closes now or has closed before and is corrected.
+        first = nets.where((F.col("window_end_ms") <= closed) & ((F.col("window_end_ms") > before) | (F.col("batch") == batch_id))).agg(F.min("window_end_ms")).first()[0]
+        if first is None:
+            return
+        out = _totals(nets).where(F.col("window_end_ms").between(first, closed))
+        out.write.mode("overwrite").parquet(f"{target}/published/batch={batch_id}")
         if index:
-            written = spark.read.parquet(f"{target}/batch={batch_id}")
-            docs = search_documents(written, "minute_revenue", ["timeline"], ["timeline", "t_money"])
-            write_search_documents(docs, f"{index}/batch={batch_id}")
+            _index(spark.read.parquet(f"{target}/published/batch={batch_id}"), f"{index}/batch={batch_id}")
     return write
 
 
 def run_live_revenue(spark: SparkSession, feed: DataFrame, checkpoint: str, target: str,
-                     index: str | None = None) -> None:
-    """Process all available feed input, writing each window once when the watermark closes it.
+                     index: str | None = None, delay_ms: int = 1_000) -> None:
+    """Process all available feed input, publishing each window once the watermark passes its end.
 
-    With ``index``, every written window is also indexed as a search document whose
-    id is derived from its timeline, so a replayed batch replaces its documents.
+    Redelivered messages count once, in whichever run they arrive; the state keeps the offset
+    of every message for that.  With ``index``, published windows are also indexed as search
+    documents whose id is derived from the timeline, so a later version replaces an earlier one.
+    The end of the input closes the remaining windows: they are indexed as well.
     """
     session.prepare(spark)
     session.use_rocksdb_state(spark)
-    net = windowed_net(feed)
-    run_available(net.writeStream.outputMode("append").foreachBatch(_sink(target, index)), checkpoint)
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still open in the stream's state: ``(window_end_ms, net)``."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    op = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
-    if op is None:
-        return spark.createDataFrame([], "window_end_ms long, net decimal(30,2)")
-    state = spark.read.format("statestore").option("operatorId", op[0]).load(checkpoint)
-    return state.where(~F.col("value.isEmpty")).select(
-        F.unix_millis("key.window.end").alias("window_end_ms"), F.col("value.sum").cast(NET_TYPE).alias("net"))
-
-
-def live_revenue_table(spark: SparkSession, checkpoint: str, target: str) -> DataFrame:
-    """``(timeline, t_money)`` for every window: emitted ones plus those the end of input closes."""
-    try:
-        emitted = spark.read.parquet(target).select("window_end_ms", "net")
-    except Exception:
-        emitted = spark.createDataFrame([], "window_end_ms long, net decimal(30,2)")
-    pending = open_windows(spark, checkpoint).join(emitted.select("window_end_ms"), "window_end_ms", "left_anti")
-    every = emitted.unionByName(pending)
-    total = running_aggregates(every, [], ["window_end_ms"], {"t_money": ("sum", "net")}, split_width=DAY_MS)
-    return total.select(minute_label("window_end_ms").alias("timeline"), F.col("t_money").cast(NET_TYPE))
+    unique = feed.dropDuplicates(["msg_offset"])
+    run_available(unique.writeStream.outputMode("append").foreachBatch(_sink(target, index, delay_ms)), checkpoint)
+    if index:
+        nets = _nets(spark, target)
+        seen = nets.agg(F.max("seen_ms")).first()[0]
+        if seen is not None:
+            _index(_totals(nets).where(F.col("window_end_ms") > seen - delay_ms), f"{index}/end-of-input")
+
+
+def live_revenue_table(spark: SparkSession, target: str) -> DataFrame:
+    """``(timeline, t_money)`` for every window, those closed by the end of input included."""
+    return _totals(_nets(spark, target)).select("timeline", "t_money")

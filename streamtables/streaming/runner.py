@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 600.0) -> StreamingQuery:
-    """Start ``writer`` with ``availableNow``, wait for it to process everything, then stop it.
+def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start ``writer`` with ``availableNow`` and wait, however long, until all input is processed.
 
     The checkpoint records input offsets and state after every micro-batch, so the
     next run continues where this one ended.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            query.processAllAvailable()
-        if query.exception() is not None:
-            raise query.exception()
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
