@@ -40,6 +40,11 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return reduce(lambda x, y: x & y, conds)
 
 
+def _split_at(cuts: Column) -> Column:
+    """The split of a row: how many of the cut points its order value has passed."""
+    return F.size(F.filter(cuts, lambda c: c < F.col("_ord"))).cast("long")
+
+
 class OrderedScan:
     """Rows of ``df`` cut into per-key order splits, ready for two-level scans.
 
@@ -91,9 +96,9 @@ class OrderedScan:
             return df.withColumn("_split", F.lit(0).cast("long")).withColumn("_hot", F.lit(False))
         self.has_hot = True
         parts = math.ceil(n / rows_per_split)
-        width = (hi - lo) / parts * (1 + 1e-9) + 1e-9
-        split = F.floor((F.col("_ord") - F.lit(lo)) / F.lit(width)).cast("long")
-        return df.withColumn("_split", F.coalesce(split, F.lit(0).cast("long"))).withColumn("_hot", F.lit(True))
+        cuts = df.approxQuantile("_ord", [k / parts for k in range(1, parts)], 0.25 / parts)
+        split = _split_at(F.array(*(F.lit(c) for c in sorted(set(cuts)))))
+        return df.withColumn("_split", split).withColumn("_hot", F.lit(True))
 
     def _keyed_splits(self, df: DataFrame, rows_per_split: int) -> DataFrame:
         renamed = [(k, f"_sk{i}") for i, k in enumerate(self.keys)]
@@ -101,12 +106,7 @@ class OrderedScan:
             df.groupBy(*self.keys)
             .agg(F.count(F.lit(1)).alias("_n"), F.min("_ord").alias("_lo"), F.max("_ord").alias("_hi"))
             .where((F.col("_n") > rows_per_split) & (F.col("_hi") > F.col("_lo")))
-            .select(
-                *[F.col(k).alias(r) for k, r in renamed],
-                "_lo",
-                ((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(rows_per_split)) * F.lit(1 + 1e-9)
-                 + F.lit(1e-9)).alias("_width"),
-            )
+            .select(*[F.col(k).alias(r) for k, r in renamed], F.ceil(F.col("_n") / F.lit(rows_per_split)).alias("_parts"))
         )
         # Hot keys have more than rows_per_split rows, so there are at most
         # (input rows / rows_per_split) of them: a bounded table, read on the driver.
@@ -116,12 +116,22 @@ class OrderedScan:
             return df.withColumn("_hot", F.lit(False)).withColumn("_split", F.lit(0).cast("long"))
         self.has_hot = True
         hot = df.sparkSession.createDataFrame(hot_rows, stats.schema)
-        joined = df.join(F.broadcast(hot), _null_safe_on(df, hot, renamed), "left")
-        split = F.floor((F.col("_ord") - F.col("_lo")) / F.col("_width")).cast("long")
+        # Cuts stand at quantiles, so far outliers don't empty the other splits.  All keys get
+        # those of the largest one, of which smaller keys keep every second, third, ...
+        parts = max(r["_parts"] for r in hot_rows)
+        quantiles = F.percentile_approx("_ord", [k / parts for k in range(1, parts)], 4 * parts)
+        step = F.greatest(F.floor(F.lit(parts) / F.first("_parts")), F.lit(1))
+        cut_rows = (
+            df.join(F.broadcast(hot), _null_safe_on(df, hot, renamed))
+            .groupBy(*[r for _, r in renamed]).agg(quantiles.alias("_all"), step.alias("_step"))
+            .select(*[r for _, r in renamed], F.expr("array_distinct(filter(_all, (c, i) -> (i + 1) % _step = 0))").alias("_cuts"))
+        )
+        cuts = df.sparkSession.createDataFrame(cut_rows.collect(), cut_rows.schema)
+        joined = df.join(F.broadcast(cuts), _null_safe_on(df, cuts, renamed), "left")
         return (
-            joined.withColumn("_hot", F.col("_width").isNotNull())
-            .withColumn("_split", F.when(F.col("_hot"), F.coalesce(split, F.lit(0).cast("long"))).otherwise(F.lit(0).cast("long")))
-            .drop(*[r for _, r in renamed], "_lo", "_width")
+            joined.withColumn("_hot", F.col("_cuts").isNotNull())
+            .withColumn("_split", F.when(F.col("_hot"), _split_at(F.col("_cuts"))).otherwise(F.lit(0).cast("long")))
+            .drop(*[r for _, r in renamed], "_cuts")
         )
 
     def with_carry(

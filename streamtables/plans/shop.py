@@ -7,7 +7,7 @@ and the ``shop_users`` dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.operators import changelog as cl
@@ -209,14 +209,18 @@ def review_scores_by_product(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def top_regions_by_spend(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """The ``n`` receiver addresses with the highest spend over current orders."""
-    spend = current_orders(spark, base, ("receiverAddress", "priceSum")).groupBy("receiverAddress").agg(
-        F.sum("priceSum").cast("decimal(30,2)").alias("spend"))
+def rank_regions(orders: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` receiver addresses with the highest spend over the given current orders."""
+    spend = orders.groupBy("receiverAddress").agg(F.sum("priceSum").cast("decimal(30,2)").alias("spend"))
     ranked = topk.top_n(spend, n, [F.col("spend").desc(), F.col("receiverAddress").asc_nulls_last()])
     return ranked.select("rank", "receiverAddress", "spend")
 
 
+def top_regions_by_spend(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ``n`` receiver addresses with the highest spend over current orders."""
+    return rank_regions(current_orders(spark, base, ("receiverAddress", "priceSum")), n)
+
+
 def top_products_by_count(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ``n`` products with the most units in current orders."""
     per = current_orders(spark, base, ("productId", "productCount")).groupBy("productId").agg(
@@ -252,6 +256,49 @@ def order_changelog_messages(feed: DataFrame) -> DataFrame:
     return cl.encode_changelog(changes, cl.ORDER_FIELDS)
 
 
+def order_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each order line, with the commit times between which it was valid.
+
+    Each snapshot read, create or update starts a version and the line's next message ends
+    it; a delete only ends one.  The current versions are the rows of the current table.
+    """
+    feed = read_table(spark, base, "order_feed")
+    image = F.when(F.col("op") == "d", F.col("before")).when(F.col("op").isin("r", "c", "u"), F.col("after"))
+    steps = feed.select("msg_offset", "op", "source_pos", "source_ts_ms", image.alias("image")).where("image IS NOT NULL").dropDuplicates(["msg_offset"])
+    steps = steps.withColumn("id", F.col("image.id"))
+    in_order = Window.partitionBy("id").orderBy("source_pos")
+    starts = F.col("op") != "d"
+    spans = steps.select(
+        "image", starts.alias("starts"), F.count_if(starts).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("version"),
+        F.col("source_ts_ms").alias("valid_from_ms"), F.lead("source_ts_ms").over(in_order).alias("valid_to_ms"),
+        F.lead(F.lit(True), 1, False).over(in_order).alias("ended"),
+    )
+    return spans.where("starts").select(
+        "image.id", "version", *[f"image.{f}" for f in cl.ORDER_FIELDS if f != "id"], "valid_from_ms", "valid_to_ms", (~F.col("ended")).alias("is_current"),
+    )
+
+
+def user_shopping_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One row per shop user: current orders, spend, favourite category, reviews and mean rating.
+
+    Orders and reviews are summed up per user before the join, so neither multiplies the other.
+    """
+    orders = current_orders(spark, base, ("userId", "orderInformationId", "priceSum", "timestamps", "categoryId", "productCount"))
+    bought = orders.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.count_distinct("orderInformationId").alias("checkouts"),
+        F.sum("priceSum").alias("spend"), F.max("timestamps").alias("last_order_ms"),
+    )
+    units = orders.where("categoryId IS NOT NULL").groupBy("userId", "categoryId").agg(F.coalesce(F.sum("productCount"), F.lit(0)).alias("units"))
+    liked = units.groupBy("userId").agg(F.max_by("categoryId", F.struct("units", -F.col("categoryId"))).alias("favourite_category"))
+    rated = current_reviews(spark, base).groupBy("userId").agg(F.count(F.lit(1)).alias("reviews"), F.avg("described").alias("avg_described"))
+    users = read_table(spark, base, "shop_users").select("userId", "nickname", "city")
+    none = lambda name, kind="long": F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+    return users.join(bought, "userId", "left").join(liked, "userId", "left").join(rated, "userId", "left").select(
+        "userId", "nickname", "city", none("order_lines"), none("checkouts"), none("spend", "decimal(30,2)"),
+        "last_order_ms", "favourite_category", none("reviews"), "avg_described",
+    )
+
+
 def index_minute_revenue(spark: SparkSession, base: str, folder: str, index: str = "minute_revenue") -> DataFrame:
     """Index the running total per minute as search documents (id derived from ``timeline``)."""
     from streamtables.sinks.topics import search_documents, write_search_documents

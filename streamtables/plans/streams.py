@@ -11,10 +11,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtables import session
+from streamtables.operators import changelog as cl
+from streamtables.plans import devices, shop
 from streamtables.sources.tables import if_written, read_table_stream
-from streamtables.streaming import keyed_totals, revenue
+from streamtables.streaming import feeds, keyed_totals, revenue, windows_stream
 
 
 def _stable_dir(spark: SparkSession, job: str, base: str) -> str:
@@ -60,6 +63,25 @@ def minute_revenue_live(spark: SparkSession, base: str, work: str | None = None)
     return revenue.live_revenue_table(spark, f"{work}/windows")
 
 
+def top_regions_by_spend_stream(spark: SparkSession, base: str, work: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep current orders from the feed and rank regions by spend again after each micro-batch."""
+    work = work or _stable_dir(spark, "top_regions_by_spend_stream", base)
+    feed = read_table_stream(spark, base, "order_feed", max_files_per_trigger)
+    schema = T.StructType([feed.schema["after"].dataType[f] for f in cl.ORDER_FIELDS])
+    feeds.run_ranking(spark, feed, work, schema, shop.rank_regions)
+    return feeds.latest_ranking(spark, work)
+
+
+def device_hourly_stats_stream(spark: SparkSession, base: str, work: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly statistics per device, published as the watermark passes and corrected by late readings."""
+    work = work or _stable_dir(spark, "device_hourly_stats_stream", base)
+    readings = devices.valid_readings(read_table_stream(spark, base, "device_readings", max_files_per_trigger))
+    windows_stream.run_hourly_stats(spark, readings, work)
+    return windows_stream.hourly_stats(spark, work)
+
+
 def order_review_detail_stream(spark: SparkSession, base: str, work: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Join the order and review change feeds as streams and publish the detail changelog.

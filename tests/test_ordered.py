@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamtables.operators.ordered import last_n_values, previous_values, running_aggregates
+from streamtables.operators.ordered import OrderedScan, last_n_values, previous_values, running_aggregates
 from streamtables.operators.windows import hop_counts
 
 
@@ -99,3 +99,11 @@ def test_fixed_width_splits(df, split_width):
     got = running_aggregates(df, [], ["o"], {"s": ("sum", "v")}, drop_copies=True, split_width=split_width)
     want = plain(df, [], lambda w: [F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s")])
     assert collect(got, ["o", "s"]) == collect(want, ["o", "s"])
+
+
+@pytest.mark.parametrize("keys", [["device"], []])
+def test_an_outlier_does_not_fill_one_split(spark, keys):
+    rows = spark.range(20_000).select(F.lit("a").alias("device"), F.when(F.col("id") == 0, 10**12).otherwise(F.col("id")).alias("at"))
+    rows = rows.union(spark.range(3_000).select(F.lit("b"), "id")) if keys else rows
+    scan = OrderedScan(rows, keys, ["at"], rows_per_split=1_000)
+    assert scan.df.groupBy(*keys, "_split").count().agg(F.max("count")).first()[0] <= 2_000
