@@ -5,13 +5,15 @@ starting at 0.  At each reading a deadline at or before its time fires (an alert
 the deadline) and clears; then a rise arms ``deadline = ts + interval`` unless one is
 set, a drop clears it, and an equal value changes nothing.
 
-A drop always leaves no deadline, so the readings split into *runs* that start at a
-drop and are independent of each other.  Within a run only the rises matter: the
-armed times form the greedy chain "first rise, then the first rise at least one
-interval after the previous arm", and every arm fires except possibly the last,
-which fires if its deadline is not after the run's end (the next drop, or the
-latest time of the whole input for the final run).  Runs are found with two
-two-level scans; each run's rise times are folded with ``aggregate``.
+The readings split into *runs* that are independent of each other.  A run starts at a
+drop, which always leaves no deadline, or at a rise at least one interval after the rise
+before it, by which time any earlier deadline has fired.  Within a run only the rises
+matter: the armed times form the greedy chain "first rise, then the first rise at least
+one interval after the previous arm", and an arm fires if its deadline is not after the
+run's end (the start of the next run, or the latest time of the whole input for the last
+one).  Runs are found with ordered scans over the same splits; each run's rise times are
+folded with ``aggregate``.  They follow each other within less than an interval, so a run
+is short unless a device rises without a pause.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def rising_alerts(
     keys = list(keys)
     base = readings.select(*keys, *dict.fromkeys([ts, *order]), value)
     order_num = F.unix_micros(F.col(ts))
-    # One split-scan serves both steps, so the readings are shuffled once.
+    # One split-scan serves all steps, so the readings are shuffled once.
     scan = OrderedScan(base, keys, order, order_num, rows_per_split, drop_copies)
     with_prev = add_previous(scan, scan.df, {"_prev": value})
     last = F.coalesce(F.col("_prev"), F.lit(0))
@@ -46,8 +48,10 @@ def rising_alerts(
         *keys, *dict.fromkeys([ts, *order]), "_ord", "_split", "_hot",
         (F.col(value) > last).alias("_rise"), (F.col(value) < last).alias("_drop"),
     )
-    runs = scan.finish(add_running(scan, flagged, {"_run": ("count", F.when(F.col("_drop"), F.lit(1)))}))
     us = F.unix_micros(F.col(ts))
+    risen = add_running(scan, flagged, {"_risen": ("max", F.when(F.col("_rise"), us))}, exclusive=True)
+    starts_run = F.col("_drop") | (F.col("_rise") & (us - F.col("_risen") >= F.lit(interval_us)))
+    runs = scan.finish(add_running(scan, risen, {"_run": ("count", F.when(starts_run, F.lit(1)))}))
     per_run = runs.groupBy(*keys, "_run").agg(
         F.min(us).alias("_start"),
         F.sort_array(F.collect_list(F.when(F.col("_rise"), us))).alias("_rises"),

@@ -40,3 +40,11 @@ RUNNING_AGE_MIN_MAX_SQL = DEDUPED_EVENTS + """
 SELECT arrival_no, id, age, min(age) OVER w AS min_age, max(age) OVER w AS max_age
 FROM ev WINDOW w AS (ORDER BY arrival_no ROWS UNBOUNDED PRECEDING)
 """
+
+PERSON_STATE_SQL = DEDUPED_EVENTS + """
+SELECT arrival_no, id, name, age, lag(age) OVER w AS previous_age,
+       coalesce(list(age) FILTER (WHERE age IS NOT NULL) OVER w, [])[-5:] AS recent_ages,
+       count(*) OVER (PARTITION BY id, name ORDER BY arrival_no) AS name_events,
+       min(age) OVER w AS min_age, max(age) OVER w AS max_age
+FROM ev WINDOW w AS (PARTITION BY id ORDER BY arrival_no ROWS UNBOUNDED PRECEDING)
+"""

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from streamtables import session
 from streamtables.operators import changelog as cl
+from streamtables.operators.stateful import sql_over
 from streamtables.plans import devices, shop
-from streamtables.sources.tables import if_written, read_table_stream
-from streamtables.streaming import feeds, keyed_totals, revenue, windows_stream
+from streamtables.sources.tables import read_table, read_table_stream
+from streamtables.streaming import feeds, keyed_index, keyed_totals, person_state, revenue, windows_stream
 
 
 def _stable_dir(spark: SparkSession, job: str, base: str) -> str:
@@ -104,25 +105,40 @@ def order_review_detail_stream(spark: SparkSession, base: str, work: str | None
 
 def device_running_index_stream(spark: SparkSession, base: str, cutoff: str = "2026-03-16 00:00:00",
                                 work: str | None = None) -> DataFrame:
-    """Number each device's readings with a streaming job, then change its topology.
+    """Number each device's readings with a streaming job, then change the job.
 
-    Version 1 numbers readings before ``cutoff`` and stops; its keyed state is exported
-    as a table and seeds version 2, which numbers the rest and also keeps the running
-    sum of the numbers.  Rows written by version 1 get that sum from their number.
+    The first version numbers readings before ``cutoff`` and stops.  The second continues from
+    its rows, numbers all others, however late they land, and also keeps the sum of the numbers.
     """
-    from streamtables.streaming import keyed_index
-
-    work = work or session.job_dir(spark, "device_running_index_stream")
-    cut = F.lit(cutoff).cast("timestamp")
-    readings = read_table_stream(spark, base, "device_readings").select("reading_no", "device", "ts")
-    keyed_index.run_version1(spark, readings.where(F.col("ts") < cut), f"{work}/v1/checkpoint", f"{work}/v1/rows")
-    seed = keyed_index.export_counts(spark, f"{work}/v1/checkpoint")
-    seed.write.mode("overwrite").parquet(f"{work}/savepoint")
+    work = work or _stable_dir(spark, "device_running_index_stream", base)
     readings = read_table_stream(spark, base, "device_readings").select("reading_no", "device", "ts")
-    keyed_index.run_version2(spark, readings.where(F.col("ts") >= cut), spark.read.parquet(f"{work}/savepoint"),
-                             f"{work}/v2/checkpoint", f"{work}/v2/rows")
-    v1 = spark.read.schema(keyed_index.V1_SCHEMA).parquet(f"{work}/v1/rows").withColumn(
-        "index_sum", (F.col("running_index") * (F.col("running_index") + 1) / 2).cast("long"))
-    columns = keyed_index.V2_SCHEMA.fieldNames()
-    v2 = if_written(lambda: spark.read.schema(keyed_index.V2_SCHEMA).parquet(f"{work}/v2/rows").select(*columns))
-    return v1.select(*columns) if v2 is None else v1.select(*columns).unionByName(v2)
+    if not keyed_index.has_sums(spark, work):
+        keyed_index.run_numbers(spark, readings.where(F.col("ts") < F.lit(cutoff).cast("timestamp")), work)
+    keyed_index.run_numbers_and_sums(spark, readings, work)
+    return keyed_index.numbered_readings(spark, work)
+
+
+def person_state_stream(spark: SparkSession, base: str, work: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each person event with what is then known of the person: the age before, the latest five
+    ages, how often the name has come, and the least and greatest age."""
+    work = work or _stable_dir(spark, "person_state_stream", base)
+    person_state.run_person_state(spark, read_table_stream(spark, base, "person_events", max_files_per_trigger), work)
+    return person_state.person_states(spark, work)
+
+
+CITY_SPEND_SQL = """
+SELECT u.city, CAST(sum(coalesce(c.priceSum, 0) * c.weight) AS DECIMAL(30,2)) AS net_spend, count(*) AS changes
+FROM order_changes c LEFT JOIN users u ON c.userId = u.userId
+GROUP BY u.city
+"""
+
+
+def city_spend_stream_sql(spark: SparkSession, base: str, query: str = CITY_SPEND_SQL, work: str | None = None) -> DataFrame:
+    """User SQL with grouping over a streaming view of signed order changes and a view of the
+    users (default: net spend by city); each text of a query keeps its own state."""
+    work = work or _stable_dir(spark, "city_spend_stream_sql", base)
+    feeds.run_expand(spark, read_table_stream(spark, base, "order_feed"), work, ("id", "userId", "priceSum"))
+    changes = feeds.changelog_stream(spark, work).where("id IS NOT NULL").withColumn("weight", cl.weight())
+    answer = sql_over(spark, query, order_changes=changes, users=read_table(spark, base, "shop_users"))
+    return feeds.run_totals(spark, answer, f"{work}/query-{hashlib.sha1(query.encode()).hexdigest()[:12]}")

@@ -23,3 +23,15 @@ SELECT device, count(*) AS readings, sum(value::BIGINT) AS total, max(value) AS
        sum(value::BIGINT) / count(*) AS mean_value
 FROM valid GROUP BY device
 """
+
+CITY_SPEND_SQL = """
+WITH f AS (SELECT DISTINCT ON (msg_offset) * FROM order_feed ORDER BY msg_offset),
+c AS (
+  SELECT after AS image, 1 AS w FROM f WHERE op IN ('r', 'c', 'u')
+  UNION ALL SELECT before, -1 FROM f WHERE op IN ('u', 'd')
+)
+SELECT u.city, CAST(sum(coalesce(image.priceSum, 0) * w) AS DECIMAL(30,2)) AS net_spend, count(*) AS changes
+FROM c LEFT JOIN shop_users u ON u.userId = image.userId
+WHERE image IS NOT NULL
+GROUP BY u.city
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from streamtables import session
 from streamtables.operators import changelog as cl
+from streamtables.sources.tables import if_written
 from streamtables.streaming import keyed_merge as km
 from streamtables.streaming.runner import run_available
 
@@ -62,6 +63,25 @@ def changelog_table(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/changelog").drop("batch")
 
 
+def changelog_stream(spark: SparkSession, work: str) -> DataFrame:
+    """The changelog table as a stream: later micro-batches are read as they are added."""
+    return spark.readStream.schema(changelog_table(spark, work).schema).parquet(f"{work}/changelog/batch=*")
+
+
+def run_totals(spark: SparkSession, totals: DataFrame, work: str) -> DataFrame:
+    """Bring a streaming aggregate up to date with all available input and return all its groups."""
+    session.use_rocksdb_state(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/totals/batch={batch_id}")
+
+    run_available(totals.writeStream.outputMode("complete").foreachBatch(write), f"{work}/checkpoint")
+    found = if_written(lambda: spark.read.parquet(f"{work}/totals"))
+    if found is None:
+        return spark.createDataFrame([], totals.schema)
+    return found.where(F.col("batch") == found.agg(F.max("batch")).first()[0]).drop("batch")
+
+
 def run_ranking(spark: SparkSession, feed: DataFrame, work: str, schema: T.StructType, rank_fn,
                 buckets: int = 64) -> None:
     """Merge each micro-batch into the current table, then recompute the ranking over it.

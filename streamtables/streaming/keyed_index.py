@@ -1,99 +1,53 @@
-"""Numbering each device's readings as a stream, and changing the job's topology.
-
-Version 1 keeps one value per device, ``count``, and numbers the device's readings of
-each micro-batch in ``(ts, reading_no)`` order from that count (0 for the first).
-Version 2 also keeps ``index_sum`` (the running sum of those numbers) and emits it.
-Its state is seeded from version 1's exported state (``index_sum`` of the first
-``count`` numbers is ``count * (count - 1) / 2``), so the changed job continues
-numbering without re-reading old input.
+"""Numbering each device's readings in time order as a stream, and changing the job later.
+
+The first version of the job numbers readings.  The second also keeps the running sum of the
+numbers.  It starts from the rows that the first one published, so numbering continues.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-from streamtables import session
-from streamtables.streaming.runner import run_available
-
-session.ship_with_tasks(__name__)
-
-V1_SCHEMA = T.StructType([
-    T.StructField("reading_no", T.LongType()), T.StructField("device", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("running_index", T.LongType()),
-])
-V2_SCHEMA = T.StructType(V1_SCHEMA.fields + [T.StructField("index_sum", T.LongType())])
-
-
-class RunningIndex(StatefulProcessor):
-    """Version 1: the number of earlier readings of the device."""
 
-    with_sum = False
+from streamtables.operators.ordered import running_aggregates
+from streamtables.streaming import keyed_rows
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "count long")
-        self.total = handle.getValueState("index_sum", "index_sum long")
+SCHEMA = "reading_no long, device string, ts timestamp, running_index long, index_sum long"
+ORDER = ["ts", "reading_no"]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        parts = [p for p in rows if len(p)]
-        if not parts:
-            return
-        batch = pd.concat(parts, ignore_index=True).drop_duplicates("reading_no").sort_values(
-            ["ts", "reading_no"], kind="stable")
-        start = self.count.get()[0] if self.count.exists() else 0
-        index = pd.Series(range(start, start + len(batch)), index=batch.index, dtype="int64")
-        self.count.update((start + len(batch),))
-        out = batch[["reading_no", "device", "ts"]].assign(running_index=index)
-        if self.with_sum:
-            before = self.total.get()[0] if self.total.exists() else 0
-            sums = before + index.cumsum()
-            self.total.update((int(sums.iloc[-1]),))
-            out = out.assign(index_sum=sums)
-        yield out
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        count = int(initialState.iloc[0]["count"])
-        self.count.update((count,))
-        self.total.update((count * (count - 1) // 2,))
+def _numbered(rows: DataFrame, before: DataFrame) -> DataFrame:
+    local = running_aggregates(rows, ["device"], ORDER, {"_n": ("count", F.lit(1))}, order_num=F.unix_micros("ts"))
+    start = before.groupBy("device").agg((F.max("running_index") + 1).alias("_start"))
+    index = F.coalesce(F.col("_start"), F.lit(0)) + F.col("_n") - 1
+    return local.join(start, "device", "left").select("reading_no", "device", "ts", index.cast("long").alias("running_index"))
 
-    def close(self) -> None:
-        pass
 
+def _index_sum():
+    return (F.col("running_index") * (F.col("running_index") + 1) / 2).cast("long").alias("index_sum")
 
-class RunningIndexSum(RunningIndex):
-    """Version 2: the number and the running sum of numbers."""
 
-    with_sum = True
+def _summed(rows: DataFrame, before: DataFrame) -> DataFrame:
+    return _numbered(rows, before).select("*", _index_sum())
 
 
-def _sink(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-    return write
+def run_numbers(spark: SparkSession, readings: DataFrame, work: str) -> None:
+    """First version: publish ``running_index`` for all available readings."""
+    keyed_rows.run_keyed_rows(spark, readings, work, SCHEMA, "device", "reading_no", ORDER, _numbered, job=1)
 
 
-def run_version1(spark: SparkSession, readings: DataFrame, checkpoint: str, target: str) -> None:
-    session.prepare(spark)
-    session.use_rocksdb_state(spark)
-    numbered = readings.dropDuplicates(["reading_no"]).groupBy("device").transformWithStateInPandas(
-        RunningIndex(), V1_SCHEMA, "Append", "None")
-    run_available(numbered.writeStream.outputMode("append").foreachBatch(_sink(target)), checkpoint)
+def run_numbers_and_sums(spark: SparkSession, readings: DataFrame, work: str) -> None:
+    """Second version: continue from the first one's rows and publish ``index_sum`` as well."""
+    keyed_rows.run_keyed_rows(spark, readings, work, SCHEMA, "device", "reading_no", ORDER, _summed, job=2)
 
 
-def export_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Version 1's state as a table ``(device, count)``."""
-    state = spark.read.format("statestore").option("stateVarName", "count").load(checkpoint)
-    return state.select(F.col("key.device").alias("device"), F.col("value.count").alias("count"))
+def has_sums(spark: SparkSession, work: str) -> bool:
+    """Whether the second version has taken over."""
+    return not keyed_rows.published_rows(spark, work, SCHEMA).where("job = 2").isEmpty()
 
 
-def run_version2(spark: SparkSession, readings: DataFrame, seed: DataFrame, checkpoint: str, target: str) -> None:
-    session.prepare(spark)
-    session.use_rocksdb_state(spark)
-    numbered = readings.dropDuplicates(["reading_no"]).groupBy("device").transformWithStateInPandas(
-        RunningIndexSum(), V2_SCHEMA, "Append", "None", initialState=seed.groupBy("device"))
-    run_available(numbered.writeStream.outputMode("append").foreachBatch(_sink(target)), checkpoint)
+def numbered_readings(spark: SparkSession, work: str) -> DataFrame:
+    """Every reading with its number and the sum of numbers, which follows from the number
+    where only the first version has published it."""
+    rows = keyed_rows.latest_rows(keyed_rows.published_rows(spark, work, SCHEMA), "reading_no")
+    return rows.select("reading_no", "device", "ts", "running_index", F.coalesce("index_sum", _index_sum()).alias("index_sum"))
