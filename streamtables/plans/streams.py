@@ -18,7 +18,7 @@ from streamtables.operators import changelog as cl
 from streamtables.operators.stateful import sql_over
 from streamtables.plans import devices, shop
 from streamtables.sources.tables import read_table, read_table_stream
-from streamtables.streaming import feeds, keyed_index, keyed_totals, person_state, revenue, windows_stream
+from streamtables.streaming import feeds, ingest, keyed_index, keyed_totals, person_state, revenue, windows_stream
 
 
 def _stable_dir(spark: SparkSession, job: str, base: str) -> str:
@@ -64,6 +64,20 @@ def minute_revenue_live(spark: SparkSession, base: str, work: str | None = None)
     return revenue.live_revenue_table(spark, f"{work}/windows")
 
 
+def index_minute_revenue(spark: SparkSession, base: str, work: str) -> DataFrame:
+    """Streaming running total of signed spend per one-minute window of creation time, indexed
+    as one search document per window.  Further calls with the same ``work`` continue."""
+    feed = read_table_stream(spark, base, "order_feed")
+    revenue.run_live_revenue(spark, feed, f"{work}/checkpoint", f"{work}/windows", f"{work}/search_index", time="timestamps")
+    return revenue.indexed_documents(spark, f"{work}/search_index")
+
+
+def ingest_demo_people(spark: SparkSession, base: str, work: str, run: int) -> DataFrame:
+    """Ingest the demo lines that landed since the last run; returns the people of all runs."""
+    ingest.run_demo_ingest(spark, read_table_stream(spark, base, "demo_lines"), work, run)
+    return ingest.ingested_people(spark, work)
+
+
 def top_regions_by_spend_stream(spark: SparkSession, base: str, work: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep current orders from the feed and rank regions by spend again after each micro-batch."""

@@ -52,9 +52,14 @@ def write_topic(messages: DataFrame, topic: str, options: Mapping[str, str] | No
         raise
 
 
+def document_id(id_cols: Sequence[str]) -> Column:
+    """The id of a search document, which depends on the values of ``id_cols`` alone."""
+    return F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in id_cols]), 256)
+
+
 def search_documents(df: DataFrame, index: str, id_cols: Sequence[str], doc_cols: Sequence[str]) -> DataFrame:
     """Bulk-index lines: an action line with a deterministic ``_id`` and the document line."""
-    doc_id = F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in id_cols]), 256)
+    doc_id = document_id(id_cols)
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), doc_id.alias("_id")).alias("index")))
     document = F.to_json(F.struct(*[F.col(c) for c in doc_cols]))
     return df.select(doc_id.alias("doc_id"), F.concat_ws("\n", action, document).alias("bulk"))

@@ -5,10 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from streamtables.operators import changelog as cl
-from streamtables.plans import demo_sql, devices, shop_sql
+from streamtables.plans import demo_sql, devices, shop_sql, streams
 from streamtables.plans.devices import valid_readings
 from streamtables.sources.tables import read_table, read_table_stream
-from streamtables.streaming import feeds, ingest, windows_stream
+from streamtables.streaming import feeds, windows_stream
 from streamtables.operators import topk
 from tests.oracle import assert_same, duckdb_rows
 
@@ -56,7 +56,7 @@ def test_demo_ingest_runs_pick_up_new_files(spark, data_root, tmp_path):
     lines = read_table(spark, base, "demo_lines")
     landing = tmp_path / "landing"
     work = str(tmp_path / "ingest")
-    cuts = [(None, 500), (500, None)]
+    cuts = [(None, 500), (400, None)]
     for i, (lo, hi) in enumerate(cuts):
         part = lines
         if lo is not None:
@@ -64,5 +64,6 @@ def test_demo_ingest_runs_pick_up_new_files(spark, data_root, tmp_path):
         if hi is not None:
             part = part.where(F.col("line_no") < hi)
         part.write.parquet(str(landing / f"demo_lines-{i}.parquet"))
-        ingest.run_demo_ingest(spark, read_table_stream(spark, str(landing), "demo_lines"), work)
-    assert_same(ingest.ingested_people(spark, work), base, demo_sql.DEMO_JSON_INGEST_SQL)
+        people = streams.ingest_demo_people(spark, str(landing), work, run=i)
+    assert_same(people.drop("run"), base, demo_sql.DEMO_JSON_INGEST_SQL)
+    assert people.where((F.col("line_no") >= 500) != (F.col("run") == 1)).isEmpty()

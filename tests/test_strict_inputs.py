@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtables.functions.parsing import int32_reason, whole_json
-from streamtables.plans import demo, streams, streams_sql
+from streamtables.plans import demo, shop_sql, streams, streams_sql
 from streamtables.sources.tables import if_written, read_table, read_table_stream
-from streamtables.streaming import keyed_merge
+from streamtables.streaming import keyed_merge, revenue
 from tests.oracle import assert_same
 
 
@@ -31,20 +31,27 @@ def test_delimited_exports_return_whole_lines(spark, tmp_path):
     assert got == ['7,"An\nna",F,x,1700000000000']
 
 
-def test_late_files_correct_the_live_revenue(spark, data_root, tmp_path):
+@pytest.mark.parametrize("job", ["commit time", "creation time"])
+def test_late_files_correct_the_live_revenue(spark, data_root, tmp_path, job):
     base, landing, work = f"{data_root}/sf0.001", tmp_path / "landing", str(tmp_path / "work")
+
+    def run():
+        if job == "creation time":
+            return streams.index_minute_revenue(spark, str(landing), work).drop("doc_id")
+        return streams.minute_revenue_live(spark, str(landing), work=work)
+
     feed = read_table(spark, base, "order_feed")
     middle = feed.approxQuantile("source_ts_ms", [0.5], 0.01)[0]
     feed.where(F.col("source_ts_ms") > middle).write.parquet(str(landing / "order_feed-0.parquet"))
-    streams.minute_revenue_live(spark, str(landing), work=work)
+    run()
     # The earlier half lands second, with some messages of the first run once more.
     late = feed.where((F.col("source_ts_ms") <= middle) | (F.col("msg_offset") % 50 == 0))
     late.write.parquet(str(landing / "order_feed-1.parquet"))
-    got = streams.minute_revenue_live(spark, str(landing), work=work)
-    assert_same(got, base, streams_sql.MINUTE_REVENUE_LIVE_SQL)
-    # One search document for each window, whose last version has the final total.
-    indexed = spark.read.text(f"{work}/search_index/*").count()
-    assert indexed >= got.count()
+    got = run()
+    assert_same(got, base, shop_sql.MINUTE_REVENUE_TOTAL_SQL if job == "creation time" else streams_sql.MINUTE_REVENUE_LIVE_SQL)
+    # One search document for each window, with its final total.
+    indexed = revenue.indexed_documents(spark, f"{work}/search_index").drop("doc_id")
+    assert sorted(indexed.collect()) == sorted(got.collect())
 
 
 def test_a_stream_reads_its_own_table_only(spark, tmp_path):
