@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamtables import session
 from streamtables.operators import changelog as cl
 from streamtables.operators import joins, topk, windows
 from streamtables.operators.ordered import previous_values
@@ -80,6 +81,14 @@ def order_change_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_consistency_check(spark: SparkSession, base: str) -> DataFrame:
+    """Write the inconsistent messages of the order feed to an audit table and return them."""
+    audit = session.job_dir(spark, "feed_consistency_audit")
+    found = inconsistent_messages(spark, base)
+    found.write.mode("append").parquet(audit)
+    return spark.read.schema(found.schema).parquet(audit)
+
+
+def inconsistent_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages whose images do not follow from the same id's earlier messages.
 
     The previous image is the after image of the id's preceding message (by log

@@ -21,19 +21,13 @@ from streamtables.sources.tables import read_table, read_table_stream
 from streamtables.streaming import feeds, ingest, keyed_index, keyed_totals, person_state, revenue, windows_stream
 
 
-def _stable_dir(spark: SparkSession, job: str, base: str) -> str:
-    """A job folder that stays the same for the same input, so later runs resume from it."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return session.job_dir(spark, f"{job}/{tag}", fresh=False)
-
-
 def incremental_device_totals(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per-device count, sum and latest time of valid readings, maintained incrementally.
 
     Every call is one run: it reads only reading files not yet processed, continues
     from the checkpointed state and returns the totals after the run.
     """
-    work = work or _stable_dir(spark, "incremental_device_totals", base)
+    work = work or session.stable_dir(spark, "incremental_device_totals", base)
     stream = read_table_stream(spark, base, "device_readings")
     keyed_totals.run_device_totals(spark, stream, f"{work}/checkpoint", f"{work}/totals")
     return keyed_totals.device_totals_table(spark, f"{work}/totals").select("device", "readings", "total", "last_ts")
@@ -58,7 +52,7 @@ def carry_state_upgrade(spark: SparkSession, base: str, cutoff: str = "2026-03-1
 
 def minute_revenue_live(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Streaming running total of signed spend per one-minute window of commit time."""
-    work = work or _stable_dir(spark, "minute_revenue_live", base)
+    work = work or session.stable_dir(spark, "minute_revenue_live", base)
     feed = read_table_stream(spark, base, "order_feed")
     revenue.run_live_revenue(spark, feed, f"{work}/checkpoint", f"{work}/windows", index=f"{work}/search_index")
     return revenue.live_revenue_table(spark, f"{work}/windows")
@@ -81,7 +75,7 @@ def ingest_demo_people(spark: SparkSession, base: str, work: str, run: int) -> D
 def top_regions_by_spend_stream(spark: SparkSession, base: str, work: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep current orders from the feed and rank regions by spend again after each micro-batch."""
-    work = work or _stable_dir(spark, "top_regions_by_spend_stream", base)
+    work = work or session.stable_dir(spark, "top_regions_by_spend_stream", base)
     feed = read_table_stream(spark, base, "order_feed", max_files_per_trigger)
     schema = T.StructType([feed.schema["after"].dataType[f] for f in cl.ORDER_FIELDS])
     feeds.run_ranking(spark, feed, work, schema, shop.rank_regions)
@@ -91,7 +85,7 @@ def top_regions_by_spend_stream(spark: SparkSession, base: str, work: str | None
 def device_hourly_stats_stream(spark: SparkSession, base: str, work: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly statistics per device, published as the watermark passes and corrected by late readings."""
-    work = work or _stable_dir(spark, "device_hourly_stats_stream", base)
+    work = work or session.stable_dir(spark, "device_hourly_stats_stream", base)
     readings = devices.valid_readings(read_table_stream(spark, base, "device_readings", max_files_per_trigger))
     windows_stream.run_hourly_stats(spark, readings, work)
     return windows_stream.hourly_stats(spark, work)
@@ -107,7 +101,7 @@ def order_review_detail_stream(spark: SparkSession, base: str, work: str | None
     from streamtables.sources import catalog
     from streamtables.streaming import detail_join
 
-    work = work or _stable_dir(spark, "order_review_detail_stream", base)
+    work = work or session.stable_dir(spark, "order_review_detail_stream", base)
     catalog.ensure_database(spark, "shop", session.job_dir(spark, "catalog/shop.db", fresh=False))
     table = f"shop.order_review_detail_{hashlib.sha1(work.encode()).hexdigest()[:8]}"
     detail_join.declare_detail_table(spark, table, f"{work}/detail_table")
@@ -124,7 +118,7 @@ def device_running_index_stream(spark: SparkSession, base: str, cutoff: str = "2
     The first version numbers readings before ``cutoff`` and stops.  The second continues from
     its rows, numbers all others, however late they land, and also keeps the sum of the numbers.
     """
-    work = work or _stable_dir(spark, "device_running_index_stream", base)
+    work = work or session.stable_dir(spark, "device_running_index_stream", base)
     readings = read_table_stream(spark, base, "device_readings").select("reading_no", "device", "ts")
     if not keyed_index.has_sums(spark, work):
         keyed_index.run_numbers(spark, readings.where(F.col("ts") < F.lit(cutoff).cast("timestamp")), work)
@@ -136,7 +130,7 @@ def person_state_stream(spark: SparkSession, base: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Each person event with what is then known of the person: the age before, the latest five
     ages, how often the name has come, and the least and greatest age."""
-    work = work or _stable_dir(spark, "person_state_stream", base)
+    work = work or session.stable_dir(spark, "person_state_stream", base)
     person_state.run_person_state(spark, read_table_stream(spark, base, "person_events", max_files_per_trigger), work)
     return person_state.person_states(spark, work)
 
@@ -151,7 +145,7 @@ GROUP BY u.city
 def city_spend_stream_sql(spark: SparkSession, base: str, query: str = CITY_SPEND_SQL, work: str | None = None) -> DataFrame:
     """User SQL with grouping over a streaming view of signed order changes and a view of the
     users (default: net spend by city); each text of a query keeps its own state."""
-    work = work or _stable_dir(spark, "city_spend_stream_sql", base)
+    work = work or session.stable_dir(spark, "city_spend_stream_sql", base)
     feeds.run_expand(spark, read_table_stream(spark, base, "order_feed"), work, ("id", "userId", "priceSum"))
     changes = feeds.changelog_stream(spark, work).where("id IS NOT NULL").withColumn("weight", cl.weight())
     answer = sql_over(spark, query, order_changes=changes, users=read_table(spark, base, "shop_users"))

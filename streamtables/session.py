@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -64,6 +65,12 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return path
 
 
+def stable_dir(spark: SparkSession, job: str, base: str) -> str:
+    """A job folder that stays the same for the same input, so later runs continue from it."""
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, f"{job}/{tag}", fresh=False)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's classes and functions to Python workers by value.
 
