@@ -18,7 +18,7 @@ from streamtables.operators import changelog as cl
 from streamtables.operators.stateful import sql_over
 from streamtables.plans import devices, shop
 from streamtables.sources.tables import read_table, read_table_stream
-from streamtables.streaming import feeds, ingest, keyed_index, keyed_totals, person_state, revenue, windows_stream
+from streamtables.streaming import detail_changes, feeds, ingest, keyed_index, keyed_totals, person_state, revenue, windows_stream
 
 
 def incremental_device_totals(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -111,6 +111,15 @@ def order_review_detail_stream(spark: SparkSession, base: str, work: str | None
     return detail_join.published_detail(spark, job.topic)
 
 
+def order_review_detail_stream_changes(spark: SparkSession, base: str, work: str | None = None,
+                                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every message that adds or retracts a joined order-review row, in commit order."""
+    work = work or session.stable_dir(spark, "order_review_detail_stream_changes", base)
+    orders, reviews = (read_table_stream(spark, base, name, max_files_per_trigger) for name in ("order_feed", "review_feed"))
+    detail_changes.run_detail_changes(spark, orders, reviews, work)
+    return detail_changes.published_changes(spark, work)
+
+
 def device_running_index_stream(spark: SparkSession, base: str, cutoff: str = "2026-03-16 00:00:00",
                                 work: str | None = None) -> DataFrame:
     """Number each device's readings with a streaming job, then change the job.

@@ -45,17 +45,17 @@ ENVELOPE = T.StructType([
 ])
 
 
-def tagged_union(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Both feeds as one stream of envelopes with a ``side`` tag."""
+def tagged_union(orders: DataFrame, reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Both feeds as one stream of envelopes with a ``side`` tag and the message columns ``keep``."""
     def shape(df: DataFrame, side: str) -> DataFrame:
         mine, other = ("order", "review") if side == "orders" else ("review", "order")
         other_schema = cl.REVIEW_SCHEMA if side == "orders" else cl.ORDER_SCHEMA
         return df.select(
-            F.lit(side).alias("side"), "msg_offset", "op", "source_pos",
+            F.lit(side).alias("side"), "msg_offset", "op", "source_pos", *keep,
             F.col("before").alias(f"{mine}_before"), F.col("after").alias(f"{mine}_after"),
             F.lit(None).cast(other_schema).alias(f"{other}_before"),
             F.lit(None).cast(other_schema).alias(f"{other}_after"),
-        ).select(*ENVELOPE.fieldNames())
+        ).select(*ENVELOPE.fieldNames(), *keep)
     return shape(orders, "orders").unionByName(shape(reviews, "reviews"))
 
 
