@@ -211,11 +211,3 @@ def sql_over(spark, query: str, **views: DataFrame) -> DataFrame:
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return spark.sql(query)
-
-
-def iter_sorted(rows: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    """All of a key's rows of one call, sorted (a helper for processors)."""
-    parts = [p for p in rows if len(p)]
-    if not parts:
-        return pd.DataFrame()
-    return pd.concat(parts, ignore_index=True).sort_values(list(order), kind="stable")

@@ -33,9 +33,3 @@ def read_int_lines(spark: SparkSession, path: str, streaming: bool = False) -> D
     lines = (spark.readStream if streaming else spark.read).text(path)
     return lines.select(F.col("value").alias("line"), int32_value(F.col("value")).alias("value"),
                         int32_reason(F.col("value")).alias("reason"))
-
-
-def table_from_rows(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
-    """A small table from literal rows with a declared schema."""
-    session.prepare(spark)
-    return spark.createDataFrame(rows, schema)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtables.functions.parsing import int32_reason, whole_json
+from streamtables.functions.text import to_millis_precision
 from streamtables.plans import demo, shop_sql, streams, streams_sql
 from streamtables.sources.tables import if_written, read_table, read_table_stream
 from streamtables.streaming import keyed_merge, revenue
@@ -73,3 +74,8 @@ def test_a_table_that_fails_to_open_is_not_empty(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.read), "parquet", refused)
     with pytest.raises(PermissionError):
         keyed_merge.read_state(spark, str(tmp_path / "none"), schema)
+
+
+def test_times_are_cut_to_milliseconds(spark):
+    ts = F.timestamp_micros(F.lit(1_700_000_000_123_999))
+    assert spark.range(1).select(F.unix_micros(to_millis_precision(ts))).first()[0] == 1_700_000_000_123_000
