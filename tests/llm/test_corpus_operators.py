@@ -266,3 +266,14 @@ def test_near_lines_against_all_pairs(spark, empty):
     assert fuzzy_lines.drop_near_lines(empty).count() == 0
     kept = spark.createDataFrame([("a\nb\nc", [1])], "text string, dropped array<int>").select(fuzzy_lines.without_lines(F.col("text"), F.col("dropped"))).first()[0]
     assert kept == "a\nc"
+
+
+def test_near_lines_that_share_a_pattern_with_many_others(spark):
+    # Made-up notices: one long pattern, a filling of their own, and for each a copy with a small change.
+    pattern = _prose(77, 60)[:240]
+    fillings = ["".join(random.Random(k).choices("bcdfghjklmnpqrstvwxz", k=44)) for k in range(600)]
+    lines = [f"{pattern} {x}" for x in fillings] + [f"{pattern} {x[:-2]}aa" for x in fillings]
+    random.Random(3).shuffle(lines)
+    found = fuzzy_lines.drop_near_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string").repartition(8))
+    # Only the copies go, as lines with fillings of their own are not similar enough.
+    assert 0.99 * len(fillings) <= found.agg(F.sum("n_dropped")).first()[0] <= len(fillings)
