@@ -6,9 +6,10 @@ from functools import cache
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtables.llm import tables
 from streamtables.llm.arrow import add_columns
 
 UNKNOWN = "und"
@@ -21,18 +22,19 @@ def _plain(text: str) -> bytes:
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = 64, dictionary_bytes: int = 64 << 10) -> dict[str, bytes]:
     """A raw-content dictionary for each language, from a bounded sample of labelled texts.
 
-    The sample is about ``texts_per_language`` whole texts of each language, chosen by a hash
-    of the text, of which the first ``dictionary_bytes`` bytes are kept.  Rows without text
-    or label teach nothing; a language with fewer texts gives all of them.  The languages stand
-    in the order of their number of texts, so that the most frequent one wins a tie.
+    The sample is the ``texts_per_language`` different texts of each language with the smallest
+    hashes, of which the first ``dictionary_bytes`` bytes are kept.  Rows without text or label
+    teach nothing; a language with fewer texts gives all of them.  The languages stand in the
+    order of their number of different texts, so that the most frequent one wins a tie.
     """
-    known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    part = F.lit(0.0)
-    for name, n in counts.items():
-        part = F.when(F.col("lang") == name, F.lit(texts_per_language / n)).otherwise(part)
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    sample = known.filter(place < part).orderBy(F.xxhash64("text"), "text").collect()
+    known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna().withColumn("place", F.xxhash64("text"))
+    places = tables.store(known.select("lang", "place").distinct(), "labelled-texts")
+    counts = {r["lang"]: r["count"] for r in places.groupBy("lang").count().collect()}
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = places.withColumn("turn", turn).filter(F.col("turn") <= texts_per_language).select("lang", "place")
+    # The beginning is enough, as no more than this is kept; copies count once.
+    taught = known.join(F.broadcast(chosen), ["lang", "place"]).select("lang", "place", F.substring("text", 1, dictionary_bytes).alias("text"))
+    sample = taught.groupBy("lang", "place").agg(F.min("text").alias("text")).orderBy("place", "lang").collect()
     out: dict[str, bytes] = {}
     for r in sample:
         held = out.get(r["lang"], b"")

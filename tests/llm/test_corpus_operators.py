@@ -277,3 +277,9 @@ def test_near_lines_that_share_a_pattern_with_many_others(spark):
     found = fuzzy_lines.drop_near_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string").repartition(8))
     # Only the copies go, as lines with fillings of their own are not similar enough.
     assert 0.99 * len(fillings) <= found.agg(F.sum("n_dropped")).first()[0] <= len(fillings)
+
+
+def test_a_language_of_few_texts_with_many_copies_is_learned(spark):
+    rows = [(f"{lang} text {k % n}", lang) for lang, n in (("aa", 1), ("bb", 2), ("cc", 3), ("dd", 900)) for k in range(900)]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=5)
+    assert {name: len(content.splitlines()) for name, content in learned.items()} == {"dd": 5, "cc": 3, "bb": 2, "aa": 1}
