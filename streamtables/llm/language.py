@@ -13,6 +13,9 @@ from streamtables.llm import tables
 from streamtables.llm.arrow import add_columns
 
 UNKNOWN = "und"
+#: A text is compressed in pieces of this size.  A dictionary helps most at the beginning, so
+#: each piece starts from it anew and the margin does not shrink with the length of the text.
+_PIECE_BYTES = 8 << 10
 
 
 def _plain(text: str) -> bytes:
@@ -58,8 +61,9 @@ def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...], leve
     if not dictionaries or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     # A text that hardly shrinks is stored as it is, whatever the dictionary; the blanks prevent that.
-    body = b" " * 32 + _plain(text)
-    sizes = sorted((len(c.compress(body)), place, name) for place, (name, c) in enumerate(_compressors(dictionaries, level)))
+    body = _plain(text)
+    pieces = [b" " * 32 + body[at : at + _PIECE_BYTES] for at in range(0, len(body), _PIECE_BYTES)]
+    sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), place, name) for place, (name, c) in enumerate(_compressors(dictionaries, level)))
     margin = 1.0 if len(sizes) == 1 else (sizes[1][0] - sizes[0][0]) / sizes[1][0]
     return sizes[0][2], margin
 

@@ -283,3 +283,16 @@ def test_a_language_of_few_texts_with_many_copies_is_learned(spark):
     rows = [(f"{lang} text {k % n}", lang) for lang, n in (("aa", 1), ("bb", 2), ("cc", 3), ("dd", 900)) for k in range(900)]
     learned = language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=5)
     assert {name: len(content.splitlines()) for name, content in learned.items()} == {"dd": 5, "cc": 3, "bb": 2, "aa": 1}
+
+
+def test_the_language_of_a_long_text_is_as_certain_as_that_of_its_parts():
+    def say(ends, seed, n):
+        pick = random.Random(seed)
+        return " ".join(pick.choice(ends) + pick.choice(ends) for _ in range(n))
+
+    # Two made-up languages with words of their own.
+    ends = {"aa": ["bor", "tak", "luma", "ven"], "bb": ["xi", "shon", "qua", "zhee"]}
+    learned = tuple((lang, say(e, 1, 2000).encode()) for lang, e in ends.items())
+    for lang, e in ends.items():
+        short, long = (language.classify(say(e, 2, n), learned) for n in (1000, 400_000))
+        assert short[0] == long[0] == lang and long[1] > 0.5 * short[1] > 0.002
