@@ -43,6 +43,8 @@ TEMPLATES = {
 }
 #: Templates that stand for the same licence.
 SAME = {"gpl-notice": "gpl"}
+#: Words that tell a template from the statements of other licences, which may share all the rest.
+TELLING = {"gpl": "GNU General Public", "gpl-notice": "GNU General Public", "cc-by-nc": "NonCommercial"}
 
 
 @dataclass
@@ -128,16 +130,30 @@ class Scanner:
     codes: np.ndarray
     automaton: Automaton
     min_match: int
+    #: First and last word, plus one, of the telling words in a template that has some.
+    telling: dict[int, tuple[int, int]]
 
     @classmethod
-    def of(cls, phrases: Mapping[str, str], templates: Mapping[str, str], same: Mapping[str, str], min_match: int) -> Scanner:
+    def of(cls, phrases: Mapping[str, str], templates: Mapping[str, str], same: Mapping[str, str], min_match: int, telling: Mapping[str, str]) -> Scanner:
         texts = [*phrases, *templates.values()]
         names = [*phrases.values(), *(same.get(n, n) for n in templates)]
-        found = []
-        for t in texts:
-            found.append(np.concatenate([b.codes for b in words.blocks(pa.array([t]), words.ALPHANUMERIC)]))
+        coded = lambda t: np.concatenate([b.codes for b in words.blocks(pa.array([t]), words.ALPHANUMERIC)])
+        found = [coded(t) for t in texts]
+        told = {}
+        for number, name in enumerate(templates, len(phrases)):
+            if name in telling:
+                want, have = coded(telling[name]).tolist(), found[number].tolist()
+                start = next((k for k in range(len(have)) if have[k : k + len(want)] == want), None)
+                if start is None:
+                    raise ValueError(f"template {name!r} does not hold its telling words {telling[name]!r}")
+                told[number] = (start, start + len(want))
         codes = np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
-        return cls(names, [len(x) for x in found], len(phrases), codes, Automaton.of(np.searchsorted(codes, x).tolist() for x in found), min_match)
+        return cls(names, [len(x) for x in found], len(phrases), codes, Automaton.of(np.searchsorted(codes, x).tolist() for x in found), min_match, told)
+
+    def tells(self, number: int, matches: list[tuple[int, int]]) -> bool:
+        """Whether a match holds the telling words of the template, if it has some."""
+        first, last = self.telling.get(number, (0, 0))
+        return first == last or any(start <= first and last <= end for start, end in matches)
 
     def shortest(self) -> int:
         return min([self.min_match, *self.sizes[: self.phrases]])
@@ -193,7 +209,7 @@ def _scan(text: pa.Array, scanner: Scanner, min_cover: float) -> list[pa.Array]:
                     held[1].setdefault(number, []).extend(spans)
         for row in range(block.n_rows):
             phrases, matches = found.get(row, ((), {}))
-            covers = {n: min(1.0, _chained(m) / scanner.sizes[n]) for n, m in matches.items()}
+            covers = {n: min(1.0, _chained(m) / scanner.sizes[n]) for n, m in matches.items() if scanner.tells(n, m)}
             base = {scanner.names[n] for n, _ in phrases}
             places = [start for _, start in phrases]
             labels = base | {scanner.names[n] for n, c in covers.items() if c >= min_cover}
@@ -207,7 +223,7 @@ def _scan(text: pa.Array, scanner: Scanner, min_cover: float) -> list[pa.Array]:
 
 def find_licenses(
     docs: DataFrame, text: str = "text", phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,
-    same: Mapping[str, str] = SAME, min_match: int = 5, min_cover: float = 0.5,
+    same: Mapping[str, str] = SAME, min_match: int = 5, min_cover: float = 0.5, telling: Mapping[str, str] = TELLING,
 ) -> DataFrame:
     """Find licence statements and larger parts of licence texts in every document.
 
@@ -215,7 +231,8 @@ def find_licenses(
     arguments, not of the corpus.  Each text is streamed through it for the longest match
     ending at every word.  Whole phrases give ``phrase_labels``.  Matches of ``min_match``
     words or more are chained in template order, and a template covered to ``min_cover``
-    gives its label too.
+    gives its label too.  A template named in ``telling`` counts only if a match holds these
+    words: "This work is licensed under the" opens the statements of many licences.
 
     Adds ``n_words``, ``n_phrases``, ``first_word`` and ``last_word`` (smallest and largest
     first word of a phrase, null without one), ``phrase_labels``, ``labels`` and ``score``
@@ -223,6 +240,6 @@ def find_licenses(
     the same name.  Null and empty texts have no words and no labels.
     """
     at = docs.columns.index(text)
-    sent = docs.sparkSession.sparkContext.broadcast(Scanner.of(phrases, templates, same, min_match))
+    sent = docs.sparkSession.sparkContext.broadcast(Scanner.of(phrases, templates, same, min_match, telling))
     schema = "n_words long, n_phrases long, first_word long, last_word long, phrase_labels array<string>, labels array<string>, score double"
     return add_columns(docs, schema, lambda batch: _scan(batch.column(at), sent.value, min_cover))

@@ -296,3 +296,13 @@ def test_the_language_of_a_long_text_is_as_certain_as_that_of_its_parts():
     for lang, e in ends.items():
         short, long = (language.classify(say(e, 2, n), learned) for n in (1000, 400_000))
         assert short[0] == long[0] == lang and long[1] > 0.5 * short[1] > 0.002
+
+
+def test_an_opening_that_licences_share_gives_no_label(spark):
+    rest = {
+        "CC BY 4.0": [], "the Apache License, Version 2.0": ["apache-2"], "the GNU Lesser General Public License": [],
+        "a Creative Commons Attribution 4.0 International License": [], "the GNU General Public License": ["gpl"],
+        "a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+    }
+    found = licenses.find_licenses(spark.createDataFrame([(x, f"This work is licensed under {x}.") for x in rest], "rest string, text string"))
+    assert {r["rest"]: r["labels"] for r in found.collect()} == rest
