@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.llm import (
-    chat, decontamination, fuzzy_lines, hosts, language, licenses, mixing, repeats, sharding, simhash, tables,
+    chat, decontamination, fuzzy_lines, hosts, language, licenses, mixing, repeats, search, sharding, simhash, sketches, tables,
 )
 from streamtables.sources.tables import read_table
 
@@ -130,3 +130,15 @@ def near_copy_components(spark: SparkSession, base: str) -> DataFrame:
     marked = tables.store(simhash.add_fingerprint(docs, shingle=3).select("doc_id", "simhash"), "document-fingerprints")
     found = simhash.near_copies(marked, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 best documents for the text of each benchmark item, to review what comes close to it."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    index = tables.store(search.index_documents(docs), "search-index")
+    return search.search(index, read_table(spark, base, "benchmark").select("item_id", "text"), k=50)
+
+
+def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that share 80 % of their four-word shingles, and the one kept of each group."""
+    return sketches.near_duplicates(read_table(spark, base, "documents").select("doc_id", "text"), shingle=4, percent=80)
