@@ -1,158 +1,78 @@
-"""The order/review detail join over two change feeds, maintained incrementally.
-
-Both feeds are read as one stream (tagged by side).  For every micro-batch:
-
-1. per side, each touched id's latest message becomes a signed change of that id's
-   current row: ``-old`` (if it had a live row) and ``+new`` (unless deleted);
-   messages older than the stored row, and redeliveries, change nothing;
-2. the join's change is ``dOrders JOIN reviews_before + orders_after JOIN dReviews``
-   (an inner join is bilinear in signed rows), netted per distinct detail row;
-3. the netted changes are published as changelog-json messages keyed by order id
-   (retractions ``-D`` first, then ``+I``, each repeated by its multiplicity) and
-   inserted by position into the declared detail table;
-4. both sides' tables are merged (see ``keyed_merge``).
-
-Everything a batch writes is first staged under the batch's id and marked complete;
-a replayed batch re-publishes the staged copy, so a restart never loses or
-duplicates output.  Joined rows of two versions that never coexisted are netted
-away before they are published.
+"""The order/review detail join over two change feeds, as a join of two streams.
+
+Each feed becomes a stream of signed changes of its current rows (``signed_rows``).  Spark's
+stream-stream join keeps both sides in its state store, matches each new change with all
+changes of the other side so far, and multiplies the weights: summed up, that is the join of the
+current rows.  A micro-batch so reads its own messages and the state of their keys, not the
+tables, and it does not matter in which order messages land.
+
+The changes of a micro-batch are netted per distinct row and published as changelog-json
+messages keyed by order id (retractions ``-D`` first, then ``+I``, each repeated by its
+multiplicity), and inserted by position into the declared detail table.  All that a micro-batch
+writes goes to folders named by its id, so a replay replaces it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtables import session
 from streamtables.operators import changelog as cl
 from streamtables.operators.joins import DETAIL_FIELDS, changelog_join
-from streamtables.streaming import keyed_merge as km
-from streamtables.streaming.runner import run_available
 from streamtables.sources.tables import if_written
+from streamtables.streaming.runner import run_available
+from streamtables.streaming.signed_rows import signed_rows
 
-MAX_WRITE_TASKS = 1024
-SIDES = {"orders": cl.ORDER_SCHEMA, "reviews": cl.REVIEW_SCHEMA}
 DETAIL_TYPES = {f.name: f.dataType for f in cl.ORDER_SCHEMA.fields}
 DETAIL_TYPES.update({f.name: f.dataType for f in cl.REVIEW_SCHEMA.fields})
 DETAIL_TYPES["evaluate"] = T.StringType()
 DETAIL_SCHEMA = T.StructType([T.StructField(f, DETAIL_TYPES[f]) for f in DETAIL_FIELDS])
 
-ENVELOPE = T.StructType([
-    T.StructField("side", T.StringType()), T.StructField("msg_offset", T.LongType()),
-    T.StructField("op", T.StringType()), T.StructField("source_pos", T.LongType()),
-    T.StructField("order_before", cl.ORDER_SCHEMA), T.StructField("order_after", cl.ORDER_SCHEMA),
-    T.StructField("review_before", cl.REVIEW_SCHEMA), T.StructField("review_after", cl.REVIEW_SCHEMA),
-])
-
-
-def tagged_union(orders: DataFrame, reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Both feeds as one stream of envelopes with a ``side`` tag and the message columns ``keep``."""
-    def shape(df: DataFrame, side: str) -> DataFrame:
-        mine, other = ("order", "review") if side == "orders" else ("review", "order")
-        other_schema = cl.REVIEW_SCHEMA if side == "orders" else cl.ORDER_SCHEMA
-        return df.select(
-            F.lit(side).alias("side"), "msg_offset", "op", "source_pos", *keep,
-            F.col("before").alias(f"{mine}_before"), F.col("after").alias(f"{mine}_after"),
-            F.lit(None).cast(other_schema).alias(f"{other}_before"),
-            F.lit(None).cast(other_schema).alias(f"{other}_after"),
-        ).select(*ENVELOPE.fieldNames(), *keep)
-    return shape(orders, "orders").unionByName(shape(reviews, "reviews"))
-
-
-def _side_messages(batch: DataFrame, side: str) -> DataFrame:
-    prefix = "order" if side == "orders" else "review"
-    return batch.where(F.col("side") == side).select(
-        "op", "source_pos", F.col(f"{prefix}_before").alias("before"), F.col(f"{prefix}_after").alias("after"))
-
-
-def _row_changes(old_state: DataFrame, latest: DataFrame, fields: list[str]) -> DataFrame:
-    """Signed changes of current rows caused by the batch's latest messages (weight ``_w``)."""
-    old = old_state.select("_key", F.col("_pos").alias("_old_pos"), F.col("_deleted").alias("_old_deleted"),
-                           F.struct(*fields).alias("_old"))
-    new = latest.select("_key", "_pos", "_deleted", F.struct(*fields).alias("_new"))
-    pair = new.join(old, "_key", "left").where(F.col("_old_pos").isNull() | (F.col("_pos") > F.col("_old_pos")))
-    minus = F.when(F.col("_old_pos").isNotNull() & ~F.col("_old_deleted"), F.struct(F.col("_old").alias("r"), F.lit(-1).alias("w")))
-    plus = F.when(~F.col("_deleted"), F.struct(F.col("_new").alias("r"), F.lit(1).alias("w")))
-    changes = pair.select(F.explode(F.filter(F.array(minus, plus), lambda x: x.isNotNull())).alias("c"))
-    return changes.select("c.r.*", F.col("c.w").alias("_w"))
-
-
-class DetailJoinJob:
-    """Folders of the job: side tables, staging, the published topic and the detail table."""
-
-    def __init__(self, spark: SparkSession, work: str, buckets: int = 64, table: str | None = None) -> None:
-        self.spark = spark
+
+class DetailPublisher:
+    """Writes the netted changes of each micro-batch to the topic and the detail table."""
+
+    def __init__(self, work: str, table: str | None = None) -> None:
         self.work = work.rstrip("/")
-        self.buckets = buckets
         self.table = table
         self.topic = f"{self.work}/detail_topic"
 
-    def side_path(self, side: str) -> str:
-        return f"{self.work}/tables/{side}"
-
-    def stage_path(self, batch_id: int) -> str:
-        return f"{self.work}/staging/batch={batch_id}"
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.stage_path(batch_id)}/complete"
-
-    def _staged(self, spark: SparkSession, batch_id: int) -> bool:
-        marker = if_written(lambda: spark.read.parquet(self._marker(batch_id)))
-        return marker is not None and marker.count() == 1
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = self.stage_path(batch_id)
-        if not self._staged(spark, batch_id):
-            self._stage(batch, batch_id, stage)
-            spark.range(1).write.mode("overwrite").parquet(self._marker(batch_id))
-        self._publish(spark, batch_id, stage)
-
-    def _stage(self, batch: DataFrame, batch_id: int, stage: str) -> None:
-        spark = batch.sparkSession
-        deltas, olds, news = {}, {}, {}
-        for side, schema in SIDES.items():
-            fields = schema.fieldNames()
-            state = km.read_state(spark, self.side_path(side), schema)
-            latest = km.latest_messages(_side_messages(batch, side), fields)
-            deltas[side] = _row_changes(state, latest, fields)
-            merged = km.merged_buckets(state, latest, self.buckets)
-            merged.write.mode("overwrite").parquet(f"{stage}/{side}")
-            olds[side] = state.where(~F.col("_deleted")).select(*fields)
-            news[side] = None
-        for side, schema in SIDES.items():
-            staged = spark.read.schema(km.table_schema(schema)).parquet(f"{stage}/{side}")
-            untouched = km.read_state(spark, self.side_path(side), schema).join(
-                staged.select(km.BUCKET).distinct(), km.BUCKET, "left_anti")
-            news[side] = untouched.unionByName(staged).where(~F.col("_deleted")).select(*schema.fieldNames())
-        one = F.lit(1)
-        d_orders, d_reviews = deltas["orders"], deltas["reviews"]
-        part1 = changelog_join(d_orders, olds["reviews"].withColumn("_w", one))
-        part2 = changelog_join(news["orders"].withColumn("_w", one), d_reviews)
-        detail = cl.net_rows(part1.unionByName(part2), list(DETAIL_FIELDS), out="_net")
-        repeated = detail.select("*", F.explode(F.array_repeat(F.lit(0), F.abs(F.col("_net")).cast("int"))).alias("_r"))
-        kind = F.when(F.col("_net") < 0, F.lit(cl.DELETE)).otherwise(F.lit(cl.INSERT))
-        # Sequence numbers: the batch, then retractions before insertions, then a row id
-        # (below 2**43 while a batch is written by at most 1024 tasks).  They are made
-        # once and staged, so a replay publishes the same numbers.
-        parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_WRITE_TASKS)
-        is_insert = (F.col("_net") > 0).cast("long")
-        seq = (F.lit(batch_id).cast("long") * F.lit(1 << 44) + is_insert * F.lit(1 << 43)
-               + F.monotonically_increasing_id())
-        numbered = repeated.repartition(parts).select(*DETAIL_FIELDS, kind.alias("_op"), seq.alias("_seq"))
-        numbered.write.mode("overwrite").parquet(f"{stage}/detail_changes")
-
-    def _publish(self, spark: SparkSession, batch_id: int, stage: str) -> None:
-        changes = spark.read.parquet(f"{stage}/detail_changes")
+        changes = _numbered(self._staged(batch, batch_id), self._published_before(spark, batch_id))
         messages = cl.encode_changelog(changes, DETAIL_FIELDS)
-        messages.repartition("key").sortWithinPartitions("_seq").write.mode("overwrite").json(
-            f"{self.topic}/batch={batch_id}")
+        messages.repartition("key").sortWithinPartitions("_seq").write.mode("overwrite").json(f"{self.topic}/batch={batch_id}")
         if self.table:
             rows = changes.select(*DETAIL_FIELDS, "_op", "_seq", F.lit(batch_id).cast("long").alias("batch"))
             rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True)
-        for side, schema in SIDES.items():
-            km.apply_staged(spark.read.schema(km.table_schema(schema)).parquet(f"{stage}/{side}"),
-                            self.side_path(side))
+
+    def _staged(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's netted changes in order, as written once, with each task's number and row number."""
+        net = cl.net_rows(batch, list(DETAIL_FIELDS), out="_net")
+        kind = F.when(F.col("_net") < 0, cl.DELETE).otherwise(cl.INSERT)
+        rows = net.select(*DETAIL_FIELDS, kind.alias("_op"), F.explode(F.array_repeat(F.lit(0), F.abs("_net").cast("int"))).alias("_copy"))
+        place = F.monotonically_increasing_id()
+        dealt = rows.drop("_copy").repartitionByRange(F.col("_op") == cl.INSERT, "id", "orderInformationId").select(
+            "*", F.shiftright(place, 33).alias("_task"), place.bitwiseAND((1 << 33) - 1).alias("_row"),
+        )
+        path = f"{self.work}/changes/batch={batch_id}"
+        dealt.write.mode("overwrite").parquet(path)
+        return batch.sparkSession.read.schema(dealt.schema).parquet(path)
+
+    def _published_before(self, spark: SparkSession, batch_id: int) -> int:
+        """How many changes the earlier micro-batches published."""
+        stored = if_written(lambda: spark.read.schema("_op string, batch long").parquet(f"{self.work}/changes"))
+        return 0 if stored is None else stored.where(F.col("batch") < batch_id).count()
+
+
+def _numbered(changes: DataFrame, first: int) -> DataFrame:
+    """Number changes without gaps from ``first`` on, in the order in which their tasks wrote them."""
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each task that wrote changes.
+    starts = changes.groupBy("_task").agg(F.count(F.lit(1)).alias("n")).select("_task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    return changes.join(starts, "_task").select(*DETAIL_FIELDS, "_op", (F.col("_start") + F.col("_row") + first).alias("_seq"))
 
 
 def declare_detail_table(spark: SparkSession, name: str, location: str) -> None:
@@ -162,15 +82,14 @@ def declare_detail_table(spark: SparkSession, name: str, location: str) -> None:
               f"USING parquet PARTITIONED BY (batch) LOCATION '{location}'")
 
 
-def run_detail_join(spark: SparkSession, orders: DataFrame, reviews: DataFrame, work: str,
-                    table: str | None = None, buckets: int = 64) -> DetailJoinJob:
-    """Process all available messages of both feeds through the incremental detail join."""
-    job = DetailJoinJob(spark, work, buckets, table)
-    # No stream-level dedupe: a redelivered message is never newer than the row it
-    # produced, so the merge ignores it and no state is kept in the stream itself.
-    stream = tagged_union(orders, reviews)
-    run_available(stream.writeStream.foreachBatch(job.process), f"{work}/checkpoint")
-    return job
+def run_detail_join(spark: SparkSession, orders: DataFrame, reviews: DataFrame, work: str, table: str | None = None) -> DetailPublisher:
+    """Process all available messages of both feeds through the stream-stream join."""
+    session.prepare(spark)
+    session.use_rocksdb_state(spark)
+    publisher = DetailPublisher(work, table)
+    changes = changelog_join(signed_rows(orders, cl.ORDER_SCHEMA), signed_rows(reviews, cl.REVIEW_SCHEMA))
+    run_available(changes.writeStream.outputMode("append").foreachBatch(publisher.publish), f"{work}/checkpoint")
+    return publisher
 
 
 def published_detail(spark: SparkSession, topic: str) -> DataFrame:

@@ -1,0 +1,99 @@
+"""The rows that a keyed change feed describes, as a stream of signed changes.
+
+Per key, the messages that still matter are kept in state.  New messages, in whatever order
+they land, change the rows that the key stands for; each row that goes is sent with weight -1
+and each that comes with weight 1.  Summed up, the stream gives the rows of all messages so
+far.  The work of a micro-batch follows its own messages, not the size of the table.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from streamtables import session
+from streamtables.operators.changelog import change_key
+
+session.ship_with_tasks(__name__)
+
+FOREVER = (1 << 63) - 1
+_MESSAGE = "pos long, ms long, op string, image string"
+#: A message is (position, commit time, operation, row image as JSON); a row is (image, from, to).
+Messages = list[tuple]
+Rows = list[tuple]
+
+
+def current_row(messages: Messages) -> tuple[Messages, Rows]:
+    """The row after the last message, whatever its commit time; only that message needs keeping."""
+    last = max(messages)
+    return [last], [] if last[2] == "d" else [(last[3], 0, FOREVER)]
+
+
+def row_versions(messages: Messages) -> tuple[Messages, Rows]:
+    """Each image with the commit times from which and before which it was the key's row.
+
+    At any time, the row is that of the last position committed by then.
+    """
+    rows, last = [], None
+    for message in sorted(messages, key=lambda m: (m[1], m[0])):
+        if last is None or message[0] > last[0]:
+            if last is not None and last[2] != "d" and last[1] < message[1]:
+                rows.append((last[3], last[1], message[1]))
+            last = message
+    if last[2] != "d":
+        rows.append((last[3], last[1], FOREVER))
+    return messages, rows
+
+
+def first_row(messages: Messages) -> tuple[Messages, Rows]:
+    """The row as the key's first snapshot read or create left it, whatever came later."""
+    written = min((m for m in messages if m[2] in ("c", "r")), default=None)
+    return ([], []) if written is None else ([written], [(written[3], written[1], FOREVER)])
+
+
+class _SignedRows(StatefulProcessor):
+    def __init__(self, derive: Callable[[Messages], tuple[Messages, Rows]]) -> None:
+        self.derive = derive
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.messages = handle.getListState("messages", _MESSAGE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        known = [tuple(m) for m in self.messages.get()]
+        before = self.derive(known)[1] if known else []
+        found = {m[0]: m for m in known}
+        for r in rows:
+            found.setdefault(r.pos, (r.pos, r.ms, r.op, r.image))
+        kept, after = self.derive(list(found.values()))
+        if kept != known and kept:
+            self.messages.put(kept)
+        for changed, weight in ((Counter(before) - Counter(after), -1), (Counter(after) - Counter(before), 1)):
+            for image, start, end in changed:
+                yield Row(image=image, _from=start, _to=end, _w=weight)
+
+    def close(self) -> None:
+        pass
+
+
+def signed_rows(feed: DataFrame, row: T.StructType, derive: Callable[[Messages], tuple[Messages, Rows]] = current_row) -> DataFrame:
+    """Signed changes of the rows of a change feed: the fields of ``row``, ``_from``, ``_to`` and ``_w``.
+
+    ``derive`` says which rows a key's messages stand for and which messages to keep:
+    ``current_row``, ``row_versions`` or ``first_row``.  Redelivered messages, tombstones and
+    messages without the image that they need change nothing.
+    """
+    def image(side: str) -> Column:
+        return F.struct(*(F.col(f"{side}.{f}") for f in row.fieldNames()))
+
+    committed = F.col("source_ts_ms") if "source_ts_ms" in feed.columns else F.lit(0).cast("long")
+    messages = feed.where(F.col("op").isNotNull()).select(
+        change_key().alias("id"), F.col("source_pos").alias("pos"), committed.alias("ms"), "op",
+        F.to_json(F.when(F.col("op") == "d", image("before")).otherwise(image("after"))).alias("image"),
+    ).where(F.col("id").isNotNull())
+    changes = messages.groupBy("id").transformWithState(_SignedRows(derive), "image string, _from long, _to long, _w int", "append", "None")
+    return changes.select(F.from_json("image", row).alias("row"), "_from", "_to", "_w").select("row.*", "_from", "_to", "_w")

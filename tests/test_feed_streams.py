@@ -129,13 +129,19 @@ def test_replayed_create_after_delete_stays_deleted(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(2, 21)]
 
 
-def test_detail_join_batch_replay_is_harmless(spark, data_root, tmp_path):
+def test_replayed_detail_changes_are_replaced(spark, data_root, tmp_path):
+    from streamtables.operators.joins import changelog_join
     from streamtables.streaming import detail_join
 
     base = f"{data_root}/sf0.01"
-    batch = detail_join.tagged_union(read_table(spark, base, "order_feed"), read_table(spark, base, "review_feed"))
-    job = detail_join.DetailJoinJob(spark, str(tmp_path / "work"), buckets=4)
-    job.process(batch, 0)
-    # The same micro-batch again, as after a failure before the batch was committed.
-    job.process(batch, 0)
-    assert_same(detail_join.published_detail(spark, job.topic), base, shop_sql.ORDER_REVIEW_DETAIL_NET_SQL)
+    orders, reviews = (cl.materialize(read_table(spark, base, name), schema.fieldNames()).withColumn("_w", F.lit(1))
+                       for name, schema in (("order_feed", cl.ORDER_SCHEMA), ("review_feed", cl.REVIEW_SCHEMA)))
+    changes = changelog_join(orders, reviews)
+    publisher = detail_join.DetailPublisher(str(tmp_path / "work"))
+    publisher.publish(changes.where("id % 3 = 0"), 0)
+    # The same micro-batch twice, as after a failure before it was committed.
+    publisher.publish(changes.where("id % 3 > 0"), 1)
+    publisher.publish(changes.where("id % 3 > 0"), 1)
+    assert_same(detail_join.published_detail(spark, publisher.topic), base, shop_sql.ORDER_REVIEW_DETAIL_NET_SQL)
+    numbers = sorted(r["_seq"] for r in spark.read.json(publisher.topic).select("_seq").collect())
+    assert numbers == list(range(len(numbers)))
