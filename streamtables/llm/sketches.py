@@ -15,7 +15,7 @@ from streamtables.llm.components import connected_components
 #: shingles agree in no band with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
 #: A key's sets are compared with each other in groups of about twice this many.
-GROUP_SETS = 128
+GROUP_SETS = 256
 _SALT = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -179,16 +179,20 @@ def _links_to_hubs(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
 def _links_between(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Verified links between sets that share a key but were not joined by way of hubs.
 
-    The sets of a key are dealt into parts, and each two parts are compared in a group of
-    their own, so no task gets all sets of a frequent key.  A group returns one link for each
-    set that it joins to another, not all its pairs.
+    In each key, the sets that are not joined to its hub are compared with all others.  Both
+    are dealt into parts, and each two parts are compared in a group of their own, so no task
+    gets all sets of a frequent key.  A group returns one link for each set that it joins to
+    another, not all its pairs.
     """
-    placed = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    apart = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    apart = apart.filter("n > 2 AND low <> high").select("key", F.ceil(F.col("n") / GROUP_SETS).cast("int").alias("parts"))
-    dealt = placed.join(apart, "key").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    groups = dealt.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "root").join(sets, "node")
+    placed = members.join(roots, "node", "left").select("key", "node", (F.col("node") == F.col("hub")).alias("is_hub"), F.coalesce("root", "node").alias("root"))
+    of_hub = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.when(F.col("is_hub"), F.col("root"))).alias("hub_root"))
+    told = placed.join(of_hub.filter("n > 2 AND low <> high"), "key").withColumn("apart", F.col("root") != F.col("hub_root"))
+    parts = told.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).cast("int").alias("parts"), F.ceil(F.sum(F.col("apart").cast("int")) / GROUP_SETS).cast("int").alias("apart_parts"))
+    part, apart_part = (F.pmod(F.xxhash64("node"), F.col(n)).cast("int") for n in ("parts", "apart_parts"))
+    as_other = F.transform(F.sequence(F.lit(0), F.col("apart_parts") - 1), lambda x: F.struct(part.alias("part"), x.alias("apart_part")))
+    as_apart = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.struct(x.alias("part"), apart_part.alias("apart_part")))
+    places = F.when(F.col("apart"), F.array_union(as_other, as_apart)).otherwise(as_other)
+    groups = told.join(parts, "key").select("key", "node", "root", F.explode(places).alias("place")).select("key", "place.*", "node", "root").join(sets, "node")
 
     def compare(table: pa.Table) -> pa.Table:
         node, root = (table[c].to_numpy() for c in ("node", "root"))
@@ -201,7 +205,7 @@ def _links_between(members: DataFrame, roots: DataFrame, sets: DataFrame, percen
         return pa.table({"node": node[linked], "hub": node[least[linked]]})
 
     ship_package(members.sparkSession)
-    return groups.groupBy("key", "low", "high").applyInArrow(compare, "node long, hub long")
+    return groups.groupBy("key", "part", "apart_part").applyInArrow(compare, "node long, hub long")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 4, percent: int = 80) -> DataFrame:
@@ -218,7 +222,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
 
     Documents with equal sets are one class from the start.  In each group of classes with a
     common band key, all are compared with the member that shares most keys with others; what
-    is still apart after that is compared in groups of bounded size.
+    is still apart from it after that is compared with all others in groups of bounded size.
     """
     rows = add_sketch(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_code")), "text", shingle).drop("text")
     marked = tables.store(rows, "document-sketches")
@@ -236,7 +240,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     hubs = ranked.groupBy("key").agg(F.max(F.struct("others", "node", "n_shingles")).alias("hub")).select("key", F.col("hub.node").alias("hub"), F.col("hub.n_shingles").alias("hub_shingles"))
     sets = tables.store(_sets_of(docs, text, key, shingle, classes.join(others, "node", "left_semi")), "shingle-sets")
 
-    links = tables.store(_links_to_hubs(members.join(hubs, "key"), sets, percent), "hub-links")
+    members = tables.store(members.join(hubs, "key"), "members-and-hubs")
+    links = tables.store(_links_to_hubs(members, sets, percent), "hub-links")
     roots = connected_components(links)
     more = tables.store(_links_between(members, roots, sets, percent), "further-links")
     roots = connected_components(roots.union(more))
