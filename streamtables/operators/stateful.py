@@ -1,7 +1,7 @@
 """User logic over keyed, ordered rows and over event-time windows.
 
 * ``keyed_process``: a user ``StatefulProcessor`` (value, list and map state, timers)
-  run with ``transformWithStateInPandas`` over a keyed stream or table.
+  run with ``transformWithState`` over a keyed stream.
 * ``running_aggregate``: a user fold ``zero/add/result/merge`` emitted with every row.
   It runs as a two-level scan: splits of a key fold independently, the per-split
   accumulators are merged in order, and each split folds again from what the earlier
@@ -91,17 +91,17 @@ def keyed_process(
     df: DataFrame,
     keys: Sequence[str],
     processor: StatefulProcessor,
-    output_schema: T.StructType,
+    output_schema: T.StructType | str,
     time_mode: str = "None",
     output_mode: str = "Append",
     event_time: str | None = None,
     delay: str | None = None,
 ) -> DataFrame:
-    """Run ``processor`` per key.  With ``event_time`` and ``delay`` a watermark is set,
-    so event-time timers fire as the watermark passes them."""
+    """Run ``processor`` per key; it takes and returns rows.  With ``event_time`` and ``delay`` a
+    watermark is set, so event-time timers fire as the watermark passes them."""
     if event_time and delay:
         df = df.withWatermark(event_time, delay)
-    return df.groupBy(*keys).transformWithStateInPandas(processor, output_schema, output_mode, time_mode)
+    return df.groupBy(*keys).transformWithState(processor, output_schema, output_mode, time_mode)
 
 
 @dataclass(frozen=True)

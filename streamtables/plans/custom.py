@@ -7,40 +7,34 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables import session
 from streamtables.operators import changelog as cl
-from streamtables.operators.stateful import Fold, keyed_process, running_aggregate, sql_over, window_apply
+from streamtables.operators.stateful import Fold, running_aggregate, sql_over, window_apply
 from streamtables.plans.devices import valid_readings
 from streamtables.plans.shop import current_orders, order_changes
-from streamtables.sources.tables import if_written, read_table, read_table_stream
-from streamtables.streaming.alerts import ALERT_SCHEMA, RisingAlertProcessor
-from streamtables.streaming.runner import run_available
+from streamtables.sources.tables import read_table, read_table_stream
+from streamtables.streaming import alerts as rising
 
 session.ship_with_tasks(__name__)
 
 
-def keyed_process_custom(spark: SparkSession, base: str, delay: str = "10 minutes", work: str | None = None,
-                         interval_s: int = 10) -> DataFrame:
-    """Rising-value alerts from a keyed event-time processor over the readings stream.
+def keyed_process_custom(spark: SparkSession, base: str, work: str | None = None, interval_s: int = 10) -> DataFrame:
+    """Rising-value alerts from a keyed processor with state and timers, over two streams.
 
-    Rows wait in list state until the watermark (latest reading time minus ``delay``)
-    passes them, so alerts equal the batch computation up to the watermark.
+    Devices are followed by their reading values, persons by their recorded ages.  Values that
+    rise for ``interval_s`` seconds without a drop raise an alert.  Rows that land late, in this
+    run or a later one with the same ``work``, correct the alerts.
     """
-    session.prepare(spark)
-    session.use_rocksdb_state(spark)
-    work = work or session.job_dir(spark, "keyed_process_custom")
+    work = work or session.stable_dir(spark, "keyed_process_custom", base)
     readings = valid_readings(read_table_stream(spark, base, "device_readings"))
-    alerts = keyed_process(readings, ["device"], RisingAlertProcessor(interval_s * 1_000_000), ALERT_SCHEMA,
-                           time_mode="EventTime", event_time="ts", delay=delay)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}")
-
-    run_available(alerts.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint")
-    alerts = if_written(lambda: spark.read.parquet(f"{work}/alerts").select(*ALERT_SCHEMA.fieldNames()))
-    return spark.createDataFrame([], ALERT_SCHEMA) if alerts is None else alerts
+    rising.run_rising(spark, readings, "device", "ts", "reading_no", "value", f"{work}/devices", interval_s)
+    ages = read_table_stream(spark, base, "person_events").where("age IS NOT NULL")
+    rising.run_rising(spark, ages, "id", "createTime", "arrival_no", "age", f"{work}/persons", interval_s)
+    found = [rising.alerts(spark, f"{work}/{kind}", interval_s).withColumn("kind", F.lit(kind[:-1])) for kind in ("devices", "persons")]
+    return found[0].union(found[1]).select("kind", "key", "armed_at", "fired_at")
 
 
 def _mean_fold() -> Fold:

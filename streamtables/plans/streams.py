@@ -18,7 +18,7 @@ from streamtables.operators import changelog as cl
 from streamtables.operators.stateful import sql_over
 from streamtables.plans import devices, shop
 from streamtables.sources.tables import read_table, read_table_stream
-from streamtables.streaming import detail_changes, feeds, ingest, keyed_index, keyed_totals, person_state, revenue, windows_stream
+from streamtables.streaming import alerts, detail_changes, feeds, ingest, keyed_index, keyed_totals, person_state, revenue, review_lines, windows_stream
 
 
 def incremental_device_totals(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -120,6 +120,24 @@ def order_review_detail_stream_changes(spark: SparkSession, base: str, work: str
     return detail_changes.published_changes(spark, work)
 
 
+def review_order_lines_stream(spark: SparkSession, base: str, work: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each review with the order lines of its checkout as they stood when it was written."""
+    work = work or session.stable_dir(spark, "review_order_lines_stream", base)
+    orders, reviews = (read_table_stream(spark, base, name, max_files_per_trigger) for name in ("order_feed", "review_feed"))
+    review_lines.run_review_lines(spark, orders, reviews, work)
+    return review_lines.review_lines(spark, work)
+
+
+def device_incidents_stream(spark: SparkSession, base: str, work: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """When each device's rising values first raised an alert, how high they went, and when they dropped."""
+    work = work or session.stable_dir(spark, "device_incidents_stream", base)
+    readings = devices.valid_readings(read_table_stream(spark, base, "device_readings", max_files_per_trigger))
+    alerts.run_rising(spark, readings, "device", "ts", "reading_no", "value", work)
+    return alerts.incidents(spark, work).withColumnRenamed("key", "device")
+
+
 def device_running_index_stream(spark: SparkSession, base: str, cutoff: str = "2026-03-16 00:00:00",
                                 work: str | None = None) -> DataFrame:
     """Number each device's readings with a streaming job, then change the job.

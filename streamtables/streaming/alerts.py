@@ -1,129 +1,172 @@
-"""Rising-value alerts as a keyed event-time stream processor.
-
-Readings of a device are buffered in list state until the watermark passes them,
-then folded in ``(ts, reading_no)`` order with the state ``last`` (value state) and
-the armed deadline (value state); alerts fire at their deadline.  A redelivered
-reading is buffered once.  One event-time timer per device, at the earlier of the
-oldest buffered reading and the deadline, wakes the processor when the watermark
-passes it, which makes the stream's alerts equal to the batch computation for every
-deadline up to the watermark.  A map state counts each device's alerts per day.
+"""Rising-value alerts and incidents of keyed readings, exact in any landing order.
+
+Readings are kept per key and day (map state), each day with what is known at its end.  New
+readings, however late, are put into their days, and the key is replayed from the first of
+these on until a day ends as it did before.  An alert that is still pending when the readings
+end is raised by an event-time timer, once the latest reading of any key has passed its time.
+Every change of what was published is sent with a weight: -1 takes a row back, 1 adds one.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import types as T
+import json
+from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from streamtables import session
+from streamtables.operators.changelog import net_rows
+from streamtables.operators.stateful import keyed_process
+from streamtables.sources.tables import if_written
+from streamtables.streaming.runner import run_available
 
 session.ship_with_tasks(__name__)
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("device", T.StringType()), T.StructField("armed_at", T.TimestampType()),
-    T.StructField("fired_at", T.TimestampType()),
-])
-_PENDING = T.StructType([T.StructField("ts_us", T.LongType()), T.StructField("reading_no", T.LongType()),
-                         T.StructField("value", T.IntegerType())])
-_ARMED = T.StructType([T.StructField("armed_us", T.LongType()), T.StructField("deadline_us", T.LongType())])
-
-
-def _ceil_ms(us: int) -> int:
-    """The first whole millisecond at or after ``us`` (timers and watermarks are in ms)."""
-    return -(-us // 1000)
-
-
-class RisingAlertProcessor(StatefulProcessor):
-    """Alert when a device's readings keep rising for ``interval_us`` without a drop."""
-
-    def __init__(self, interval_us: int = 10_000_000) -> None:
+#: ``alert`` rows have the time that armed them, ``rise`` rows the highest value and the time of the drop after it.
+#: ``rise_us`` is the time that armed the first alert of the rise.
+CHANGES = "key string, kind string, rise_us long, armed_us long, peak int, cleared_us long, _w int"
+DAY_US = 86_400_000_000
+
+
+class Rise(NamedTuple):
+    """What is known of a key after a reading: the last value, when the pending alert was armed,
+    when the first alert of this rise was armed, and whether one was raised."""
+
+    last: int = 0
+    armed: int | None = None
+    first: int | None = None
+    raised: bool = False
+
+
+def follow(rise: Rise, readings: list[tuple[int, int, int]], interval_us: int) -> tuple[Rise, list[tuple]]:
+    """Take readings (time, number, value) in order; returns what is known then, and the finished rows."""
+    rows = []
+    last, armed, first, raised = rise
+    for at, _, value in readings:
+        if armed is not None and armed + interval_us <= at:
+            rows.append(("alert", first, armed, None, None))
+            armed, raised = None, True
+        if value < last:
+            if raised:
+                rows.append(("rise", first, None, last, at))
+            armed, first, raised = None, None, False
+        elif value > last and armed is None:
+            armed = at
+            first = at if not raised else first
+        last = value
+    return Rise(last, armed, first, raised), rows
+
+
+class RisingProcessor(StatefulProcessor):
+    """Raises an alert when a key's values keep rising for ``interval_us`` without a drop."""
+
+    def __init__(self, interval_us: int) -> None:
         self.interval_us = interval_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.last = handle.getValueState("last", "value int")
-        self.armed = handle.getValueState("armed", _ARMED)
+        self.days = handle.getMapState("days", "day int", "readings string, after string, rows string")
+        self.shown = handle.getListState("shown", "row string")
         self.wake = handle.getValueState("wake", "ms long")
-        self.pending = handle.getListState("pending", _PENDING)
-        self.per_day = handle.getMapState("alerts_per_day", "day string", "alerts long")
-
-    def _pending(self) -> list[tuple]:
-        return [tuple(r) for r in self.pending.get()] if self.pending.exists() else []
 
-    def _set_wake(self, ms: int | None) -> None:
-        current = self.wake.get()[0] if self.wake.exists() else None
-        if current == ms:
-            return
-        if current is not None:
-            self.handle.deleteTimer(current)
-        if ms is None:
-            self.wake.clear()
-        else:
-            self.handle.registerTimer(ms)
-            self.wake.update((ms,))
-
-    def handleInputRows(self, key, rows, timerValues):
-        parts = [pdf for pdf in rows if len(pdf)]
-        if not parts:
-            return iter([])
-        new = pd.concat(parts, ignore_index=True).drop_duplicates("reading_no")
-        ts_us = pd.to_datetime(new["ts"]).astype("datetime64[us]").astype("int64")
-        buffered = {r[1] for r in self._pending()}
-        fresh = [(int(t), int(n), int(v)) for t, n, v in zip(ts_us, new["reading_no"], new["value"])
-                 if int(n) not in buffered]
-        if fresh:
-            self.pending.appendList(fresh)
-            earliest = _ceil_ms(min(r[0] for r in fresh))
-            current = self.wake.get()[0] if self.wake.exists() else None
-            if current is None or earliest < current:
-                self._set_wake(earliest)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        landed: dict[int, set[tuple[int, int, int]]] = {}
+        for r in rows:
+            landed.setdefault(r.us // DAY_US, set()).add((r.us, r.number, r.value))
+        known = sorted({d[0] for d in self.days.keys()} | set(landed))
+        first = known.index(min(landed))
+        rise = Rise() if not first else Rise(*json.loads(self.days.getValue((known[first - 1],))[1]))
+        changes: Counter = Counter()
+        for day in known[first:]:
+            stored = self.days.getValue((day,)) if self.days.containsKey((day,)) else ("[]", None, "[]")
+            readings = [tuple(x) for x in json.loads(stored[0])]
+            if day in landed:
+                readings = sorted(set(readings) | landed.pop(day))
+            rise, made = follow(rise, readings, self.interval_us)
+            changes.update(made)
+            changes.subtract([tuple(x) for x in json.loads(stored[2])])
+            after = json.dumps(rise)
+            self.days.updateValue((day,), (json.dumps(readings), after, json.dumps(made)))
+            if after == stored[1] and not landed:
+                # All later days begin, and so end, as before.
+                rise = Rise(*json.loads(self.days.getValue((known[-1],))[1]))
+                break
+        yield from self._show(key, rise, timerValues.getCurrentWatermarkInMs(), changes)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         self.wake.clear()
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        pending = sorted(self._pending())
-        ready = [r for r in pending if r[0] <= watermark_us]
-        later = [r for r in pending if r[0] > watermark_us]
-        last = self.last.get()[0] if self.last.exists() else 0
-        armed = tuple(self.armed.get()) if self.armed.exists() else None
-        alerts = []
-        for ts_us, _, value in ready:
-            if armed is not None and armed[1] <= ts_us:
-                alerts.append(armed)
-                armed = None
-            if value > last and armed is None:
-                armed = (ts_us, ts_us + self.interval_us)
-            elif value < last:
-                armed = None
-            last = value
-        if armed is not None and armed[1] <= watermark_us:
-            alerts.append(armed)
-            armed = None
-        self.last.update((last,))
-        if armed is None:
-            self.armed.clear()
-        else:
-            self.armed.update(armed)
-        self.pending.clear()
-        if later:
-            self.pending.put(later)
-        wake = [_ceil_ms(later[0][0])] if later else []
-        if armed is not None:
-            wake.append(_ceil_ms(armed[1]))
-        if wake:
-            self.handle.registerTimer(min(wake))
-            self.wake.update((min(wake),))
-        if alerts:
-            days = pd.Series([pd.Timestamp(a[1], unit="us").strftime("%Y-%m-%d") for a in alerts]).value_counts()
-            for day, n in days.items():
-                before = self.per_day.getValue((day,))[0] if self.per_day.containsKey((day,)) else 0
-                self.per_day.updateValue((day,), (before + int(n),))
-            yield pd.DataFrame({
-                "device": [key[0]] * len(alerts),
-                "armed_at": [pd.Timestamp(a[0], unit="us") for a in alerts],
-                "fired_at": [pd.Timestamp(a[1], unit="us") for a in alerts],
-            })
+        last = max(d[0] for d in self.days.keys())
+        yield from self._show(key, Rise(*json.loads(self.days.getValue((last,))[1])), timerValues.getCurrentWatermarkInMs(), Counter())
+
+    def _show(self, key, rise: Rise, watermark_ms: int, changes: Counter) -> Iterator[Row]:
+        """Send all changes, with those of the rise that is still open at the given time."""
+        open_rows, due = [], None if rise.armed is None else -(-(rise.armed + self.interval_us) // 1000)
+        if due is not None and due <= watermark_ms:
+            open_rows.append(("alert", rise.first, rise.armed, None, None))
+            due = None
+        if rise.raised or open_rows:
+            open_rows.append(("rise", rise.first, None, rise.last, None))
+        before = [tuple(json.loads(r[0])) for r in self.shown.get()]
+        changes.update(open_rows)
+        changes.subtract(before)
+        if open_rows != before:
+            self.shown.put([(json.dumps(r),) for r in open_rows]) if open_rows else self.shown.clear()
+        self._wake_at(due)
+        for row, weight in changes.items():
+            if weight:
+                yield Row(key=key[0], kind=row[0], rise_us=row[1], armed_us=row[2], peak=row[3], cleared_us=row[4], _w=weight)
+
+    def _wake_at(self, ms: int | None) -> None:
+        current = self.wake.get()[0] if self.wake.exists() else None
+        if current != ms:
+            if current is not None:
+                self.handle.deleteTimer(current)
+            if ms is None:
+                self.wake.clear()
+            else:
+                self.handle.registerTimer(ms)
+                self.wake.update((ms,))
 
     def close(self) -> None:
         pass
+
+
+def run_rising(spark: SparkSession, readings: DataFrame, key: str, ts: str, number: str, value: str, work: str, interval_s: int = 10) -> None:
+    """Follow all available readings; equal (time, number, value) rows of a key count once."""
+    session.prepare(spark)
+    session.use_rocksdb_state(spark)
+    timed = readings.withWatermark(ts, "0 seconds")
+    # The watermark only drives the timers: without its column, no late reading is dropped.
+    rows = timed.select(F.col(key).alias("key"), F.unix_micros(ts).alias("us"), F.col(number).alias("number"), F.col(value).alias("value"))
+    changes = keyed_process(rows, ["key"], RisingProcessor(interval_s * 1_000_000), CHANGES, time_mode="EventTime")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work}/changes/batch={batch_id}")
+
+    run_available(changes.writeStream.outputMode("append").foreachBatch(publish), f"{work}/checkpoint")
+
+
+def _published(spark: SparkSession, work: str, kind: str) -> DataFrame:
+    stored = if_written(lambda: spark.read.schema(CHANGES).parquet(f"{work}/changes"))
+    changes = spark.createDataFrame([], CHANGES) if stored is None else stored.where(F.col("kind") == kind)
+    return net_rows(changes, ["key", "rise_us", "armed_us", "peak", "cleared_us"])
+
+
+def alerts(spark: SparkSession, work: str, interval_s: int = 10) -> DataFrame:
+    """All alerts as they stand after the runs so far: ``key``, ``armed_at`` and ``fired_at``."""
+    fired = F.timestamp_micros(F.col("armed_us") + interval_s * 1_000_000)
+    return _published(spark, work, "alert").select("key", F.timestamp_micros("armed_us").alias("armed_at"), fired.alias("fired_at"))
+
+
+def incidents(spark: SparkSession, work: str, interval_s: int = 10) -> DataFrame:
+    """One row for each rise with an alert: its first alert, their number, the highest value, and when it dropped."""
+    raised = _published(spark, work, "alert").groupBy("key", "rise_us").agg(F.count(F.lit(1)).alias("alerts"))
+    rises = _published(spark, work, "rise").select("key", "rise_us", "peak", "cleared_us")
+    return raised.join(rises, ["key", "rise_us"]).select(
+        "key", F.timestamp_micros("rise_us").alias("armed_at"), F.timestamp_micros(F.col("rise_us") + interval_s * 1_000_000).alias("fired_at"),
+        "alerts", F.col("peak").alias("peak_value"), F.timestamp_micros("cleared_us").alias("cleared_at"),
+    )

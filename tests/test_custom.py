@@ -1,11 +1,9 @@
 """Jobs from user logic against reference SQL or the batch computation."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
-from streamtables.plans import custom, custom_sql, devices
+from streamtables.plans import custom, custom_sql
 from tests.oracle import assert_same, duckdb_rows
 
 
@@ -23,16 +21,6 @@ def test_window_apply_custom(spark, data_root, scale):
     assert_same(custom.window_apply_custom(spark, base), base, custom_sql.WINDOW_APPLY_CUSTOM_SQL)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_keyed_process_alerts_equal_batch_up_to_watermark(spark, data_root, tmp_path, scale):
-    base = f"{data_root}/{scale}"
-    streamed = custom.keyed_process_custom(spark, base, delay="10 minutes", work=str(tmp_path / "w"))
-    _, mx = duckdb_rows(base, "SELECT max(ts) FROM device_readings")
-    watermark = mx[0][0].astimezone(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(minutes=10)
-    batch = devices.rising_alerts(spark, base).where(F.col("fired_at") <= F.lit(watermark))
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
-
-
 def test_sql_over_views_counts_every_change(spark, data_root):
     base = f"{data_root}/sf0.01"
     total = custom.sql_over_views(spark, base).agg(F.sum("changes")).first()[0]
