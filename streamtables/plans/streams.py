@@ -8,7 +8,9 @@ table as a DataFrame.
 from __future__ import annotations
 
 import hashlib
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,11 @@ from streamtables.operators import changelog as cl
 from streamtables.operators.stateful import sql_over
 from streamtables.plans import devices, shop
 from streamtables.sources.tables import read_table, read_table_stream
-from streamtables.streaming import alerts, detail_changes, feeds, ingest, keyed_index, keyed_totals, person_state, revenue, review_lines, windows_stream
+from streamtables.streaming import alerts, detail_changes, feeds, ingest, keyed_index, keyed_totals, person_state, revenue, review_lines, window_reports, windows_stream
+
+from streamtables.streaming.signed_rows import signed_rows
+
+session.ship_with_tasks(__name__)
 
 
 def incremental_device_totals(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -129,6 +135,39 @@ def review_order_lines_stream(spark: SparkSession, base: str, work: str | None =
     return review_lines.review_lines(spark, work)
 
 
+SALES_REPORT = T.StructType([
+    T.StructField("timeline", T.StringType()), T.StructField("lines", T.LongType()), T.StructField("spend", T.DecimalType(30, 2)),
+    T.StructField("median_spend", T.DecimalType(10, 2)), T.StructField("top_product", T.IntegerType()),
+])
+
+
+def sales_report(start_ms: int, orders: pd.DataFrame) -> dict:
+    """Lines, spend, median spend (the lower of two) and the product with the most units (the smallest id of several)."""
+    spends = sorted(s for s in orders["priceSum"].tolist() if s is not None)
+    units: dict[int, int] = {}
+    for product, count in zip(orders["productId"].tolist(), orders["productCount"].tolist(), strict=True):
+        if product == product and product is not None:
+            units[int(product)] = units.get(int(product), 0) + (int(count) if count == count and count is not None else 0)
+    return {
+        "timeline": pd.Timestamp(start_ms + 60_000, unit="ms").strftime("%Y-%m-%d %H:%M"), "lines": len(orders), "spend": sum(spends, Decimal(0)),
+        "median_spend": spends[(len(spends) - 1) // 2] if spends else None, "top_product": min(units, key=lambda p: (-units[p], p), default=None),
+    }
+
+
+def minute_sales_report_stream(spark: SparkSession, base: str, work: str | None = None, max_files_per_trigger: int | None = None,
+                               report: window_reports.UserReport = sales_report, schema: T.StructType = SALES_REPORT) -> DataFrame:
+    """What a user function makes of the current orders of each minute, once the minute has closed.
+
+    Orders that land, change or go later correct the reports of their minutes.
+    """
+    work = work or session.stable_dir(spark, "minute_sales_report_stream", base)
+    fields = T.StructType([f for f in cl.ORDER_SCHEMA.fields if f.name in ("id", "timestamps", "productId", "productCount", "priceSum")])
+    orders = signed_rows(read_table_stream(spark, base, "order_feed", max_files_per_trigger), fields).drop("_from", "_to")
+    reports = window_reports.WindowReports(work, orders.schema, "timestamps", 60_000, 1000, report, schema)
+    window_reports.run_window_reports(spark, orders, reports)
+    return reports.table(spark)
+
+
 def device_incidents_stream(spark: SparkSession, base: str, work: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """When each device's rising values first raised an alert, how high they went, and when they dropped."""

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the final tables of the streaming jobs."""
 
 from streamtables.plans.devices_sql import PARSED_READINGS
+from streamtables.plans.shop_sql import CURRENT_ORDERS
 
 MINUTE_REVENUE_LIVE_SQL = """
 WITH feed AS (SELECT DISTINCT ON (msg_offset) * FROM order_feed ORDER BY msg_offset),
@@ -35,3 +36,14 @@ FROM c LEFT JOIN shop_users u ON u.userId = image.userId
 WHERE image IS NOT NULL
 GROUP BY u.city
 """
+
+MINUTE_SALES_REPORT_SQL = CURRENT_ORDERS + """,
+o AS (SELECT *, timestamps // 60000 AS m FROM cur_orders WHERE timestamps IS NOT NULL),
+per_product AS (SELECT m, productId, sum(coalesce(productCount, 0)) AS units FROM o WHERE productId IS NOT NULL GROUP BY ALL),
+top AS (SELECT m, productId FROM per_product QUALIFY row_number() OVER (PARTITION BY m ORDER BY units DESC, productId) = 1),
+spends AS (SELECT m, priceSum, row_number() OVER w AS n, count(*) OVER (PARTITION BY m) AS total FROM o WHERE priceSum IS NOT NULL WINDOW w AS (PARTITION BY m ORDER BY priceSum)),
+middle AS (SELECT m, priceSum FROM spends WHERE n = (total + 1) // 2)
+SELECT strftime(make_timestamp((o.m + 1) * 60000000), '%Y-%m-%d %H:%M') AS timeline, count(*) AS lines,
+       CAST(coalesce(sum(o.priceSum), 0) AS DECIMAL(30,2)) AS spend, any_value(middle.priceSum) AS median_spend, any_value(top.productId) AS top_product
+FROM o LEFT JOIN middle ON o.m = middle.m LEFT JOIN top ON o.m = top.m GROUP BY o.m
+"""
