@@ -100,20 +100,27 @@ def hop_counts(
     """
     if size_s % slide_s:
         raise ValueError("size must be a multiple of slide")
-    per = size_s // slide_s
     t = F.col(ts_seconds) if isinstance(ts_seconds, str) else ts_seconds
-    panes = df.select(F.floor(t / F.lit(slide_s)).cast("long").alias("pane")).groupBy("pane").agg(
-        F.count(F.lit(1)).alias("n"))
+    panes = df.select(F.floor(t / F.lit(slide_s)).cast("long").alias("pane")).groupBy("pane").agg(F.count(F.lit(1)).alias("cnt"))
+    return hop_totals(panes, size_s // slide_s, "cnt", panes_per_split=panes_per_split).select(
+        (F.col("window") * F.lit(slide_s)).alias("start_s"), "cnt")
+
+
+def hop_totals(panes: DataFrame, per: int, count: str, sums: Sequence[str] = (), panes_per_split: int = 1 << 20) -> DataFrame:
+    """Totals of every window of ``per`` panes that holds a row, from totals per pane.
+
+    ``panes`` has the number ``pane``, its rows in ``count`` and further ``sums``.  ``window`` is
+    the number of a window's first pane.
+    """
+    values = [count, *sums]
     deltas = panes.select(F.inline(F.array(
-        F.struct((F.col("pane") - F.lit(per - 1)).alias("pos"), F.col("n").alias("d")),
-        F.struct((F.col("pane") + F.lit(1)).alias("pos"), (-F.col("n")).alias("d")),
-    ))).groupBy("pos").agg(F.sum("d").alias("d"))
-    level = running_aggregates(deltas, [], ["pos"], {"level": ("sum", "d")}, split_width=panes_per_split)
-    nxt = previous_next(level, panes_per_split)
-    stretches = nxt.where(F.col("level") > 0)
-    return stretches.select(
-        F.explode(F.sequence(F.col("pos"), F.col("next_pos") - F.lit(1))).alias("w"), F.col("level").alias("cnt")
-    ).select((F.col("w") * F.lit(slide_s)).alias("start_s"), "cnt")
+        F.struct((F.col("pane") - F.lit(per - 1)).alias("pos"), *(F.col(v) for v in values)),
+        F.struct((F.col("pane") + F.lit(1)).alias("pos"), *((-F.col(v)).alias(v) for v in values)),
+    ))).groupBy("pos").agg(*(F.sum(v).alias(v) for v in values))
+    # Each value of ``deltas`` is replaced by its running total.
+    level = running_aggregates(deltas, [], ["pos"], {f"_{v}": ("sum", v) for v in values}, split_width=panes_per_split)
+    stretches = previous_next(level.select("pos", *(F.col(f"_{v}").alias(v) for v in values)), panes_per_split).where(F.col(count) > 0)
+    return stretches.select(F.explode(F.sequence(F.col("pos"), F.col("next_pos") - F.lit(1))).alias("window"), *values)
 
 
 def previous_next(level: DataFrame, panes_per_split: int) -> DataFrame:

@@ -8,6 +8,7 @@ table as a DataFrame.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from decimal import Decimal
 
 import pandas as pd
@@ -20,7 +21,7 @@ from streamtables.operators import changelog as cl
 from streamtables.operators.stateful import sql_over
 from streamtables.plans import devices, shop
 from streamtables.sources.tables import read_table, read_table_stream
-from streamtables.streaming import alerts, detail_changes, feeds, ingest, keyed_index, keyed_totals, person_state, revenue, review_lines, window_reports, windows_stream
+from streamtables.streaming import alerts, detail_changes, feeds, ingest, keyed_index, keyed_totals, last_day, person_state, revenue, review_lines, window_reports, windows_stream
 
 from streamtables.streaming.signed_rows import signed_rows
 
@@ -56,6 +57,42 @@ def carry_state_upgrade(spark: SparkSession, base: str, cutoff: str = "2026-03-1
     return final.select("device", "readings", "total", "max_value", "mean_value")
 
 
+def totals_without_faulty_run(spark: SparkSession, landings: Sequence[str], faulty: int, work: str) -> DataFrame:
+    """Take the totals job back to the savepoint before a faulty load and go on without its readings.
+
+    Each folder of ``landings`` has the ``device_readings`` of one run.  Returns every device's
+    figures after all runs (``old_``) and those after the return to the savepoint before run
+    number ``faulty`` (from 0) and the runs after it.
+    """
+    savepoints = []
+    landed = f"{work}/landed"
+    for run, folder in enumerate(landings):
+        # The job follows one folder, to which each run adds its readings.
+        read_table(spark, folder, "device_readings").write.mode("overwrite").parquet(f"{landed}/device_readings-{run}.parquet")
+        keyed_totals.run_device_totals(spark, read_table_stream(spark, landed, "device_readings"), f"{work}/checkpoint", f"{work}/totals")
+        savepoints.append(keyed_totals.last_batch(spark, f"{work}/totals"))
+    old = keyed_totals.device_totals_table(spark, f"{work}/totals")
+    before = savepoints[faulty - 1] if faulty else None
+    state = old.limit(0) if before is None else keyed_totals.export_state(spark, f"{work}/checkpoint", before)
+    state.write.mode("overwrite").parquet(f"{work}/savepoint")
+    seed = spark.read.schema(state.schema).parquet(f"{work}/savepoint")
+    for run, folder in enumerate(landings):
+        if run > faulty:
+            read_table(spark, folder, "device_readings").write.mode("overwrite").parquet(f"{work}/again/device_readings-{run}.parquet")
+    if faulty + 1 < len(landings):
+        keyed_totals.run_from_savepoint(spark, read_table_stream(spark, f"{work}/again", "device_readings"), seed, f"{work}/checkpoint-again", f"{work}/totals-again")
+        seed = keyed_totals.device_totals_table(spark, f"{work}/totals-again")
+    renamed = old.select("device", F.col("readings").alias("old_readings"), F.col("total").alias("old_total"), F.col("max_value").alias("old_max"))
+    new = seed.select("device", "readings", "total", "max_value")
+    return renamed.join(new, "device", "left").fillna(0, ["readings", "total"])
+
+
+def last_day_revenue(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """Revenue of the 24 hours before every minute, from JSON-lines files; each call reads the new files."""
+    last_day.run_sliding_revenue(spark, landing, work)
+    return last_day.sliding_revenue(spark, work)
+
+
 def minute_revenue_live(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Streaming running total of signed spend per one-minute window of commit time."""
     work = work or session.stable_dir(spark, "minute_revenue_live", base)

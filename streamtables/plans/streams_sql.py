@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the final tables of the streaming jobs."""
 
 from streamtables.plans.devices_sql import PARSED_READINGS
-from streamtables.plans.shop_sql import CURRENT_ORDERS
+from streamtables.plans.shop_sql import CURRENT_ORDERS, ORDER_CHANGES
 
 MINUTE_REVENUE_LIVE_SQL = """
 WITH feed AS (SELECT DISTINCT ON (msg_offset) * FROM order_feed ORDER BY msg_offset),
@@ -47,3 +47,29 @@ SELECT strftime(make_timestamp((o.m + 1) * 60000000), '%Y-%m-%d %H:%M') AS timel
        CAST(coalesce(sum(o.priceSum), 0) AS DECIMAL(30,2)) AS spend, any_value(middle.priceSum) AS median_spend, any_value(top.productId) AS top_product
 FROM o LEFT JOIN middle ON o.m = middle.m LEFT JOIN top ON o.m = top.m GROUP BY o.m
 """
+
+LAST_DAY_REVENUE_SQL = ORDER_CHANGES + """,
+panes AS (SELECT ts // 60000 AS m, count(*) AS n, sum(coalesce(amt, 0) * w) AS net FROM changes WHERE ts IS NOT NULL GROUP BY 1),
+windows AS (SELECT unnest(range(m - 1439, m + 1)) AS s, n, net FROM panes)
+SELECT make_timestamp((s + 1440) * 60000000) AS window_end, CAST(sum(net) AS DECIMAL(30,2)) AS net_spend, CAST(sum(n) AS BIGINT) AS changes
+FROM windows GROUP BY s
+"""
+
+DEVICE_TOTALS_ROLLBACK_SQL = PARSED_READINGS + """,
+v AS (SELECT *, ts < '2026-03-11' OR ts >= '2026-03-16' AS sound FROM valid)
+SELECT device, count(*) AS old_readings, CAST(sum(value) AS BIGINT) AS old_total, max(value) AS old_max, count(*) FILTER (sound) AS readings,
+       CAST(coalesce(sum(value) FILTER (sound), 0) AS BIGINT) AS total, max(value) FILTER (sound) AS max_value
+FROM v GROUP BY device
+"""
+
+ORDER_TOPIC_RELAY_SQL = """
+WITH feed AS (SELECT DISTINCT ON (msg_offset) * FROM order_feed ORDER BY msg_offset),
+c AS (
+  SELECT msg_partition AS p, msg_offset, 1 AS half, CASE WHEN source_ts_ms < epoch_ms(TIMESTAMP '2026-03-16') THEN 1 ELSE 2 END AS run,
+         CASE WHEN op = 'u' THEN '+U' ELSE '+I' END AS _op, after AS image FROM feed WHERE op IN ('r', 'c', 'u') AND after IS NOT NULL
+  UNION ALL
+  SELECT msg_partition, msg_offset, 0, CASE WHEN source_ts_ms < epoch_ms(TIMESTAMP '2026-03-16') THEN 1 ELSE 2 END,
+         CASE WHEN op = 'u' THEN '-U' ELSE '-D' END, before FROM feed WHERE op IN ('u', 'd') AND before IS NOT NULL
+)
+SELECT p AS topic_partition, row_number() OVER (PARTITION BY p ORDER BY run, msg_offset, half) - 1 AS topic_offset, run, _op, image.* FROM c
+"""

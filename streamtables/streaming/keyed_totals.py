@@ -153,12 +153,31 @@ def device_totals_table(spark: SparkSession, target: str) -> DataFrame:
     return latest_per_key(spark, target, "device", TOTALS_SCHEMA).select(*TOTALS_SCHEMA.fieldNames())
 
 
-def export_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The keyed state of a stopped totals job, as a table ``(device, readings, total, max_value, last_ts)``."""
-    state = spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint)
+def last_batch(spark: SparkSession, target: str) -> int | None:
+    """The latest micro-batch that wrote totals: the savepoint that a run leaves."""
+    written = if_written(lambda: spark.read.schema("device string, batch long").parquet(target))
+    return None if written is None else written.agg(F.max("batch")).first()[0]
+
+
+def export_state(spark: SparkSession, checkpoint: str, batch: int | None = None) -> DataFrame:
+    """The keyed state of a stopped totals job, as a table ``(device, readings, total, max_value, last_ts)``.
+
+    With ``batch``, the state as it was after that micro-batch.
+    """
+    reader = spark.read.format("statestore").option("stateVarName", STATE_NAME)
+    state = (reader if batch is None else reader.option("batchId", batch)).load(checkpoint)
     return state.select(F.col("key.device").alias("device"), "value.*")
 
 
+def run_from_savepoint(spark: SparkSession, readings: DataFrame, seed: DataFrame, checkpoint: str, target: str) -> None:
+    """Continue the totals job on ``readings`` from the exported state ``seed``."""
+    session.prepare(spark)
+    session.use_rocksdb_state(spark)
+    seed.select(*TOTALS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{target}/batch=-1")
+    totals = _totals_stream(valid_reading_stream(readings), DeviceTotals(), TOTALS_SCHEMA, initial=seed)
+    run_available(totals.writeStream.outputMode("update").foreachBatch(_versioned_sink(target)), checkpoint)
+
+
 def run_upgraded_totals(spark: SparkSession, readings: DataFrame, seed: DataFrame, checkpoint: str,
                         target: str) -> None:
     """Run the changed job (totals plus mean) seeded with an exported state table."""
