@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -37,8 +37,19 @@ def int32_value(raw: Column) -> Column:
 def whole_json(text: Column) -> Column:
     """``text`` as a variant if it is one JSON value and nothing else, or null.
 
-    Spark's parser stops after the first value.  Text after it can be valid inside a list or
-    inside an object, but not inside both.
+    Spark's parser stops after the first value.  So the text is parsed as the first item of a
+    list whose second is the text's own hash: any other text before or after the value moves
+    the hash or ends the list before it.
     """
-    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))).isNotNull()
-    return F.when(inside("[", "]") & inside('{"v":', "}"), F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    first = lambda v: F.when(F.try_variant_get(v, "$[1]", "long") == mark, F.variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(listed), first)[0]
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with further columns that are computed once for each row, however often they are used.
+
+    Spark would otherwise repeat a costly expression in every filter and column that reads it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtables.functions.parsing import whole_json
+from streamtables.functions.parsing import computed_once, whole_json
 
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = "+I", "-U", "+U", "-D"
 ROW_KINDS = (INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE)
@@ -190,8 +190,7 @@ def decode_changelog(messages: DataFrame, value_col: str, seq_col: str, schema:
     type become null, decimals round half up to the declared scale.  Rejects carry
     the sequence number and a reason.
     """
-    v = whole_json(F.col(value_col))
-    parsed = messages.select(F.col(seq_col).alias("_seq"), F.col(value_col).alias("_raw"), v.alias("_v"))
+    parsed = computed_once(messages.select(F.col(seq_col).alias("_seq"), F.col(value_col).alias("_raw")), _v=whole_json(F.col("_raw")))
     data_kind = F.schema_of_variant(F.variant_get("_v", "$.data", "variant"))
     op = F.try_variant_get("_v", "$.op", "string")
     op_kind = F.schema_of_variant(F.variant_get("_v", "$.op", "variant"))
@@ -201,7 +200,7 @@ def decode_changelog(messages: DataFrame, value_col: str, seq_col: str, schema:
         .when(data_kind.isNull() | ~data_kind.startswith("OBJECT"), F.lit("data_not_object"))
         .when((op_kind != "STRING") | ~op.isin(*ROW_KINDS), F.lit("bad_op"))
     )
-    tagged = parsed.withColumn("_reason", reason)
+    tagged = computed_once(parsed, _reason=reason)
     changes = tagged.where(F.col("_reason").isNull()).select(
         *[F.try_variant_get("_v", f"$.data.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schema.fields],
         op.alias("_op"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtables.functions.parsing import whole_json
+from streamtables.functions.parsing import computed_once, whole_json
 from streamtables.operators import changelog as cl
 
 #: Rejection reasons, in the order they are checked.
@@ -36,8 +36,8 @@ def frame_parts(frames: DataFrame, value_col: str = "frame_value") -> DataFrame:
     unsigned = F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long")
     schema_id = F.when(F.octet_length(v) >= 5, F.when(unsigned >= 2**31, unsigned - F.lit(2**32)).otherwise(unsigned))
     body = F.substring(v, 6, 2**31 - 1).cast("string")
-    return frames.select("*", schema_id.cast("long").alias("_schema_id"), body.alias("_body")).withColumn(
-        "_env", F.when(F.is_valid_utf8("_body"), whole_json(F.col("_body"))))
+    parts = frames.select("*", schema_id.cast("long").alias("_schema_id"), body.alias("_body"))
+    return computed_once(parts, _env=F.when(F.is_valid_utf8("_body"), whole_json(F.col("_body"))))
 
 
 def check_frames(frames: DataFrame, registry: DataFrame, value_col: str = "frame_value",

@@ -22,6 +22,7 @@ their own.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -40,9 +41,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return reduce(lambda x, y: x & y, conds)
 
 
-def _split_at(cuts: Column) -> Column:
-    """The split of a row: how many of the cut points its order value has passed."""
-    return F.size(F.filter(cuts, lambda c: c < F.col("_ord"))).cast("long")
+def _split_at(cuts: Column, n_cuts: int) -> Column:
+    """The split of a row: how many of the sorted cut points its order value has passed.
+
+    They are searched in halves, so a row takes ``log2(n_cuts)`` comparisons.
+    """
+    steps = F.array(*(F.lit(1 << k) for k in range(n_cuts.bit_length() - 1, -1, -1)))
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.try_element_at(cuts, at + step) < F.col("_ord"), at + step).otherwise(at))
+    return found.cast("long")
 
 
 class OrderedScan:
@@ -97,7 +103,9 @@ class OrderedScan:
         self.has_hot = True
         parts = math.ceil(n / rows_per_split)
         cuts = df.approxQuantile("_ord", [k / parts for k in range(1, parts)], 0.25 / parts)
-        split = _split_at(F.array(*(F.lit(c) for c in sorted(set(cuts)))))
+        cuts = sorted(set(cuts))
+        # As text the cuts are one node of the plan, however many there are.
+        split = _split_at(F.from_json(F.lit(json.dumps(cuts)), "array<double>"), len(cuts))
         return df.withColumn("_split", split).withColumn("_hot", F.lit(True))
 
     def _keyed_splits(self, df: DataFrame, rows_per_split: int) -> DataFrame:
@@ -130,7 +138,7 @@ class OrderedScan:
         joined = df.join(F.broadcast(cuts), _null_safe_on(df, cuts, renamed), "left")
         return (
             joined.withColumn("_hot", F.col("_cuts").isNotNull())
-            .withColumn("_split", F.when(F.col("_hot"), _split_at(F.col("_cuts"))).otherwise(F.lit(0).cast("long")))
+            .withColumn("_split", F.when(F.col("_hot"), _split_at(F.col("_cuts"), parts)).otherwise(F.lit(0).cast("long")))
             .drop(*[r for _, r in renamed], "_cuts")
         )
 

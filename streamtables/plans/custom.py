@@ -89,18 +89,22 @@ def window_apply_custom(spark: SparkSession, base: str, size_ms: int = 60_000) -
     return window_apply(changes, "timestamps", size_ms, _summarize_window, WINDOW_SUMMARY)
 
 
-SPEND_BY_CITY_SQL = """
-SELECT u.city, count(*) AS changes, CAST(sum(c.priceSum * c._w) AS DECIMAL(30,2)) AS net_spend,
-       count(DISTINCT o.id) AS live_lines
-FROM order_changes c
-LEFT JOIN users u ON c.userId = u.userId
-LEFT JOIN current_orders o ON o.id = c.id AND c._op IN ('+I', '+U')
+CITY_ACTIVITY_SQL = """
+WITH activity AS (
+  SELECT userId, 1 AS changes, priceSum * _w AS spend, 0 AS live_lines, 0 AS reviews FROM order_changes
+  UNION ALL SELECT userId, 0, 0, 1, 0 FROM current_orders
+  UNION ALL SELECT userId, 0, 0, 0, 1 FROM reviews
+)
+SELECT u.city, sum(a.changes) AS changes, CAST(sum(a.spend) AS DECIMAL(30,2)) AS net_spend,
+       sum(a.live_lines) AS live_lines, sum(a.reviews) AS reviews
+FROM activity a LEFT JOIN users u ON a.userId = u.userId
 GROUP BY u.city
 """
 
 
-def sql_over_views(spark: SparkSession, base: str, query: str = SPEND_BY_CITY_SQL) -> DataFrame:
-    """User SQL over the feeds and tables registered as views (default: net spend by buyer city)."""
+def sql_over_views(spark: SparkSession, base: str, query: str = CITY_ACTIVITY_SQL) -> DataFrame:
+    """User SQL over the feeds and tables registered as views (default: changes, net spend,
+    current order lines and current reviews by the city of their user)."""
     return sql_over(
         spark, query,
         order_changes=order_changes(read_table(spark, base, "order_feed")),

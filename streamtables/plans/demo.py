@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables import session
-from streamtables.functions.parsing import whole_json
+from streamtables.functions.parsing import computed_once, whole_json
 from streamtables.functions.text import delimited_line, epoch_ms_to_second
 from streamtables.operators.quality import quarantine
 from streamtables.operators.tables import declare_table, rename_positional
@@ -42,9 +42,8 @@ def _kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
-def demo_line_reason(line: Column) -> Column:
-    """Why a line is not a good demo person, or null."""
-    v = whole_json(line)
+def demo_line_reason(v: Column) -> Column:
+    """Why a parsed line is not a good demo person, or null."""
     optional_text = [(_kind(v, f).isNull() | _kind(v, f).isin("STRING", "VOID")) for f in ("name", "gender", "address")]
     age_kind = _kind(v, "age")
     age_ok = age_kind.isNull() | (age_kind == "VOID") | (
@@ -62,8 +61,9 @@ def demo_line_reason(line: Column) -> Column:
 def parse_demo_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, rejects)``: good lines as typed rows with ``ts`` (createTime truncated to the
     second), rejects as ``(line_no, line, reason)``."""
-    good, bad = quarantine(lines.select("line_no", "line").distinct(), demo_line_reason(F.col("line")))
-    v = F.try_parse_json(F.col("line"))
+    parsed = computed_once(lines.select("line_no", "line").distinct(), v=whole_json(F.col("line")))
+    v = F.col("v")
+    good, bad = quarantine(computed_once(parsed, problem=demo_line_reason(v)), F.col("problem"))
     typed = good.select(
         "line_no",
         *[F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)

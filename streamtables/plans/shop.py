@@ -306,12 +306,3 @@ def user_shopping_profile(spark: SparkSession, base: str) -> DataFrame:
         "userId", "nickname", "city", none("order_lines"), none("checkouts"), none("spend", "decimal(30,2)"),
         "last_order_ms", "favourite_category", none("reviews"), "avg_described",
     )
-
-
-def index_minute_revenue(spark: SparkSession, base: str, folder: str, index: str = "minute_revenue") -> DataFrame:
-    """Index the running total per minute as search documents (id derived from ``timeline``)."""
-    from streamtables.sinks.topics import search_documents, write_search_documents
-
-    docs = search_documents(minute_revenue_total(spark, base), index, ["timeline"], ["timeline", "t_money"])
-    write_search_documents(docs, folder)
-    return docs

@@ -5,8 +5,8 @@ messages of one key go to one partition (hash of the key), so their order is kep
 ``fixed`` sends every writer task's rows to one partition.  ``write_topic`` sends them
 with the Kafka sink when it is available, or writes a folder per partition otherwise.
 
-``search_documents`` builds bulk-index lines with a document id derived from chosen
-columns, so re-indexing after a restart replaces documents instead of duplicating them.
+``document_id`` derives the id of a search document from chosen columns, so re-indexing
+after a restart replaces documents instead of duplicating them.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def topic_messages(df: DataFrame, key: Column, value: Column, partitions: int, p
     out = df.select(key.cast("string").alias("key"), value.cast("string").alias("value"),
                     part.alias("partition"), *([F.col(order)] if order else []))
     if order:
-        out = out.repartition(partitions, "partition").sortWithinPartitions(order).drop(order)
+        out = out.repartition(partitions, "partition").sortWithinPartitions("partition", order).drop(order)
     return out
 
 
@@ -55,16 +55,3 @@ def write_topic(messages: DataFrame, topic: str, options: Mapping[str, str] | No
 def document_id(id_cols: Sequence[str]) -> Column:
     """The id of a search document, which depends on the values of ``id_cols`` alone."""
     return F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in id_cols]), 256)
-
-
-def search_documents(df: DataFrame, index: str, id_cols: Sequence[str], doc_cols: Sequence[str]) -> DataFrame:
-    """Bulk-index lines: an action line with a deterministic ``_id`` and the document line."""
-    doc_id = document_id(id_cols)
-    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), doc_id.alias("_id")).alias("index")))
-    document = F.to_json(F.struct(*[F.col(c) for c in doc_cols]))
-    return df.select(doc_id.alias("doc_id"), F.concat_ws("\n", action, document).alias("bulk"))
-
-
-def write_search_documents(docs: DataFrame, folder: str) -> None:
-    """Write bulk-index lines (one action and one document line per row) as text files."""
-    docs.select("bulk").write.mode("overwrite").text(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from streamtables.functions.text import format_label, money_from_cents
 from streamtables.plans import shop
 from streamtables.sinks.catalog import insert_into
-from streamtables.sinks.topics import search_documents, topic_messages, write_topic
+from streamtables.sinks.topics import topic_messages, write_topic
 from streamtables.sources.files import read_int_lines, read_json_table
 from streamtables.sources.topics import ConnectorUnavailable, read_topic
 from streamtables.operators.windows import with_event_time
@@ -54,23 +54,6 @@ def test_kafka_unavailable_is_reported(spark):
         read_topic(spark, "shop.orders", {"kafka.bootstrap.servers": "localhost:1"}, streaming=False)
 
 
-def test_search_documents_are_idempotent(spark, data_root, tmp_path):
-    base = f"{data_root}/sf0.001"
-    docs = shop.index_minute_revenue(spark, base, str(tmp_path / "idx"))
-    again = shop.index_minute_revenue(spark, base, str(tmp_path / "idx"))
-    assert sorted(r[0] for r in docs.collect()) == sorted(r[0] for r in again.collect())
-    first = docs.first()["bulk"].split("\n")
-    assert json.loads(first[0])["index"]["_index"] == "minute_revenue"
-    assert set(json.loads(first[1])) == {"timeline", "t_money"}
-    assert docs.select("doc_id").distinct().count() == docs.count()
-
-
-def test_search_documents_ids_follow_id_columns(spark):
-    df = spark.createDataFrame([("2026-03-01 00:01", 1.0), ("2026-03-01 00:01", 2.0)], "timeline string, t double")
-    ids = [r[0] for r in search_documents(df, "i", ["timeline"], ["timeline", "t"]).collect()]
-    assert ids[0] == ids[1]
-
-
 def test_insert_into_is_positional(spark, tmp_path):
     spark.sql(f"CREATE TABLE IF NOT EXISTS positional_t (a string, b int) USING parquet LOCATION '{tmp_path}/t'")
     insert_into(spark.createDataFrame([(1, "x")], "b int, a string").select("a", "b"), "positional_t")

@@ -107,3 +107,18 @@ def test_an_outlier_does_not_fill_one_split(spark, keys):
     rows = rows.union(spark.range(3_000).select(F.lit("b"), "id")) if keys else rows
     scan = OrderedScan(rows, keys, ["at"], rows_per_split=1_000)
     assert scan.df.groupBy(*keys, "_split").count().agg(F.max("count")).first()[0] <= 2_000
+
+
+def test_splits_are_found_among_any_number_of_cuts(spark):
+    """Values below, at and above each cut, among none to a few thousand cuts."""
+    from pyspark.sql import functions as F
+
+    from streamtables.operators.ordered import _split_at
+
+    for n_cuts in (0, 1, 2, 3, 7, 8, 3000):
+        cuts = [2.0 * k for k in range(n_cuts)]
+        rows = spark.range(-3, 2 * n_cuts + 3).select(F.col("id").cast("double").alias("_ord"))
+        array = F.from_json(F.lit(str(cuts)), "array<double>")
+        for r in rows.select("_ord", _split_at(array, n_cuts).alias("split")).collect():
+            assert r["split"] == min(n_cuts, max(0, -(-int(r["_ord"]) // 2)))
+    assert spark.sql("SELECT CAST(NULL AS DOUBLE) AS _ord").select(_split_at(array, n_cuts)).first()[0] == 0
