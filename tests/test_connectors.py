@@ -1,13 +1,10 @@
 """Readers, writers and helper functions that have no job of their own."""
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables.functions.text import format_label, money_from_cents
-from streamtables.plans import shop
 from streamtables.sinks.catalog import insert_into
 from streamtables.sinks.topics import topic_messages, write_topic
 from streamtables.sources.files import read_int_lines, read_json_table
