@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.llm import tables, words
-from streamtables.llm.arrow import Batches, map_batches
+from streamtables.llm.arrow import Batches, add_columns, map_batches
 from streamtables.llm.components import connected_components
+from streamtables.llm.set_links import links_between, with_hubs
 
 #: So many lines with one key are all compared with each other.
 _FEW = 4
-#: Shingles are counted in so many slots, to tell rare ones from common ones.
-_SLOTS = 1 << 20
 
 
 def _lines(text: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -77,7 +76,8 @@ def _links(batches: Batches) -> Batches:
     """From rows sorted by key, pairs of lines to compare.
 
     Up to ``_FEW`` lines with one key are all paired.  Of more, each further line is paired with
-    the one before and the first, and every line of the key is also paired with itself.
+    the one before and the first; every line of such a key is also paired with itself, and only
+    these pairs name their key.
     """
     key, code, place, head = np.empty(0, np.int64), np.empty(0, np.int64), 0, 0
     for batch in batches:
@@ -96,12 +96,15 @@ def _links(batches: Batches) -> Batches:
         at = np.arange(known, len(key))
         few, more, fifth = at[places[at] < _FEW], at[places[at] >= _FEW], at[places[at] == _FEW]
         pairs = [(few[places[few] >= k], k) for k in range(1, _FEW)] + [(more, 1)]
-        left = np.concatenate([*(code[i] for i, _ in pairs), code[more], code[more], *(code[fifth - k] for k in range(1, _FEW + 1))])
-        right = np.concatenate([*(code[i - k] for i, k in pairs), heads[more], code[more], *(code[fifth - k] for k in range(1, _FEW + 1))])
+        crowded = np.concatenate([more, *(fifth - k for k in range(1, _FEW + 1))])
+        left = np.concatenate([*(code[i] for i, _ in pairs), code[more], code[crowded]])
+        right = np.concatenate([*(code[i - k] for i, k in pairs), heads[more], code[crowded]])
+        named = np.arange(len(left)) >= len(left) - len(crowded)
+        keys = np.concatenate([np.zeros(len(left) - len(crowded), np.int64), key[crowded]])
         # The last rows go on top of the next batch, where their key may continue.
         kept = max(0, len(key) - _FEW)
         key, code, place, head = key[kept:], code[kept:], places[kept], heads[kept]
-        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(left, right)), pa.array(np.minimum(left, right))], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(left, right)), pa.array(np.minimum(left, right)), pa.array(keys, mask=~named)], names=["a", "b", "key"])
 
 
 def _shingle_sets(text: pa.Array, shingle: int) -> np.ndarray:
@@ -127,61 +130,28 @@ def similarities(a: pa.Array, b: pa.Array, shingle: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _rare_shingles(text: pa.Array, shingle: int, min_similarity: float, common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rarest shingles of each line, of which similar lines share one: row, code, shingles of the line, and of these from here on."""
-    found = _shingle_sets(text, shingle)
-    row, code = (found >> np.uint64(50)).astype(np.int64), (found & np.uint64((1 << 50) - 1)).astype(np.int64)
-    uses = common[code % _SLOTS]
-    order = np.lexsort((code, uses, row))
-    code, uses = code[order], uses[order]
-    size = np.bincount(row, minlength=len(text))
-    left = np.cumsum(size)[row] - np.arange(len(row))
-    size = size[row]
-    # A shingle that is used once has no partner.
-    kept = (left >= min_similarity * size - 1e-6) & (uses > 1)
-    return row[kept], code[kept], size[kept], left[kept]
+def _links_in_crowds(crowded: DataFrame, lines: DataFrame, links: DataFrame, shingle: int, min_similarity: float) -> DataFrame:
+    """Links between lines of crowded keys that ``links`` do not tie yet.
 
-
-def _unlinked_pairs(lines: DataFrame, links: DataFrame, shingle: int, min_similarity: float) -> DataFrame:
-    """All pairs (``a``, ``b``) of lines that can be similar enough and are not yet tied by ``links``.
-
-    The shingles of all lines are put in one order, rare ones first.  Two similar lines share so
-    many that the first one they share stands near the beginning of both, so lines meet by
-    these few.  Common patterns stand last and bring no lines together that differ elsewhere.
+    Lines that are not tied to the hub of a key are compared with all others of that key.
     """
-    def tally(batches: Batches) -> Batches:
-        uses = np.zeros(_SLOTS, np.int64)
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 1024):
-                found = _shingle_sets(batch.column(1).slice(lo, 1024), shingle) & np.uint64((1 << 50) - 1)
-                uses += np.bincount((found % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS)
-        slots = np.flatnonzero(uses)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(uses[slots])], names=["slot", "uses"])
-
-    counted = map_batches(lines, tally, "slot int, uses long").groupBy("slot").agg(F.sum("uses").alias("uses")).toArrow()
-    common = np.zeros(_SLOTS, np.int64)
-    common[counted["slot"].to_numpy()] = counted["uses"].to_numpy()
-    sent = lines.sparkSession.sparkContext.broadcast(common)
-
-    def rare(batches: Batches) -> Batches:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 1024):
-                part = batch.slice(lo, 1024)
-                row, code, size, left = _rare_shingles(part.column(1), shingle, min_similarity, sent.value)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), pa.array(code), pa.array(size.astype(np.int32)), pa.array(left.astype(np.int32))], names=["code", "shingle", "size", "left"])
-
-    entries = map_batches(lines, rare, "code long, shingle long, size int, left int")
-    entries = entries.join(connected_components(links), F.col("code") == F.col("node"), "left").select("shingle", "code", "size", "left", F.coalesce("root", "code").alias("root"))
-    entries = tables.store(entries, "line-shingles")
-    # Most lines of a shingle are often tied already; these are not paired with each other.
-    shared = entries.groupBy("shingle").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    entries = tables.store(entries.join(shared.select("shingle", "main"), "shingle").withColumn("tied", F.col("root") == F.col("main")).drop("main"), "line-shared-shingles")
-    # The shorter line of a pair has the shared shingle even nearer to its beginning.
-    short = entries.filter(F.col("left") * (1 + min_similarity) >= F.col("size") * 2 * min_similarity - 1e-6).alias("x")
-    enough = F.least("x.left", "y.left") * (1 + min_similarity) >= (F.col("x.size") + F.col("y.size")) * min_similarity - 1e-6
-    match = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & (F.col("x.size") <= F.col("y.size")) & enough
-    found = short.filter("not tied").join(entries.alias("y"), match).union(short.filter("tied").join(entries.filter("not tied").alias("y"), match))
-    return found.select(F.greatest("x.code", "y.code").alias("a"), F.least("x.code", "y.code").alias("b")).distinct()
+    def sets(batch: pa.RecordBatch) -> list[pa.Array]:
+        out: list[bytes] = []
+        for lo in range(0, batch.num_rows, 1024):
+            n = min(1024, batch.num_rows - lo)
+            found = _shingle_sets(batch.column(1).slice(lo, n), shingle)
+            edges = np.searchsorted(found >> np.uint64(50), np.arange(n + 1, dtype=np.uint64))
+            codes = found & np.uint64((1 << 50) - 1)
+            out += [codes[x:y].tobytes() for x, y in zip(edges[:-1], edges[1:], strict=True)]
+        return [pa.array(out, pa.binary())]
+
+    members = crowded.select("key", F.col("a").alias("node"), F.lit(0).alias("n_shingles"))
+    met = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    others = members.join(met, "key").groupBy("node").agg(F.sum("n").alias("others"))
+    placed = tables.store(with_hubs(members, others), "crowded-lines")
+    codes = add_columns(lines.join(others, F.col("code") == F.col("node"), "left_semi"), "shingles binary", sets)
+    codes = tables.store(codes.select(F.col("code").alias("node"), "shingles"), "line-shingles")
+    return links_between(placed, connected_components(links), codes, round(100 * min_similarity)).toDF("a", "b")
 
 
 def near_lines(docs: DataFrame, text: str, shingle: int, min_similarity: float, bands: int, rows: int) -> DataFrame:
@@ -189,8 +159,8 @@ def near_lines(docs: DataFrame, text: str, shingle: int, min_similarity: float,
 
     Lines that share the key of a band are candidates.  If only a few share it, all are
     compared.  If many do, each is compared with its neighbour and with the first line, which
-    ties most copies with few comparisons; then all such lines that are still apart meet again
-    by their rarest shingles, which misses no similar pair.
+    ties most copies with few comparisons; then those that are still apart from the rest are
+    compared with all lines of the key.
     """
     def keys(batches: Batches) -> Batches:
         for batch in batches:
@@ -214,7 +184,7 @@ def near_lines(docs: DataFrame, text: str, shingle: int, min_similarity: float,
     # Order within a key differs by band, so each band compares other pairs.
     order = F.xxhash64("key", "code")
     dealt = map_batches(body, keys, "key long, code long").repartition("key").sortWithinPartitions("key", order)
-    pairs = map_batches(dealt, _links, "a long, b long")
+    pairs = map_batches(dealt, _links, "a long, b long, key long")
     pairs = tables.store(pairs.distinct(), "line-pairs")
     wanted = pairs.select("a").union(pairs.select("b")).toDF("wanted").distinct()
     lines = map_batches(body, texts, "code long, line string").join(wanted, F.col("code") == F.col("wanted"), "left_semi")
@@ -224,11 +194,11 @@ def near_lines(docs: DataFrame, text: str, shingle: int, min_similarity: float,
         sides = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b").select("a", "b", "line_a", "line_b")
         return tables.store(map_batches(sides, verify, "a long, b long"), "line-links")
 
-    links = similar(pairs.filter("a <> b"))
-    crowded = lines.join(pairs.filter("a = b").select("a"), F.col("code") == F.col("a"), "left_semi")
+    links = similar(pairs.filter("key IS NULL AND a <> b"))
+    crowded = pairs.filter("key IS NOT NULL")
     if crowded.isEmpty():
         return links
-    return links.union(similar(_unlinked_pairs(crowded, links, shingle, min_similarity)))
+    return links.union(tables.store(_links_in_crowds(crowded, lines, links, shingle, min_similarity), "crowded-links"))
 
 
 def drop_near_lines(

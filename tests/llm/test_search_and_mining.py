@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamtables.llm import negatives, search, sketches, tables, words
+from streamtables.llm import negatives, search, set_links, sketches, tables, words
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,9 +120,9 @@ def _components(rows, shingle=4, percent=80):
     return sorted(((rows[k][0], len(sets[k]), smallest[r], rows[k][0] == smallest[r]) for k, r in enumerate(root)), key=str)
 
 
-@pytest.mark.parametrize("group_sets", [sketches.GROUP_SETS, 2])
+@pytest.mark.parametrize("group_sets", [set_links.GROUP_SETS, 2])
 def test_near_duplicates_are_the_components_of_all_links(docs, rows, monkeypatch, group_sets):
-    monkeypatch.setattr(sketches, "GROUP_SETS", group_sets)
+    monkeypatch.setattr(set_links, "GROUP_SETS", group_sets)
     assert sorted((tuple(r) for r in sketches.near_duplicates(docs).collect()), key=str) == _components(rows)
 
 
