@@ -135,7 +135,7 @@ def near_copy_components(spark: SparkSession, base: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
     """The 50 best documents for the text of each benchmark item, to review what comes close to it."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    index = tables.store(search.index_documents(docs), "search-index")
+    index = tables.store(search.index_documents(docs), "search-index", search.STORE_OPTIONS)
     return search.search(index, read_table(spark, base, "benchmark").select("item_id", "text"), k=50)
 
 

@@ -18,6 +18,8 @@ from streamtables.llm.arrow import Batches, map_batches
 
 #: A segment of the index holds documents with about this many bytes of text; a longer text is a segment of its own.
 SEGMENT_BYTES = 8 << 20
+#: How to store an index: Parquet keeps a row group in memory while it writes or reads it, so each holds one segment.
+STORE_OPTIONS = {"parquet.block.row.count.limit": "1"}
 #: Queries are sent to the executors in blocks of about this many bytes of text.
 QUERY_BYTES = 4 << 20
 #: A query's shortest lists are summed up first, as long as they hold no more postings than this share of the segment's documents.
@@ -66,7 +68,7 @@ def index_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     Terms are runs of letters and digits without regard to the case of A-Z.  Only the key
     and the text are read.  Null and empty texts have no terms, and rows that share a key
-    are documents of their own.  Store the result before searching it.
+    are documents of their own.  Store the result with ``STORE_OPTIONS`` before searching it.
     """
     schema = f"key array<{docs.schema[key].dataType.simpleString()}>, {_POSTINGS}"
     names = ["key", *(c.split()[0] for c in _POSTINGS.split(", "))]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,14 +13,14 @@ from streamtables import session
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def store(df: DataFrame, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder, with the writer's ``options``, and read it back.
 
     The table cuts the lineage, survives lost executors, and has a known size, so Spark
     broadcasts it in a later join only if it is small.
     """
     path = f"{session.job_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

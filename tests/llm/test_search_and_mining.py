@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,14 @@ def test_search_in_nothing_and_for_nothing(spark, docs, empty):
     assert search.search(tables.store(search.index_documents(docs), "index"), queries.limit(0)).count() == 0
 
 
+def test_stored_index_is_read_a_segment_at_a_time(spark, docs):
+    stored = tables.store(search.index_documents(docs).coalesce(1), "index", search.STORE_OPTIONS)
+    (name,) = stored.inputFiles()
+    metadata = pq.ParquetFile(name.removeprefix("file://")).metadata
+    assert metadata.num_rows > 1
+    assert metadata.num_row_groups == metadata.num_rows
+
+
 def test_lists_out_of_reach_are_skipped_without_loss():
     pick = np.random.default_rng(1)
     for _ in range(200):
