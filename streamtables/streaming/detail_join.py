@@ -1,10 +1,8 @@
-"""The order/review detail join over two change feeds, as a join of two streams.
+"""The order/review detail join over two change feeds that are read as streams.
 
-Each feed becomes a stream of signed changes of its current rows (``signed_rows``).  Spark's
-stream-stream join keeps both sides in its state store, matches each new change with all
-changes of the other side so far, and multiplies the weights: summed up, that is the join of the
-current rows.  A micro-batch so reads its own messages and the state of their keys, not the
-tables, and it does not matter in which order messages land.
+Each micro-batch becomes signed changes of the current rows of both feeds (``feed_rows``).
+They are joined with each other and with the earlier changes of the other feed, and the weights
+are multiplied: summed up, that is the join of the current rows, in whatever order messages land.
 
 The changes of a micro-batch are netted per distinct row and published as changelog-json
 messages keyed by order id (retractions ``-D`` first, then ``+I``, each repeated by its
@@ -18,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtables import session
 from streamtables.operators import changelog as cl
 from streamtables.operators.joins import DETAIL_FIELDS, changelog_join
 from streamtables.sources.tables import if_written
-from streamtables.streaming.runner import run_available
-from streamtables.streaming.signed_rows import signed_rows
+from streamtables.streaming.feed_rows import Feed, SignedRows, run_signed_rows
 
 DETAIL_TYPES = {f.name: f.dataType for f in cl.ORDER_SCHEMA.fields}
 DETAIL_TYPES.update({f.name: f.dataType for f in cl.REVIEW_SCHEMA.fields})
@@ -83,12 +79,14 @@ def declare_detail_table(spark: SparkSession, name: str, location: str) -> None:
 
 
 def run_detail_join(spark: SparkSession, orders: DataFrame, reviews: DataFrame, work: str, table: str | None = None) -> DetailPublisher:
-    """Process all available messages of both feeds through the stream-stream join."""
-    session.prepare(spark)
-    session.use_rocksdb_state(spark)
+    """Process all available messages of both feeds."""
     publisher = DetailPublisher(work, table)
-    changes = changelog_join(signed_rows(orders, cl.ORDER_SCHEMA), signed_rows(reviews, cl.REVIEW_SCHEMA))
-    run_available(changes.writeStream.outputMode("append").foreachBatch(publisher.publish), f"{work}/checkpoint")
+    rows = SignedRows({"orders": Feed(orders, cl.ORDER_SCHEMA), "reviews": Feed(reviews, cl.REVIEW_SCHEMA)}, work)
+
+    def publish(own: SparkSession, batch_id: int) -> None:
+        publisher.publish(rows.joined(own, "orders", "reviews", batch_id, changelog_join), batch_id)
+
+    run_signed_rows(spark, rows, publish)
     return publisher
 
 
