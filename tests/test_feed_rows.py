@@ -10,6 +10,7 @@ from streamtables.plans import streams
 from streamtables.streaming import feed_rows
 
 JOBS = [
+    streams.review_order_lines_stream,
     streams.order_review_detail_stream,
 ]
 MESSAGES = [("c", 1, 10, "a"), ("u", 2, 20, "b"), ("u", 3, 20, "c"), ("d", 5, 40, "c"), ("u", 4, 50, "late")]
