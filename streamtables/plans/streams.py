@@ -23,7 +23,7 @@ from streamtables.plans import devices, shop
 from streamtables.sources.tables import read_table, read_table_stream
 from streamtables.streaming import alerts, detail_changes, feeds, ingest, keyed_index, keyed_totals, last_day, person_state, revenue, review_lines, window_reports, windows_stream
 
-from streamtables.streaming.signed_rows import signed_rows
+from streamtables.streaming.feed_rows import Feed
 
 session.ship_with_tasks(__name__)
 
@@ -199,8 +199,8 @@ def minute_sales_report_stream(spark: SparkSession, base: str, work: str | None
     """
     work = work or session.stable_dir(spark, "minute_sales_report_stream", base)
     fields = T.StructType([f for f in cl.ORDER_SCHEMA.fields if f.name in ("id", "timestamps", "productId", "productCount", "priceSum")])
-    orders = signed_rows(read_table_stream(spark, base, "order_feed", max_files_per_trigger), fields).drop("_from", "_to")
-    reports = window_reports.WindowReports(work, orders.schema, "timestamps", 60_000, 1000, report, schema)
+    orders = Feed(read_table_stream(spark, base, "order_feed", max_files_per_trigger), fields)
+    reports = window_reports.WindowReports(work, T.StructType([*fields.fields, T.StructField("_w", T.IntegerType())]), "timestamps", 60_000, 1000, report, schema)
     window_reports.run_window_reports(spark, orders, reports)
     return reports.table(spark)
 

@@ -20,7 +20,7 @@ from streamtables.operators.changelog import net_rows
 from streamtables.operators.stateful import window_apply
 from streamtables.operators.windows import window_start_ms
 from streamtables.sources.tables import if_written
-from streamtables.streaming.runner import run_available
+from streamtables.streaming.feed_rows import Feed, SignedRows, run_signed_rows
 
 session.ship_with_tasks(__name__)
 
@@ -99,9 +99,13 @@ class WindowReports:
         return reports.join(latest, ["_window_ms", "version"]).select(columns)
 
 
-def run_window_reports(spark: SparkSession, rows: DataFrame, reports: WindowReports) -> None:
-    """Report the windows of all available signed ``rows``, then those still open."""
-    session.prepare(spark)
-    session.use_rocksdb_state(spark)
-    run_available(rows.writeStream.outputMode("append").foreachBatch(reports.publish), f"{reports.work}/checkpoint")
+def run_window_reports(spark: SparkSession, feed: Feed, reports: WindowReports) -> None:
+    """Report the windows of the rows that all available messages describe, then those still open."""
+    rows = SignedRows({"rows": feed}, f"{reports.work}/feed")
+
+    def publish(own: SparkSession, batch_id: int) -> None:
+        changes = rows.changes(own, "rows", batch_id).where(F.col("batch") == batch_id)
+        reports.publish(changes.drop("_from", "_to", "batch"), batch_id)
+
+    run_signed_rows(spark, rows, publish)
     reports.close_all(spark)
