@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamtables import session
 from streamtables.operators import changelog as cl
@@ -21,8 +20,8 @@ from streamtables.operators.ordered import running_aggregates
 from streamtables.sources.tables import if_written
 from streamtables.streaming.detail_join import DETAIL_SCHEMA
 from streamtables.streaming.runner import run_available
+from streamtables.streaming.feed_rows import FOREVER, Feed, SignedRows, row_versions
 
-FOREVER = (1 << 63) - 1
 COLUMNS = ["_seq", "commit_ms", "_op", "key", "id", "review_id", *DETAIL_FIELDS[1:]]
 SCHEMA = "_seq long, commit_ms long, _op string, key string, review_id long, batch long, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in DETAIL_SCHEMA.fields)
@@ -30,45 +29,10 @@ SCHEMA = "_seq long, commit_ms long, _op string, key string, review_id long, bat
 PLACES = 1024
 
 
-ENVELOPE = T.StructType([
-    T.StructField("side", T.StringType()), T.StructField("msg_offset", T.LongType()),
-    T.StructField("op", T.StringType()), T.StructField("source_pos", T.LongType()),
-    T.StructField("order_before", cl.ORDER_SCHEMA), T.StructField("order_after", cl.ORDER_SCHEMA),
-    T.StructField("review_before", cl.REVIEW_SCHEMA), T.StructField("review_after", cl.REVIEW_SCHEMA),
-])
-
-
-def tagged_union(orders: DataFrame, reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Both feeds as one stream of envelopes with a ``side`` tag and the message columns ``keep``."""
-    def shape(df: DataFrame, side: str) -> DataFrame:
-        mine, other = ("order", "review") if side == "orders" else ("review", "order")
-        other_schema = cl.REVIEW_SCHEMA if side == "orders" else cl.ORDER_SCHEMA
-        return df.select(
-            F.lit(side).alias("side"), "msg_offset", "op", "source_pos", *keep,
-            F.col("before").alias(f"{mine}_before"), F.col("after").alias(f"{mine}_after"),
-            F.lit(None).cast(other_schema).alias(f"{other}_before"),
-            F.lit(None).cast(other_schema).alias(f"{other}_after"),
-        ).select(*ENVELOPE.fieldNames(), *keep)
-    return shape(orders, "orders").unionByName(shape(reviews, "reviews"))
-
-
-def _periods(messages: DataFrame, side: str, since: int) -> DataFrame:
-    """The row images of one feed with the commit times ``_from`` and ``_to`` between which they
-    are live, without those that ended before ``since``."""
-    feed = messages.where(F.col("side") == side).select(
-        "op", "source_pos", "source_ts_ms", F.col(f"{side[:-1]}_before").alias("before"), F.col(f"{side[:-1]}_after").alias("after"))
-    image = F.when(F.col("op") == "d", F.col("before")).when(F.col("op").isNotNull(), F.col("after"))
-    steps = feed.select(image.alias("image"), "op", "source_ts_ms", (-F.col("source_pos")).alias("_back")).where("image IS NOT NULL")
-    steps = steps.withColumn("_id", F.col("image.id"))
-    # The first commit among the later messages of the id ends an image.
-    ended = running_aggregates(steps, ["_id"], ["_back"], {"_end": ("min", "source_ts_ms")}, exclusive=True)
-    spans = ended.select("image.*", "op", F.col("source_ts_ms").alias("_from"), F.coalesce("_end", F.lit(FOREVER)).alias("_to"))
-    return spans.where((F.col("op") != "d") & (F.col("_from") < F.col("_to")) & (F.col("_to") >= since)).drop("op")
-
-
-def _changes(messages: DataFrame, since: int, published: int) -> DataFrame:
+def _changes(orders: DataFrame, reviews: DataFrame, since: int, published: int) -> DataFrame:
     """All changes from the commit time ``since`` on, numbered from ``published``."""
-    rows = detail_periods(_periods(messages, "orders", since), _periods(messages, "reviews", since))
+    # Row images that ended before have no part in them.
+    rows = detail_periods(*(row_versions(messages).where(F.col("_to") >= since) for messages in (orders, reviews)))
     ends = F.array(F.struct(F.col("_from").alias("commit_ms"), F.lit(1).alias("_w")), F.struct(F.col("_to").alias("commit_ms"), F.lit(-1).alias("_w")))
     steps = rows.select("review_id", *DETAIL_FIELDS, F.inline(ends)).where(F.col("commit_ms").between(since, FOREVER - 1))
     found = cl.net_rows(steps, ["commit_ms", "review_id", *DETAIL_FIELDS])
@@ -96,19 +60,19 @@ def published_changes(spark: SparkSession, work: str, before: int | None = None)
 
 def run_detail_changes(spark: SparkSession, orders: DataFrame, reviews: DataFrame, work: str) -> None:
     """Publish the changes that all available messages of both feeds make to the joined rows."""
-    session.prepare(spark)
-    session.use_rocksdb_state(spark)
+    rows = SignedRows({"orders": Feed(orders, cl.ORDER_SCHEMA), "reviews": Feed(reviews, cl.REVIEW_SCHEMA)}, work)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         own = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{work}/messages/batch={batch_id}")
-        messages = own.read.schema(batch.schema.add("batch", "long")).parquet(f"{work}/messages").where(F.col("batch") <= batch_id)
-        since = messages.where(F.col("batch") == batch_id).agg(F.min("source_ts_ms")).first()[0]
+        rows.land(batch, batch_id)
+        landed = [rows.messages(own, name, batch_id) for name in rows.feeds]
+        times = landed[0].select("ms", "batch").union(landed[1].select("ms", "batch"))
+        since = times.where(F.col("batch") == batch_id).agg(F.min("ms")).first()[0]
         if since is None:
             return
         last = published_changes(own, work, batch_id).where(F.col("commit_ms") < since).agg(F.max("_seq")).first()[0]
-        _changes(messages, since, 0 if last is None else last + 1).write.mode("overwrite").parquet(f"{work}/topic/batch={batch_id}")
+        _changes(*landed, since, 0 if last is None else last + 1).write.mode("overwrite").parquet(f"{work}/topic/batch={batch_id}")
         own.range(1).select(F.lit(since).alias("since")).write.mode("overwrite").parquet(f"{work}/starts/batch={batch_id}")
 
-    stream = tagged_union(orders, reviews, keep=("source_ts_ms",)).dropDuplicates(["side", "msg_offset"])
-    run_available(stream.writeStream.foreachBatch(publish), f"{work}/checkpoint")
+    session.prepare(spark)
+    run_available(rows.stream().writeStream.foreachBatch(publish), f"{work}/checkpoint")

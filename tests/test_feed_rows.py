@@ -10,6 +10,7 @@ from streamtables.plans import streams
 from streamtables.streaming import feed_rows
 
 JOBS = [
+    streams.order_review_detail_stream_changes,
     streams.minute_sales_report_stream,
     streams.review_order_lines_stream,
     streams.order_review_detail_stream,
