@@ -29,14 +29,19 @@ def run_sliding_revenue(spark: SparkSession, landing: str, work: str, slides: in
     A window covers ``slides`` slides of ``slide_ms``.  Messages with the same offset count once,
     also across files and runs; changes without a time are left out.
     """
-    session.use_rocksdb_state(spark)
+    session.prepare(spark)
     feed = read_json_table(spark, landing, T.StructType.fromDDL(_MESSAGE), streaming=True, corrupt_col=None)
-    changes = cl.expand_envelope(feed.dropDuplicates(["msg_offset"]), ("timestamps", "priceSum"))
-    timed = changes.where("timestamps IS NOT NULL").select(F.floor(F.col("timestamps") / slide_ms).alias("pane"), (F.col("priceSum") * cl.weight()).alias("amount"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         own = batch.sparkSession
-        panes = batch.groupBy("pane").agg(F.count(F.lit(1)).alias("changes"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(30,2)").alias("net"))
+        new = batch.dropDuplicates(["msg_offset"])
+        if batch_id:
+            read = own.read.schema("msg_offset long, batch long").parquet(f"{work}/messages").where(F.col("batch") < batch_id)
+            new = new.join(read.select("msg_offset"), "msg_offset", "left_anti")
+        new.write.mode("overwrite").parquet(f"{work}/messages/batch={batch_id}")
+        changes = cl.expand_envelope(own.read.schema(new.schema).parquet(f"{work}/messages/batch={batch_id}"), ("timestamps", "priceSum"))
+        timed = changes.where("timestamps IS NOT NULL").select(F.floor(F.col("timestamps") / slide_ms).alias("pane"), (F.col("priceSum") * cl.weight()).alias("amount"))
+        panes = timed.groupBy("pane").agg(F.count(F.lit(1)).alias("changes"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(30,2)").alias("net"))
         panes.write.mode("overwrite").parquet(f"{work}/panes/batch={batch_id}")
         stored = own.read.schema(_PANES).parquet(f"{work}/panes").where(F.col("batch") <= batch_id)
         first, last = stored.where(F.col("batch") == batch_id).agg(F.min("pane"), F.max("pane")).first()
@@ -48,7 +53,7 @@ def run_sliding_revenue(spark: SparkSession, landing: str, work: str, slides: in
         windows = hop_totals(near, slides, "changes", ["net", "new"]).where("new > 0")
         windows.select("window", "changes", F.col("net").cast("decimal(30,2)").alias("net")).write.mode("overwrite").parquet(f"{work}/windows/batch={batch_id}")
 
-    run_available(timed.writeStream.outputMode("append").foreachBatch(publish), f"{work}/checkpoint")
+    run_available(feed.writeStream.outputMode("append").foreachBatch(publish), f"{work}/checkpoint")
 
 
 def sliding_revenue(spark: SparkSession, work: str, slides: int = 1440, slide_ms: int = MINUTE_MS) -> DataFrame:

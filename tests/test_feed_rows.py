@@ -1,13 +1,14 @@
 """Rows of keyed change feeds over several micro-batches; all messages are made up for the tests."""
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import types as T
 
 from streamtables.operators import changelog as cl
 from streamtables.plans import streams
-from streamtables.streaming import feed_rows
+from streamtables.streaming import feed_rows, last_day
 
 JOBS = [
     streams.order_review_detail_stream_changes,
@@ -43,3 +44,15 @@ def test_job_keeps_no_state_for_each_key(spark, data_root, tmp_path, job):
     assert job(spark, f"{data_root}/sf0.001", work=str(tmp_path)).count() > 0
     checkpoints = [folder for folder, _, _ in os.walk(tmp_path) if folder.endswith("/checkpoint")]
     assert checkpoints and not any(os.path.exists(f"{c}/state") for c in checkpoints)
+
+
+def test_messages_read_again_count_once_without_a_state_store(spark, tmp_path):
+    image = T.StructType.fromDDL("timestamps long, priceSum decimal(10,2)")
+    schema = T.StructType.fromDDL("msg_offset long, op string, source_pos long").add("before", image).add("after", image)
+    for landed in ([1, 2, 2], [2, 3]):
+        rows = [(k, "c", k, None, (60_000 * k, Decimal(k))) for k in landed]
+        spark.createDataFrame(rows, schema).write.mode("append").json(f"{tmp_path}/in")
+        last_day.run_sliding_revenue(spark, f"{tmp_path}/in", f"{tmp_path}/work", slides=1)
+    found = last_day.sliding_revenue(spark, f"{tmp_path}/work", slides=1).select("net_spend", "changes").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1)]
+    assert not os.path.exists(f"{tmp_path}/work/checkpoint/state")
