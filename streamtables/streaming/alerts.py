@@ -1,15 +1,18 @@
 """Rising-value alerts and incidents of keyed readings, exact in any landing order.
 
-Readings are kept per key and day (map state), each day with what is known at its end.  New
-readings, however late, are put into their days, and the key is replayed from the first of
-these on until a day ends as it did before.  An alert that is still pending when the readings
-end is raised by an event-time timer, once the latest reading of any key has passed its time.
-Every change of what was published is sent with a weight: -1 takes a row back, 1 adds one.
+Keys share state in groups, so that one read or write of the state store serves many keys.
+Readings are kept per group and day (map state), each key's with what was known of it before
+that day.  New readings, however late, are put into their days, and their key is replayed from
+the first of these on until a later day begins as it did before.  An alert that is still pending
+when the readings end is raised by an event-time timer, once the latest reading of any key has
+passed its time.  Every change of what was published is sent with a weight: -1 takes a row back,
+1 adds one.
 """
 
 from __future__ import annotations
 
 import json
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -30,6 +33,8 @@ session.ship_with_tasks(__name__)
 #: ``rise_us`` is the time that armed the first alert of the rise.
 CHANGES = "key string, kind string, rise_us long, armed_us long, peak int, cleared_us long, _w int"
 DAY_US = 86_400_000_000
+#: How many groups the keys are dealt into.  Stored state depends on it.
+GROUPS = 1024
 
 
 class Rise(NamedTuple):
@@ -61,64 +66,113 @@ def follow(rise: Rise, readings: list[tuple[int, int, int]], interval_us: int) -
     return Rise(last, armed, first, raised), rows
 
 
+class Latest(NamedTuple):
+    """The last day of a key that has readings, what is known after it, and the rows sent of a rise that is still open."""
+
+    day: int
+    rise: Rise
+    shown: list[tuple]
+
+
 class RisingProcessor(StatefulProcessor):
-    """Raises an alert when a key's values keep rising for ``interval_us`` without a drop."""
+    """Raises an alert when a key's values keep rising for ``interval_us`` without a drop.
+
+    It is called for a group of keys and follows each key on its own.
+    """
 
     def __init__(self, interval_us: int) -> None:
         self.interval_us = interval_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.days = handle.getMapState("days", "day int", "readings string, after string, rows string")
-        self.shown = handle.getListState("shown", "row string")
+        self.days = handle.getMapState("days", "day int", "keys string")
+        self.latest = handle.getListState("latest", "key string, day int, rise string, shown string")
         self.wake = handle.getValueState("wake", "ms long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        landed: dict[int, set[tuple[int, int, int]]] = {}
-        for r in rows:
-            landed.setdefault(r.us // DAY_US, set()).add((r.us, r.number, r.value))
-        known = sorted({d[0] for d in self.days.keys()} | set(landed))
-        first = known.index(min(landed))
-        rise = Rise() if not first else Rise(*json.loads(self.days.getValue((known[first - 1],))[1]))
-        changes: Counter = Counter()
-        for day in known[first:]:
-            stored = self.days.getValue((day,)) if self.days.containsKey((day,)) else ("[]", None, "[]")
-            readings = [tuple(x) for x in json.loads(stored[0])]
-            if day in landed:
-                readings = sorted(set(readings) | landed.pop(day))
-            rise, made = follow(rise, readings, self.interval_us)
-            changes.update(made)
-            changes.subtract([tuple(x) for x in json.loads(stored[2])])
-            after = json.dumps(rise)
-            self.days.updateValue((day,), (json.dumps(readings), after, json.dumps(made)))
-            if after == stored[1] and not landed:
-                # All later days begin, and so end, as before.
-                rise = Rise(*json.loads(self.days.getValue((known[-1],))[1]))
-                break
-        yield from self._show(key, rise, timerValues.getCurrentWatermarkInMs(), changes)
+        landed: dict[int, dict[str, array]] = {}
+        for _, k, *reading in rows:
+            landed.setdefault(reading[0] // DAY_US, {}).setdefault(k, array("q")).extend(reading)
+        first, last = ({k: day for day in sorted(landed, reverse=back) for k in landed[day]} for back in (True, False))
+        held = {d[0] for d in self.days.keys()}
+        known = sorted(held | set(landed))
+        latest = self._read_latest()
+        rises = self._before(first, latest, sorted(held))
+        end = {k: max(day, latest[k].day) if k in latest else day for k, day in last.items()}
+        followed: set[str] = set()
+        for day in known:
+            new = landed.pop(day, {})
+            followed.update(new)
+            if not followed:
+                continue
+            stored, changes = self._read_day(day) if day in held else {}, Counter()
+            for k in [k for k in followed if k in new or k in stored]:
+                before, readings, made = stored.get(k, (None, [], []))
+                if k not in new and day > last[k] and rises[k] == before:
+                    # All later days begin, and so end, as before.
+                    rises[k] = latest[k].rise
+                    followed.remove(k)
+                    continue
+                if k in new:
+                    numbers = iter(new[k])
+                    readings = sorted({*readings, *zip(numbers, numbers, numbers)})
+                before = rises[k]
+                rises[k], rows_now = follow(before, readings, self.interval_us)
+                changes.update((k, row) for row in rows_now)
+                changes.subtract((k, row) for row in made)
+                stored[k] = (before, readings, rows_now)
+                if day == end[k]:
+                    followed.remove(k)
+            self.days.updateValue((day,), (json.dumps([(k, *kept) for k, kept in stored.items()]),))
+            yield from _weighted(changes)
+        for k, rise in rises.items():
+            latest[k] = Latest(end[k], rise, latest[k].shown if k in latest else [])
+        yield from self._show(latest, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         self.wake.clear()
-        last = max(d[0] for d in self.days.keys())
-        yield from self._show(key, Rise(*json.loads(self.days.getValue((last,))[1])), timerValues.getCurrentWatermarkInMs(), Counter())
-
-    def _show(self, key, rise: Rise, watermark_ms: int, changes: Counter) -> Iterator[Row]:
-        """Send all changes, with those of the rise that is still open at the given time."""
-        open_rows, due = [], None if rise.armed is None else -(-(rise.armed + self.interval_us) // 1000)
-        if due is not None and due <= watermark_ms:
-            open_rows.append(("alert", rise.first, rise.armed, None, None))
-            due = None
-        if rise.raised or open_rows:
-            open_rows.append(("rise", rise.first, None, rise.last, None))
-        before = [tuple(json.loads(r[0])) for r in self.shown.get()]
-        changes.update(open_rows)
-        changes.subtract(before)
-        if open_rows != before:
-            self.shown.put([(json.dumps(r),) for r in open_rows]) if open_rows else self.shown.clear()
-        self._wake_at(due)
-        for row, weight in changes.items():
-            if weight:
-                yield Row(key=key[0], kind=row[0], rise_us=row[1], armed_us=row[2], peak=row[3], cleared_us=row[4], _w=weight)
+        yield from self._show(self._read_latest(), timerValues.getCurrentWatermarkInMs())
+
+    def _read_day(self, day: int) -> dict[str, tuple[Rise, list[tuple], list[tuple]]]:
+        """Each key's readings of a day, with what was known before them and the rows they finished."""
+        return {k: (Rise(*before), [tuple(x) for x in readings], [tuple(x) for x in made])
+                for k, before, readings, made in json.loads(self.days.getValue((day,))[0])}
+
+    def _read_latest(self) -> dict[str, Latest]:
+        return {k: Latest(day, Rise(*json.loads(rise)), [tuple(x) for x in json.loads(shown)]) for k, day, rise, shown in self.latest.get()}
+
+    def _before(self, first: dict[str, int], latest: dict[str, Latest], held: list[int]) -> dict[str, Rise]:
+        """What was known of each key before the first day on which it has new readings."""
+        rises = {k: latest[k].rise if k in latest else Rise() for k in first}
+        late = {k for k, day in first.items() if k in latest and day <= latest[k].day}
+        for day in held:
+            if not late:
+                break
+            if any(first[k] <= day for k in late):
+                stored = self._read_day(day)
+                found = {k for k in late if k in stored and first[k] <= day}
+                rises.update((k, stored[k][0]) for k in found)
+                late -= found
+        return rises
+
+    def _show(self, latest: dict[str, Latest], watermark_ms: int) -> Iterator[Row]:
+        """Send what has changed of the rises that are still open at the given time."""
+        changes, wake = Counter(), None
+        for k, (day, rise, shown) in latest.items():
+            open_rows, due = [], None if rise.armed is None else -(-(rise.armed + self.interval_us) // 1000)
+            if due is not None and due <= watermark_ms:
+                open_rows.append(("alert", rise.first, rise.armed, None, None))
+            elif due is not None:
+                wake = due if wake is None else min(wake, due)
+            if rise.raised or open_rows:
+                open_rows.append(("rise", rise.first, None, rise.last, None))
+            if open_rows != shown:
+                changes.update((k, row) for row in open_rows)
+                changes.subtract((k, row) for row in shown)
+                latest[k] = Latest(day, rise, open_rows)
+        self.latest.put([(k, day, json.dumps(rise), json.dumps(shown)) for k, (day, rise, shown) in latest.items()])
+        self._wake_at(wake)
+        yield from _weighted(changes)
 
     def _wake_at(self, ms: int | None) -> None:
         current = self.wake.get()[0] if self.wake.exists() else None
@@ -135,23 +189,30 @@ class RisingProcessor(StatefulProcessor):
         pass
 
 
+def _weighted(changes: Counter) -> Iterator[Row]:
+    for (key, row), weight in changes.items():
+        if weight:
+            yield Row(key=key, kind=row[0], rise_us=row[1], armed_us=row[2], peak=row[3], cleared_us=row[4], _w=weight)
+
+
 def run_rising(spark: SparkSession, readings: DataFrame, key: str, ts: str, number: str, value: str, work: str, interval_s: int = 10) -> None:
     """Follow all available readings; equal (time, number, value) rows of a key count once."""
     session.prepare(spark)
     session.use_rocksdb_state(spark)
     timed = readings.withWatermark(ts, "0 seconds")
     # The watermark only drives the timers: without its column, no late reading is dropped.
-    rows = timed.select(F.col(key).alias("key"), F.unix_micros(ts).alias("us"), F.col(number).alias("number"), F.col(value).alias("value"))
-    changes = keyed_process(rows, ["key"], RisingProcessor(interval_s * 1_000_000), CHANGES, time_mode="EventTime")
+    group = F.pmod(F.xxhash64(key), F.lit(GROUPS)).cast("int").alias("group")
+    rows = timed.select(group, F.col(key).alias("key"), F.unix_micros(ts).alias("us"), F.col(number).alias("number"), F.col(value).alias("value"))
+    changes = keyed_process(rows, ["group"], RisingProcessor(interval_s * 1_000_000), CHANGES, time_mode="EventTime")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/changes/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{work}/group-changes/batch={batch_id}")
 
-    run_available(changes.writeStream.outputMode("append").foreachBatch(publish), f"{work}/checkpoint")
+    run_available(changes.writeStream.outputMode("append").foreachBatch(publish), f"{work}/group-checkpoint")
 
 
 def _published(spark: SparkSession, work: str, kind: str) -> DataFrame:
-    stored = if_written(lambda: spark.read.schema(CHANGES).parquet(f"{work}/changes"))
+    stored = if_written(lambda: spark.read.schema(CHANGES).parquet(f"{work}/group-changes"))
     changes = spark.createDataFrame([], CHANGES) if stored is None else stored.where(F.col("kind") == kind)
     return net_rows(changes, ["key", "rise_us", "armed_us", "peak", "cleared_us"])
 

@@ -1,12 +1,15 @@
 """Alerts, incidents and reviewed order lines on streams that land in any order."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from streamtables.plans import custom, devices, streams
 from streamtables.sources.tables import read_table
+from streamtables.streaming.alerts import DAY_US, RisingProcessor
 
 
 def _land_late(spark, base, landing, names, late):
@@ -67,6 +70,75 @@ def test_keyed_process_gives_all_alerts_in_any_landing_order(spark, data_root, t
     assert sorted(map(tuple, found.where("kind = 'person'").drop("kind").collect())) == sorted(map(tuple, batch.collect()))
 
 
+class _State:
+    """Map, list or value state in memory that counts how often it is used."""
+
+    calls = 0
+
+    def __init__(self):
+        self.kept = {}
+
+    def _used(self, result=None):
+        _State.calls += 1
+        return result
+
+    def keys(self):
+        return self._used(list(self.kept))
+
+    def getValue(self, key):
+        return self._used(self.kept.get(key))
+
+    def updateValue(self, key, value):
+        self._used(self.kept.update({key: value}))
+
+    def get(self):
+        return self._used(self.kept.get("all", []))
+
+    def put(self, values):
+        self._used(self.kept.update(all=values))
+
+    update = put
+
+    def exists(self):
+        return self._used("all" in self.kept)
+
+    def clear(self):
+        self._used(self.kept.clear())
+
+
+def _net_changes(batches):
+    """What a group of keys has published after some batches, without rows that were taken back."""
+    processor, net = RisingProcessor(10_000_000), Counter()
+    new_state = lambda *_: _State()
+    processor.init(SimpleNamespace(getMapState=new_state, getListState=new_state, getValueState=new_state,
+                                   registerTimer=lambda ms: None, deleteTimer=lambda ms: None))
+    times = SimpleNamespace(getCurrentWatermarkInMs=lambda: 5 * DAY_US // 1000)
+    for batch in batches:
+        for row in processor.handleInputRows((0,), iter(batch), times):
+            net[tuple(row)[:-1]] += row["_w"]
+    return {row: weight for row, weight in net.items() if weight}
+
+
+def test_keys_share_state_calls_and_late_readings_correct_each_key():
+    # Readings made up for the test: many keys with few readings on five days.
+    chance = random.Random(5)
+    rows = [(0, f"key-{chance.randrange(300)}", chance.randrange(5) * DAY_US + chance.randrange(40) * 1_000_000, n, chance.randrange(6))
+            for n in range(6_000)]
+    _State.calls = 0
+    expected = _net_changes([rows])
+    assert _State.calls < 30
+    assert set(expected.values()) == {1} and len(expected) > 300
+    for _ in range(5):
+        chance.shuffle(rows)
+        cuts = sorted(chance.sample(range(len(rows)), 12))
+        assert _net_changes([rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])] + [rows[:50]]) == expected
+    # Each key alone gives the same rows as all together.
+    alone = defaultdict(list)
+    for row in rows:
+        alone[row[1]].append(row)
+    assert {row: weight for part in alone.values() for row, weight in _net_changes([part]).items()} == expected
+
+
 def _reviewed_lines(orders, reviews):
     """Replay: each review, once, with the order rows live at its first commit."""
     def image(m):
