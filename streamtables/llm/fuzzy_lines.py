@@ -16,6 +16,8 @@ from streamtables.llm.set_links import links_between, with_hubs
 
 #: So many lines with one key are all compared with each other.
 _FEW = 4
+#: About so many characters are hashed at a time.
+_CACHED = 1 << 17
 
 
 def _lines(text: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -53,25 +55,52 @@ def _shingle_codes(part: np.ndarray, starts: np.ndarray, ends: np.ndarray, size:
     return words.run_codes(sums, chars[at], end), begin
 
 
-def _band_keys(part: np.ndarray, starts: np.ndarray, ends: np.ndarray, shingle: int, bands: int, rows: int) -> np.ndarray:
-    """One key for each line and band, from the least of the line's shingles under ``rows`` orders."""
-    out = np.empty((bands, len(starts)), np.uint64)
-    if not len(starts):
-        return out
-    codes, begin = _shingle_codes(part, starts, ends, shingle)
-    codes = (codes >> np.uint64(32)).astype(np.uint32)
+def _band_keys(part: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, shingle: int, bands: int, rows: int) -> np.ndarray:
+    """One key for each line and band, from the least of the line's shingles under ``rows`` orders.
+
+    Lines stand in the order of the text.  They are taken a few at a time, so that their codes
+    stay in the processor's cache under all orders.
+    """
     random = np.random.Generator(np.random.PCG64(11))
+    orders = [random.integers(1, 1 << 31, 2, dtype=np.uint32) for _ in range(bands * rows)]
+    least = np.empty((len(orders), len(starts)), np.uint32)
+    chars = np.append(np.flatnonzero((part & 0xC0) != 0x80), len(part))
+    lo, hi = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(hi, lo[first] + _CACHED, "right")))
+        at = chars[lo[first] : hi[last - 1] + 1]
+        begin, end = lo[first:last] - lo[first], hi[first:last] - lo[first]
+        upto, run = sums[at], np.zeros(len(at), np.uint64)
+        # A run from every character on; those that leave their line are not used.
+        run[: max(len(at) - shingle, 0)] = upto[shingle:] - upto[:-shingle]
+        short = end - begin < shingle
+        run[begin[short]] = upto[end[short]] - upto[begin[short]]
+        codes = (words.placed_codes(run, at, len(sums)) >> np.uint64(32)).astype(np.uint32)
+        used = np.stack([begin, np.maximum(end - shingle, begin) + 1], axis=1).ravel()
+        mixed = np.empty_like(codes)
+        for order, (factor, shift) in enumerate(orders):
+            np.multiply(codes, factor * np.uint32(2) + np.uint32(1), out=mixed)
+            np.bitwise_xor(mixed, shift, out=mixed)
+            least[order, first:last] = np.minimum.reduceat(mixed, used)[::2]
+        first = last
+    out = np.empty((bands, len(starts)), np.uint64)
     for band in range(bands):
         key = np.full(len(starts), band + 1, np.uint64)
-        for _ in range(rows):
-            factor, shift = random.integers(1, 1 << 31, 2, dtype=np.uint32)
-            mixed = codes * (factor * np.uint32(2) + np.uint32(1))
-            mixed ^= shift
-            key = words.mix(key + np.minimum.reduceat(mixed, begin))
+        for found in least[band * rows : (band + 1) * rows]:
+            key = words.mix(key + found)
         out[band] = key
     return out
 
 
+def _different_lines(part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes, starts and ends of the lines of a block, equal ones once, and the block's running sums."""
+    sums = words.byte_sums(part, words.SPACED)
+    codes = words.run_codes(sums, starts, ends)
+    at = np.sort(np.unique(codes, return_index=True)[1])
+    return codes[at], starts[at], ends[at], sums
+
+
 def _links(batches: Batches) -> Batches:
     """From rows sorted by key, pairs of lines to compare.
 
@@ -165,15 +194,15 @@ def near_lines(docs: DataFrame, text: str, shingle: int, min_similarity: float,
     def keys(batches: Batches) -> Batches:
         for batch in batches:
             for _, part, _, _, starts, ends in _lines(batch.column(0)):
-                code, at = np.unique(words.run_codes(words.byte_sums(part, words.SPACED), starts, ends), return_index=True)
-                found = _band_keys(part, starts[at], ends[at], shingle, bands, rows)
+                code, starts, ends, sums = _different_lines(part, starts, ends)
+                found = _band_keys(part, sums, starts, ends, shingle, bands, rows)
                 yield pa.RecordBatch.from_arrays([pa.array(found.ravel().view(np.int64)), pa.array(np.tile(code, bands).view(np.int64))], names=["key", "code"])
 
     def texts(batches: Batches) -> Batches:
         for batch in batches:
             for _, part, _, _, starts, ends in _lines(batch.column(0)):
-                code, at = np.unique(words.run_codes(words.byte_sums(part, words.SPACED), starts, ends), return_index=True)
-                body = [part[s:e].tobytes() for s, e in zip(starts[at], ends[at], strict=True)]
+                code, starts, ends, _ = _different_lines(part, starts, ends)
+                body = [part[s:e].tobytes() for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(body, pa.binary()).cast(pa.string())], names=["code", "line"])
 
     def verify(batches: Batches) -> Batches:

@@ -74,14 +74,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def byte_sums(part: np.ndarray, kind: WordKind) -> np.ndarray:
     """Running sums over the bytes of a block, from which ``run_codes`` takes the code of any run."""
-    sums = np.zeros(len(part) + 1, np.uint64)
-    np.multiply(_byte_codes()[kind.byte][part], powers(_BASE, len(part)), out=sums[1:])
+    sums, codes, power = np.zeros(len(part) + 1, np.uint64), _byte_codes()[kind.byte], powers(_BASE, len(part))
+    # A piece at a time stays in the processor's cache.
+    for lo in range(0, len(part), 1 << 15):
+        hi = min(lo + (1 << 15), len(part))
+        np.multiply(codes[part[lo:hi]], power[lo:hi], out=sums[lo + 1 : hi + 1])
     return np.cumsum(sums, out=sums)
 
 
+def placed_codes(parts: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Codes of runs from their parts of the running sums (``n`` in all) and their starts."""
+    return mix(parts * powers(_INVERSE, n)[starts])
+
+
 def run_codes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Codes of the bytes ``starts .. ends - 1``; equal bytes have equal codes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+    return placed_codes(sums[ends] - sums[starts], starts, len(sums))
 
 
 @dataclass

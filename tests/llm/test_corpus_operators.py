@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -306,3 +307,20 @@ def test_an_opening_that_licences_share_gives_no_label(spark):
     }
     found = licenses.find_licenses(spark.createDataFrame([(x, f"This work is licensed under {x}.") for x in rest], "rest string, text string"))
     assert {r["rest"]: r["labels"] for r in found.collect()} == rest
+
+
+def test_keys_of_lines_do_not_depend_on_what_is_hashed_together(monkeypatch):
+    texts = ["short", "a line of more than seven characters", "zwölf Boxkämpfer jagen Viktor", "日本", "a line of more than seven letters"]
+
+    def keys(lines):
+        found = {}
+        for _, part, _, _, starts, ends in fuzzy_lines._lines(pa.array(["\n".join(lines)])):
+            _, starts, ends, sums = fuzzy_lines._different_lines(part, starts, ends)
+            made = fuzzy_lines._band_keys(part, sums, starts, ends, 7, 8, 4)
+            found |= {part[s:e].tobytes().decode(): tuple(made[:, i].tolist()) for i, (s, e) in enumerate(zip(starts, ends, strict=True))}
+        return found
+
+    alone = {line: keys([line])[line] for line in texts}
+    assert keys(texts) == alone
+    monkeypatch.setattr(fuzzy_lines, "_CACHED", 16)
+    assert keys(texts[::-1] + texts) == alone
